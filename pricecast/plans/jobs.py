@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from pricecast.operators import cleaning, evaluate, features, insights, profile, resample
 from pricecast.plans import baseline
+from pricecast.plans import forecast as fc
+from pricecast.plans import training
+from pricecast.plans.registry import train_and_store, trained_for
 from pricecast.plans.inputs import Inputs
 from pricecast.sources import feed, quotes
 from pricecast.sources.storage import new_run_dir
@@ -381,3 +384,123 @@ def export_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def backtest_rolling_origin(spark: SparkSession, folder: str, max_h: int = 3) -> DataFrame:
     return baseline.backtest_rolling_origin(Inputs(spark, folder).panel, max_h)
+
+
+# --- training and model-based outputs -------------------------------------------------
+
+
+def build_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the model-ready training table."""
+    out = f"{new_run_dir(spark, 'training_table')}/table"
+    training.build_training_table(Inputs(spark, folder).panel).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def select_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Selection outcome for each of the forty candidates, on pooled train rows."""
+    table = build_training_table(spark, folder)
+    train = training.reclean_by_split(table, features.FEATURE_ORDER).filter(F.col("split") == "train")
+    selection = training.select_features(train)
+    return spark.createDataFrame(selection.to_rows(), training.SELECTION_SCHEMA)
+
+
+def robust_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Panel measures scaled by pooled train-row medians and IQRs."""
+    panel = Inputs(spark, folder).panel
+    return training.robust_scale_panel(panel, cleaning.PANEL_MEASURES)
+
+
+def _fit_one(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    trained, _ = trained_for(spark, folder)
+    return trained.predictions.filter(F.col("model") == name).select(
+        "series_id", "period", "split", "price", "prediction"
+    )
+
+
+def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    return _fit_one(spark, folder, "random_forest")
+
+
+def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    return _fit_one(spark, folder, "boosted_trees")
+
+
+def fit_ridge(spark: SparkSession, folder: str) -> DataFrame:
+    return _fit_one(spark, folder, "ridge")
+
+
+def fit_lasso(spark: SparkSession, folder: str) -> DataFrame:
+    return _fit_one(spark, folder, "lasso")
+
+
+def fit_elastic_net(spark: SparkSession, folder: str) -> DataFrame:
+    return _fit_one(spark, folder, "elastic_net")
+
+
+def fit_stochastic_boosting(spark: SparkSession, folder: str) -> DataFrame:
+    return _fit_one(spark, folder, "stochastic_boosting")
+
+
+def train_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Train all six models, store them, and return per-series metrics."""
+    trained, _ = train_and_store(spark, folder)
+    return trained.metrics
+
+
+def train_models_causal(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on leak-free features and train-only statistics; return metrics."""
+    trained, _ = train_and_store(spark, folder, causal=True)
+    return trained.metrics
+
+
+def forecast_recursive(spark: SparkSession, folder: str, horizon: int = fc.DEFAULT_HORIZON) -> DataFrame:
+    """Write and return champion forecasts 1..horizon months ahead."""
+    trained, table = trained_for(spark, folder)
+    result = fc.forecast_recursive(trained, table, horizon)
+    out = f"{new_run_dir(spark, 'forecast')}/forecast"
+    result.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def score_history(spark: SparkSession, folder: str, rows: int = 60) -> DataFrame:
+    trained, table = trained_for(spark, folder)
+    return fc.score_history(trained, training.reclean_by_split(table, features.FEATURE_ORDER), rows)
+
+
+def score_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-month prices under every scenario; rejected scenarios are written apart."""
+    inputs = Inputs(spark, folder)
+    trained, table = trained_for(spark, folder)
+    vol = insights.return_volatility(inputs.panel)
+    results, rejected = fc.score_scenarios(trained, table, inputs.raw("scenarios"), vol)
+    out = new_run_dir(spark, "scenarios")
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    results.write.mode("overwrite").parquet(f"{out}/results")
+    return spark.read.parquet(f"{out}/results")
+
+
+def model_report(spark: SparkSession, folder: str) -> DataFrame:
+    trained, _ = trained_for(spark, folder)
+    return fc.model_report(trained, insights.data_diagnostics(Inputs(spark, folder).panel))
+
+
+def serve_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return answers to the forecast requests table."""
+    inputs = Inputs(spark, folder)
+    trained, table = trained_for(spark, folder)
+    forecast = fc.forecast_recursive(trained, table, fc.MAX_HORIZON)
+    answers = fc.serve_requests(inputs.raw("forecast_requests"), forecast)
+    out = f"{new_run_dir(spark, 'requests')}/responses"
+    answers.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    trained, _ = trained_for(spark, folder)
+    return spark.createDataFrame(training.feature_importance(trained), training.IMPORTANCE_SCHEMA)
+
+
+def top_importances(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
+    trained, _ = trained_for(spark, folder)
+    imp = spark.createDataFrame(training.feature_importance(trained), training.IMPORTANCE_SCHEMA)
+    return fc.top_importances(imp, trained.metrics, k)
