@@ -20,6 +20,8 @@ from pricecast.plans.inputs import Inputs
 from pricecast.sources import feed, quotes
 from pricecast.sources.storage import new_run_dir
 from pricecast.sources.tables import RAW_TABLES
+from pricecast.streaming.quotes import run_quote_ingest
+from pricecast.streaming.store import QuoteStore, alerts_from_bars
 
 SIDE_TEXT_COLUMNS = {
     "crop_stats": ("campania", "provincia", "departamento", "cultivo"),
@@ -504,3 +506,50 @@ def top_importances(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     trained, _ = trained_for(spark, folder)
     imp = spark.createDataFrame(training.feature_importance(trained), training.IMPORTANCE_SCHEMA)
     return fc.top_importances(imp, trained.metrics, k)
+
+
+# --- incremental ingestion ----------------------------------------------------------------
+
+UPSERT_CUTOFF = "2020-01-01 00:00:00"
+
+
+def upsert_clean_quotes(spark: SparkSession, folder: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
+    """Build the store from deliveries before ``cutoff``, then merge later ones.
+
+    Later deliveries are merged one calendar year of ``received_at`` at a
+    time, the way yearly re-deliveries would arrive.
+    """
+    raw = Inputs(spark, folder).raw("market_quotes")
+    store = QuoteStore(spark, new_run_dir(spark, "clean_quotes_store"))
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    received = F.col("received_at").cast("timestamp_ntz")
+    store.merge(raw.filter(received < cut), keep_bars=False)
+    later = raw.filter(received >= cut)
+    # The distinct delivery years: a few small integers.
+    years = sorted(r["y"] for r in later.select(F.year("received_at").alias("y")).distinct().collect())
+    for y in years:
+        store.merge(later.filter(F.year("received_at") == y), keep_bars=False)
+    return store.clean()
+
+
+def _streamed_store(spark: SparkSession, folder: str, keep_bars: bool) -> QuoteStore:
+    root = new_run_dir(spark, "quote_stream")
+    store = QuoteStore(spark, f"{root}/store")
+    return run_quote_ingest(
+        spark, folder, store, f"{root}/checkpoint", keep_bars=keep_bars, file_glob="market_quotes.parquet"
+    )
+
+
+def stream_quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean quotes kept current by a stream of deliveries."""
+    return _streamed_store(spark, folder, keep_bars=False).clean()
+
+
+def stream_monthly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly price bars revised as deliveries stream in."""
+    return _streamed_store(spark, folder, keep_bars=True).bars()
+
+
+def stream_price_alerts(spark: SparkSession, folder: str, threshold_pct: float = 3.0) -> DataFrame:
+    """Month-on-month price alerts over the streamed bars."""
+    return alerts_from_bars(_streamed_store(spark, folder, keep_bars=True).bars(), threshold_pct)
