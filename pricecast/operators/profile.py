@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.columns import month_end
 
-QUARTILES = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+def quartiles():
+    """The 25th, 50th and 75th percentile fractions as an array column."""
+    return F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
 
 
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -69,9 +71,9 @@ def describe_numeric(tables: Mapping[str, DataFrame], approx: bool = False, accu
     """
     longf = _long_numeric(tables)
     q = (
-        F.percentile_approx("value", QUARTILES, accuracy)
+        F.percentile_approx("value", quartiles(), accuracy)
         if approx
-        else F.percentile("value", QUARTILES)
+        else F.percentile("value", quartiles())
     )
     stats = longf.groupBy("table_name", "column_name").agg(
         F.count("value").alias("n"),
@@ -172,7 +174,7 @@ def box_stats(quotes: DataFrame, ceiling: float = 500.0, by: str = "market") ->
     kept = quotes.filter(F.col(by).isNotNull() & (F.col("price") <= ceiling)).select(
         "series_id", by, "price"
     )
-    q = kept.groupBy("series_id", by).agg(F.percentile("price", QUARTILES).alias("_q")).select(
+    q = kept.groupBy("series_id", by).agg(F.percentile("price", quartiles()).alias("_q")).select(
         "series_id", by,
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.columns import month_end
 
-QUARTILES = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+def quartiles():
+    """The 25th, 50th and 75th percentile fractions as an array column."""
+    return F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
 
 PANEL_COLUMNS = (
     "series_id", "period", "price", "price_volatility", "price_range", "price_iqr",
@@ -46,7 +48,7 @@ def monthly_price_bars(quotes: DataFrame, min_count: int = 1) -> DataFrame:
         quotes.filter(F.col("price").isNotNull() & F.col("date").isNotNull())
         .groupBy("series_id", month_end("date").alias("period"))
         .agg(
-            F.percentile("price", QUARTILES).alias("_q"),
+            F.percentile("price", quartiles()).alias("_q"),
             F.avg("price").alias("price_mean"),
             F.stddev_samp("price").alias("_sd"),
             F.min("price").alias("price_min"),
@@ -81,7 +83,7 @@ def approx_monthly_bars(quotes: DataFrame, accuracy: int = 10000) -> DataFrame:
         quotes.filter(F.col("price").isNotNull() & F.col("date").isNotNull())
         .groupBy("series_id", month_end("date").alias("period"))
         .agg(
-            F.percentile_approx("price", QUARTILES, accuracy).alias("_q"),
+            F.percentile_approx("price", quartiles(), accuracy).alias("_q"),
             F.avg("price").alias("price_mean"),
             F.min("price").alias("price_min"),
             F.max("price").alias("price_max"),

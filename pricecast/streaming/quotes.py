@@ -10,14 +10,19 @@ a late row or a correction simply revises the months it touches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from pricecast.streaming.store import QuoteStore
 
-RAW_SCHEMA = StructType.fromDDL(
-    "quote_id bigint, fecha string, mercado string, producto string, precio string, "
-    "source_file string, received_at timestamp_ntz"
-)
+RAW_SCHEMA = StructType([
+    StructField("quote_id", LongType()),
+    StructField("fecha", StringType()),
+    StructField("mercado", StringType()),
+    StructField("producto", StringType()),
+    StructField("precio", StringType()),
+    StructField("source_file", StringType()),
+    StructField("received_at", TimestampNTZType()),
+])
 
 
 def quote_stream(
