@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -376,12 +377,21 @@ def train_models(
     label_std, n_train = float(label_stats["sd"] or 0.0), int(label_stats["n"])
 
     rows = cleaned.select(*base_cols, *feats)
+    train_rows = rows.filter(F.col("split") == TRAIN)
+
+    def fit(name: str):
+        est = make_estimator(name, label_std, n_train, gbt_rounds)
+        return est.fit(design(train_rows, state, name in LINEAR_MODELS))
+
+    # The fits are independent Spark jobs on small pooled data; submitting
+    # them together keeps the cluster busy while each waits on its own
+    # short stages.
     fitted, failures = {}, {}
+    with ThreadPoolExecutor(max_workers=max(1, len(models))) as pool:
+        futures = {name: pool.submit(fit, name) for name in models}
     for name in models:
         try:
-            est = make_estimator(name, label_std, n_train, gbt_rounds)
-            x = design(rows.filter(F.col("split") == TRAIN), state, name in LINEAR_MODELS)
-            fitted[name] = est.fit(x)
+            fitted[name] = futures[name].result()
         except Exception as exc:  # a model that fails is reported and skipped
             failures[name] = f"{type(exc).__name__}: {exc}"[:500]
     predictions = score(fitted, state, rows).select(*base_cols, "model", "prediction")
