@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.columns import month_end
+from pricecast.operators.quantiles import exact_quantiles
 
 def quartiles():
     """The 25th, 50th and 75th percentile fractions as an array column."""
@@ -65,28 +66,31 @@ def _long_numeric(tables: Mapping[str, DataFrame], kind: str = "double") -> Data
 def describe_numeric(tables: Mapping[str, DataFrame], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Count, mean, std, min, quartiles and max of every double column.
 
-    Quartiles are exact interpolated percentiles, or with ``approx`` values
-    of the column whose rank error is at most 1/``accuracy`` of the count,
-    which keeps a fixed-size sketch per column however large the table.
+    Quartiles are exact interpolated percentiles computed by order-statistic
+    selection, so no task holds a whole column; with ``approx`` they are
+    values of the column whose rank error is at most 1/``accuracy`` of the
+    count, from a fixed-size sketch.
     """
     longf = _long_numeric(tables)
-    q = (
-        F.percentile_approx("value", quartiles(), accuracy)
-        if approx
-        else F.percentile("value", quartiles())
-    )
-    stats = longf.groupBy("table_name", "column_name").agg(
+    keys = ["table_name", "column_name"]
+    moments = longf.groupBy(*keys).agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        q.alias("_q"),
         F.max("value").alias("max"),
+        *([F.percentile_approx("value", quartiles(), accuracy).alias("_q")] if approx else []),
     )
-    return stats.select(
-        "table_name", "column_name", "n", "mean", "std", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"),
-        "max",
+    if approx:
+        q = [F.col("_q")[i] for i in range(3)]
+        joined = moments
+    else:
+        exact = exact_quantiles(longf, keys, "value", (0.25, 0.5, 0.75), accuracy).drop("n")
+        joined = moments.join(exact, keys, "left")
+        q = [F.col("q0"), F.col("q1"), F.col("q2")]
+    return joined.select(
+        *keys, "n", "mean", "std", "min",
+        q[0].alias("q25"), q[1].alias("median"), q[2].alias("q75"), "max",
     )
 
 
@@ -174,9 +178,10 @@ def box_stats(quotes: DataFrame, ceiling: float = 500.0, by: str = "market") ->
     kept = quotes.filter(F.col(by).isNotNull() & (F.col("price") <= ceiling)).select(
         "series_id", by, "price"
     )
-    q = kept.groupBy("series_id", by).agg(F.percentile("price", quartiles()).alias("_q")).select(
-        "series_id", by,
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
+    # A single market can hold a large share of all quotes, so quartiles
+    # come from order-statistic selection rather than one buffer per group.
+    q = exact_quantiles(kept, ["series_id", by], "price", (0.25, 0.5, 0.75)).select(
+        "series_id", by, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
