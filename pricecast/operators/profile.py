@@ -172,8 +172,8 @@ def box_stats(quotes: DataFrame, ceiling: float = 500.0, by: str = "market") ->
     """Quartiles, whiskers within 1.5 IQR and outlier counts per series and market.
 
     Quotes above ``ceiling`` or without a market are left out. The quartiles
-    are one aggregate; a second pass over the quotes, joined to that small
-    per-group table, finds whiskers and outliers.
+    are exact; a further pass over the quotes, joined to the small per-group
+    table, finds whiskers and outliers.
     """
     kept = quotes.filter(F.col(by).isNotNull() & (F.col("price") <= ceiling)).select(
         "series_id", by, "price"
