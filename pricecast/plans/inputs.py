@@ -18,7 +18,7 @@ from pricecast.operators.resample import (
     resample_mean,
 )
 from pricecast.sources.covariates import ingest_cpi, ingest_fx_rates
-from pricecast.sources.quotes import ingest_quotes, judged_quotes
+from pricecast.sources.quotes import clean_quotes, ingest_quotes, judged_quotes
 from pricecast.sources.tables import read_table
 
 
@@ -44,7 +44,7 @@ class Inputs:
     @cached_property
     def clean(self) -> DataFrame:
         """Clean quotes: ``quote_id, series_id, market, date, price, received_at``."""
-        return self.ingested.clean
+        return clean_quotes(self.raw("market_quotes"))
 
     @cached_property
     def rates(self) -> DataFrame:

@@ -33,18 +33,24 @@ def latest_delivery(raw: DataFrame, key: str = "quote_id", order: str = "receive
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def type_quotes(counted: DataFrame) -> DataFrame:
-    """Read product, date and price of counted rows under the board's rules."""
-    return counted.select(
-        "quote_id",
+def type_quotes(raw: DataFrame, keep_raw: bool = True) -> DataFrame:
+    """Read product, date and price of delivered rows under the board's rules.
+
+    Reading is row by row, so it can run before deduplication; the shuffle
+    then carries the narrow typed columns instead of the raw texts. With
+    ``keep_raw`` the raw product and the source file name are kept too.
+    """
+    cols = [
+        F.col("quote_id"),
         normalize_text("producto").alias("series_id"),
         F.col("mercado").alias("market"),
         parse_board_date("fecha").alias("date"),
         parse_board_price("precio").alias("price"),
-        "received_at",
-        "producto",
-        "source_file",
-    )
+        F.col("received_at"),
+    ]
+    if keep_raw:
+        cols += [F.col("producto"), F.col("source_file")]
+    return raw.select(*cols)
 
 
 def _faults(typed: DataFrame) -> DataFrame:
@@ -67,9 +73,13 @@ class IngestedQuotes:
     counts: DataFrame
 
 
-def judged_quotes(raw: DataFrame) -> DataFrame:
-    """Counted rows, typed, with raw product, source file and fault ``reason``."""
-    return _faults(type_quotes(latest_delivery(raw.select(*RAW_COLUMNS))))
+def judged_quotes(raw: DataFrame, keep_raw: bool = True) -> DataFrame:
+    """Counted rows (latest delivery per id), typed, with a fault ``reason``.
+
+    Rows equal in ``quote_id`` and ``received_at`` are copies, so typing
+    before or after picking the latest delivery gives the same rows.
+    """
+    return _faults(latest_delivery(type_quotes(raw, keep_raw)))
 
 
 def ingest_quotes(raw: DataFrame) -> IngestedQuotes:
@@ -91,8 +101,9 @@ def ingest_quotes(raw: DataFrame) -> IngestedQuotes:
 
 
 def clean_quotes(raw: DataFrame) -> DataFrame:
-    """Only the clean quotes of :func:`ingest_quotes`."""
-    return ingest_quotes(raw).clean
+    """Only the clean quotes of :func:`ingest_quotes`, reading no more than they need."""
+    judged = judged_quotes(raw, keep_raw=False)
+    return judged.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
 def ingest_counts(raw: DataFrame, judged: DataFrame) -> DataFrame:
