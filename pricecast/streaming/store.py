@@ -12,9 +12,12 @@ replaces just those buckets. Merging is idempotent (re-applying a batch
 changes nothing) and order-free (a row only replaces an older delivery), so
 a batch interrupted at any point can simply be applied again.
 
-The store also keeps monthly price bars. After each merge it recomputes the
-bars of every series and month whose quotes changed (the months of the old
-and the new versions), so late rows and corrections revise emitted months.
+The store also keeps the clean quotes partitioned by month, and monthly
+price bars. After each merge it rewrites only the months whose quotes
+changed (the months of the old and the new versions), recomputes their
+bars, and so revises emitted months on late rows and corrections. Each
+rewritten month also gets one marker row without a quote, so a month that
+loses its last quote is replaced rather than left as it was.
 """
 
 from __future__ import annotations
@@ -55,6 +58,10 @@ class QuoteStore:
     def bars_path(self) -> str:
         return f"{self.root}/bars"
 
+    @property
+    def months_path(self) -> str:
+        return f"{self.root}/by_month"
+
     def _staging(self) -> str:
         return f"{self.root}/_staging/{uuid.uuid4().hex}"
 
@@ -116,20 +123,57 @@ class QuoteStore:
             self._revise_bars(old.unionByName(batch), staging)
 
     def _revise_bars(self, changed: DataFrame, staging: str) -> None:
-        """Recompute the bars of every series and month a change touched."""
+        """Rewrite the months a change touched and recompute their bars."""
+        ids = changed.select("quote_id").distinct()
+        winners = self.state().join(ids, "quote_id", "left_semi")
         keys = (
             changed.filter(F.col("reason").isNull())
             .select("series_id", month_end("date").alias("period"))
             .distinct()
         )
-        clean = self.clean().withColumn("period", month_end("date"))
-        affected = clean.join(keys, ["series_id", "period"], "left_semi").drop("period")
-        fresh = monthly_price_bars(affected)
-        previous = self._read(self.bars_path)
-        if previous is None:
-            revised = fresh
-        else:
-            revised = previous.join(keys, ["series_id", "period"], "left_anti").unionByName(fresh)
+        keys.write.parquet(f"{staging}/keys")
+        keys = self.spark.read.parquet(f"{staging}/keys")
+        # The touched month ends: bounded by the length of the calendar.
+        months = [r["period"] for r in keys.select("period").distinct().collect()]
+        if not months:
+            return
+        fresh = winners.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS).withColumn(
+            "period", month_end("date")
+        ).filter(F.col("period").isin(months))
+        previous = self._read(self.months_path)
+        kept = (
+            previous.filter(F.col("period").isin(months) & F.col("quote_id").isNotNull())
+            .join(ids, "quote_id", "left_anti")
+            if previous is not None
+            else None
+        )
+        markers = self.spark.createDataFrame([(m,) for m in months], "period date")
+        for c in CLEAN_COLUMNS:
+            markers = markers.withColumn(c, F.lit(None).cast(fresh.schema[c].dataType))
+        rewritten = fresh.unionByName(markers)
+        if kept is not None:
+            rewritten = rewritten.unionByName(kept)
+        rewritten.write.partitionBy("period").parquet(f"{staging}/months")
+        (
+            self.spark.read.parquet(f"{staging}/months")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("period")
+            .parquet(self.months_path)
+        )
+        affected = (
+            self.spark.read.parquet(self.months_path)
+            .filter(F.col("period").isin(months) & F.col("quote_id").isNotNull())
+            .join(keys, ["series_id", "period"], "left_semi")
+            .drop("period")
+        )
+        revised_part = monthly_price_bars(affected)
+        bars = self._read(self.bars_path)
+        revised = (
+            revised_part
+            if bars is None
+            else bars.join(keys, ["series_id", "period"], "left_anti").unionByName(revised_part)
+        )
         revised.write.parquet(f"{staging}/bars")
         self.spark.read.parquet(f"{staging}/bars").write.mode("overwrite").parquet(self.bars_path)
 
