@@ -9,3 +9,13 @@ from pricecast.functions.columns import (
     parse_board_price,
     strip_spaces,
 )
+
+__all__ = [
+    "clip",
+    "guarded_ratio",
+    "month_end",
+    "normalize_text",
+    "parse_board_date",
+    "parse_board_price",
+    "strip_spaces",
+]

@@ -413,7 +413,8 @@ def robust_scale(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit_one(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    trained, _ = trained_for(spark, folder)
+    """Predictions of one stored model for every training-table row."""
+    trained, _ = trained_for(spark, folder, only=[name])
     return trained.predictions.filter(F.col("model") == name).select(
         "series_id", "period", "split", "price", "prediction"
     )
@@ -482,7 +483,7 @@ def score_scenarios(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_report(spark: SparkSession, folder: str) -> DataFrame:
-    trained, _ = trained_for(spark, folder)
+    trained, _ = trained_for(spark, folder, only=[])
     return fc.model_report(trained, insights.data_diagnostics(Inputs(spark, folder).panel))
 
 

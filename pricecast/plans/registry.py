@@ -10,6 +10,7 @@ replaces it.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -47,9 +48,14 @@ def train_and_store(spark: SparkSession, folder: str, causal: bool = False) -> t
     return load_trained(spark, path), table
 
 
-def trained_for(spark: SparkSession, folder: str, causal: bool = False) -> tuple[TrainedModels, DataFrame]:
-    """The stored models and training table for ``folder``, training if needed."""
+def trained_for(
+    spark: SparkSession, folder: str, causal: bool = False, only: Sequence[str] | None = None
+) -> tuple[TrainedModels, DataFrame]:
+    """The stored models and training table for ``folder``, training if needed.
+
+    ``only`` limits which stored models are loaded.
+    """
     path = registry_path(spark, folder, causal)
     if _complete(spark, path):
-        return load_trained(spark, path), spark.read.parquet(f"{path}/training_table")
+        return load_trained(spark, path, only), spark.read.parquet(f"{path}/training_table")
     return train_and_store(spark, folder, causal)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.operators import cleaning
-from pricecast.operators.evaluate import HOLDOUT, TRAIN, champion_flags, chronological_split, evaluate_models
+from pricecast.operators.evaluate import TRAIN, champion_flags, chronological_split, evaluate_models
 from pricecast.operators.features import FEATURE_ORDER, add_features
 from pricecast.sources.storage import checkpointed
 
@@ -439,13 +439,13 @@ def save_trained(trained: TrainedModels, folder: str) -> None:
     trained.predictions.write.mode("overwrite").parquet(f"{folder}/predictions")
 
 
-def load_trained(spark: SparkSession, folder: str) -> TrainedModels:
-    """Load what :func:`save_trained` wrote."""
+def load_trained(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> TrainedModels:
+    """Load what :func:`save_trained` wrote (all models, or those in ``only``)."""
     meta = spark.read.json(f"{folder}/state").first()
     state = FittedState.from_json(meta["state"])
     failures = json.loads(meta["failures"])
     metrics = spark.read.parquet(f"{folder}/metrics")
-    names = [n for n in MODELS if n not in failures]
+    names = [n for n in MODELS if n not in failures and (only is None or n in only)]
     models = {n: MODEL_CLASSES[n].load(f"{folder}/models/{n}") for n in names}
     predictions = spark.read.parquet(f"{folder}/predictions")
     return TrainedModels(models, state, metrics, predictions, failures)
