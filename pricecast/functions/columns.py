@@ -35,32 +35,66 @@ def strip_spaces(c: Column | str) -> Column:
 def normalize_text(c: Column | str) -> Column:
     """Lower-case, trim and collapse inner runs of white space to one space.
 
-    Accents are kept, so 'Maíz' and 'Maiz' stay different.
+    Accents are kept, so 'Maíz' and 'Maiz' stay different. Once every run of
+    white space is a single space, trimming spaces trims all white space.
     """
-    return F.lower(strip_spaces(F.regexp_replace(_col(c), r"\s+", " ")))
+    return F.lower(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))
 
 
-def parse_board_date(c: Column | str) -> Column:
-    """Read a board date written day-month-year.
+# A board date with optional surrounding white space; groups are day, month, year.
+_PADDED_DATE = r"^\s*([0-9]{1,2})-([0-9]{1,2})-([0-9]{2}|[0-9]{4})\s*$"
 
-    Day and month have one or two digits. A two-digit year means 2000-2068
-    for 00-68 and 1969-1999 for 69-99; a four-digit year is taken as is.
-    Any other shape, or a day that does not exist, gives null.
+
+def board_date_parts(c: Column | str) -> Column:
+    """``[year, month, day]`` texts of a board date, or null if it has another shape."""
+    text = _col(c)
+    parts = F.split(F.regexp_replace(text, _PADDED_DATE, "$3/$2/$1"), "/")
+    return F.when(text.rlike(_PADDED_DATE), parts)
+
+
+def date_from_parts(parts: Column | str) -> Column:
+    """The date of :func:`board_date_parts` output; null for a day that does not exist.
+
+    A two-digit year means 2000-2068 for 00-68 and 1969-1999 for 69-99; a
+    four-digit year is taken as is.
     """
-    text = strip_spaces(c)
-    day = F.regexp_extract(text, BOARD_DATE_PATTERN, 1)
-    month = F.regexp_extract(text, BOARD_DATE_PATTERN, 2)
-    year_text = F.regexp_extract(text, BOARD_DATE_PATTERN, 3)
+    parts = _col(parts)
+    year_text = F.get(parts, 0)
     year_num = year_text.try_cast("int")
     year = (
         F.when(F.length(year_text) == 4, year_num)
         .when(year_num <= TWO_DIGIT_YEAR_PIVOT, year_num + 2000)
         .otherwise(year_num + 1900)
     )
-    iso = F.format_string(
-        "%04d-%02d-%02d", year, month.try_cast("int"), day.try_cast("int")
-    )
-    return F.when(text.rlike(BOARD_DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    month = F.get(parts, 1).try_cast("int")
+    day = F.get(parts, 2).try_cast("int")
+    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    valid = F.when(month.between(1, 12), day.between(F.lit(1), month_length))
+    return F.when(valid, F.make_date(year, month, day))
+
+
+def parse_board_date(c: Column | str) -> Column:
+    """Read a board date written day-month-year.
+
+    Day and month have one or two digits. A two-digit year means 2000-2068
+    for 00-68 and 1969-1999 for 69-99; a four-digit year is taken as is.
+    Any other shape, or a day that does not exist, gives null. On large
+    tables, project :func:`board_date_parts` first and apply
+    :func:`date_from_parts` in a second projection, so the text is matched
+    once per row.
+    """
+    return date_from_parts(board_date_parts(c))
+
+
+def price_run(c: Column | str) -> Column:
+    """The first run of digits, commas and dots, with commas turned into points."""
+    return F.translate(F.regexp_extract(_col(c), PRICE_RUN_PATTERN, 0), ",", ".")
+
+
+def price_from_run(run: Column | str) -> Column:
+    """The number a :func:`price_run` holds, or null if it is not one decimal number."""
+    run = _col(run)
+    return F.when(run.rlike(DECIMAL_PATTERN), run.try_cast("double"))
 
 
 def parse_board_price(c: Column | str) -> Column:
@@ -71,8 +105,7 @@ def parse_board_price(c: Column | str) -> Column:
     units are ignored. A run that is not one number (such as '1.234,50')
     gives null, as does text without digits.
     """
-    run = F.translate(F.regexp_extract(_col(c), PRICE_RUN_PATTERN, 0), ",", ".")
-    return F.when(run.rlike(DECIMAL_PATTERN), run.try_cast("double"))
+    return price_from_run(price_run(c))
 
 
 def parse_iso_date(c: Column | str) -> Column:

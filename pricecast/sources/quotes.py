@@ -14,7 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.functions.columns import normalize_text, parse_board_date, parse_board_price
+from pricecast.functions.columns import (
+    board_date_parts,
+    date_from_parts,
+    normalize_text,
+    parse_board_date,
+    parse_board_price,
+    price_from_run,
+    price_run,
+)
 
 CLEAN_COLUMNS = ("quote_id", "series_id", "market", "date", "price", "received_at")
 
@@ -40,17 +48,27 @@ def type_quotes(raw: DataFrame, keep_raw: bool = True) -> DataFrame:
     then carries the narrow typed columns instead of the raw texts. With
     ``keep_raw`` the raw product and the source file name are kept too.
     """
-    cols = [
-        F.col("quote_id"),
+    # Matched once per row here, then turned into values in the next
+    # projection, so no regular expression runs twice for one row.
+    extra = ["producto", "source_file"] if keep_raw else []
+    staged = raw.select(
+        "quote_id",
+        "received_at",
         normalize_text("producto").alias("series_id"),
         F.col("mercado").alias("market"),
-        parse_board_date("fecha").alias("date"),
-        parse_board_price("precio").alias("price"),
-        F.col("received_at"),
-    ]
-    if keep_raw:
-        cols += [F.col("producto"), F.col("source_file")]
-    return raw.select(*cols)
+        board_date_parts("fecha").alias("_date_parts"),
+        price_run("precio").alias("_price_run"),
+        *extra,
+    )
+    return staged.select(
+        "quote_id",
+        "series_id",
+        "market",
+        date_from_parts("_date_parts").alias("date"),
+        price_from_run("_price_run").alias("price"),
+        "received_at",
+        *extra,
+    )
 
 
 def _faults(typed: DataFrame) -> DataFrame:
