@@ -82,6 +82,11 @@ def _faults(typed: DataFrame) -> DataFrame:
     return typed.withColumn("reason", F.when(reasons != "", reasons))
 
 
+QUARANTINE_COLUMNS = (
+    "quote_id", "series_id", "market", "date", "price", "received_at", "producto", "source_file", "reason",
+)
+
+
 @dataclass
 class IngestedQuotes:
     """Result of :func:`ingest_quotes`: clean rows, quarantined rows, counts."""
@@ -89,6 +94,8 @@ class IngestedQuotes:
     clean: DataFrame
     quarantine: DataFrame
     counts: DataFrame
+    judged: DataFrame
+    raw: DataFrame
 
 
 def judged_quotes(raw: DataFrame, keep_raw: bool = True) -> DataFrame:
@@ -110,12 +117,9 @@ def ingest_quotes(raw: DataFrame) -> IngestedQuotes:
     """
     judged = judged_quotes(raw)
     clean = judged.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-    quarantine = judged.filter(F.col("reason").isNotNull()).select(
-        "quote_id", "series_id", "market", "date", "price", "received_at",
-        "producto", "source_file", "reason",
-    )
+    quarantine = judged.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     counts = ingest_counts(raw, judged)
-    return IngestedQuotes(clean=clean, quarantine=quarantine, counts=counts)
+    return IngestedQuotes(clean=clean, quarantine=quarantine, counts=counts, judged=judged, raw=raw)
 
 
 def clean_quotes(raw: DataFrame) -> DataFrame:
@@ -144,11 +148,22 @@ def ingest_counts(raw: DataFrame, judged: DataFrame) -> DataFrame:
 
 
 def write_ingested(result: IngestedQuotes, folder: str) -> dict[str, str]:
-    """Write clean, quarantine and counts tables under ``folder``."""
+    """Write clean, quarantine and counts tables under ``folder``.
+
+    The judged rows are computed once and staged; the clean and quarantine
+    tables are then split from the staged copy.
+    """
+    spark = result.clean.sparkSession
     paths = {name: f"{folder}/{name}" for name in ("clean_quotes", "quarantine", "ingest_counts")}
-    result.clean.write.mode("overwrite").parquet(paths["clean_quotes"])
-    result.quarantine.write.mode("overwrite").parquet(paths["quarantine"])
-    result.counts.write.mode("overwrite").parquet(paths["ingest_counts"])
+    result.judged.write.mode("overwrite").parquet(f"{folder}/_judged")
+    judged = spark.read.parquet(f"{folder}/_judged")
+    judged.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(
+        paths["clean_quotes"]
+    )
+    judged.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
+        paths["quarantine"]
+    )
+    ingest_counts(result.raw, judged).write.mode("overwrite").parquet(paths["ingest_counts"])
     return paths
 
 
