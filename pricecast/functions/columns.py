@@ -158,6 +158,15 @@ def round_half_away(c: Column, digits: int) -> Column:
     return F.round(c, digits)
 
 
+def add_periods(c: Column | str, k: int | Column) -> Column:
+    """The month end ``k`` calendar months after a month end.
+
+    Always lands on a month end, so repeated steps never drift (31 January,
+    28 February, 31 March rather than 28 March).
+    """
+    return F.last_day(F.add_months(_col(c), k))
+
+
 def month_label(c: Column | str) -> Column:
     """English 'MMM-yy' label of a date, such as 'Feb-23'."""
     return F.date_format(_col(c), "MMM-yy")

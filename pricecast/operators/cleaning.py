@@ -32,6 +32,21 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     ]
 
 
+def select_columns(
+    df: DataFrame,
+    names: Sequence[str] | None = None,
+    exclude: Sequence[str] = (),
+    kind: str | None = None,
+) -> DataFrame:
+    """Keep columns by name, by exclusion or by kind ('numeric' or 'text'), in schema order."""
+    cols = list(df.columns) if names is None else [c for c in df.columns if c in names]
+    if kind == "numeric":
+        cols = [c for c in cols if c in numeric_columns(df)]
+    elif kind == "text":
+        cols = [c for c in cols if dict(df.dtypes)[c] == "string"]
+    return df.select(*[c for c in cols if c not in exclude])
+
+
 def null_non_finite(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Turn NaN and ±inf into null in the given (default: all double) columns."""
     targets = set(cols) if cols is not None else {

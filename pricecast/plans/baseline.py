@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricecast.functions.columns import month_label
+from pricecast.functions.columns import add_periods, month_label
 from pricecast.operators.insights import recent_history
 
 MAX_HORIZON = 12
@@ -60,7 +60,7 @@ def baseline_forecast(panel: DataFrame, horizon: int = MAX_HORIZON) -> DataFrame
     return out.select(
         "series_id",
         F.col("_s.step").alias("step"),
-        F.last_day(F.add_months("period", F.col("_s.step"))).alias("period"),
+        add_periods("period", F.col("_s.step")).alias("period"),
         F.col("_s.prediction").alias("prediction"),
     )
 

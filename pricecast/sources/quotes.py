@@ -192,3 +192,8 @@ def distinct_prices(raw: DataFrame) -> DataFrame:
     """Every distinct non-null price text with its reading."""
     texts = raw.select("precio").filter(F.col("precio").isNotNull()).distinct()
     return texts.select("precio", parse_board_price("precio").alias("price"))
+
+
+def sort_by_time(clean: DataFrame) -> DataFrame:
+    """Quotes ordered by series and date, undated rows last (for output only)."""
+    return clean.orderBy(F.col("series_id"), F.col("date").asc_nulls_last())

@@ -169,3 +169,27 @@ def test_guarded_clip_keeps_nulls(spark):
     df = spark.createDataFrame([(None,), (-3.0,), (3.0,), (0.2,)], "x double")
     got = [r["c"] for r in df.select(clip(F.col("x"), -1.0, 1.0).alias("c")).collect()]
     assert got == [None, -1.0, 1.0, 0.2]
+
+
+def test_month_steps_do_not_drift(spark):
+    from pricecast.functions.columns import add_periods
+
+    df = spark.createDataFrame([(D(2023, 1, 31),)], "d date")
+    got = df.select(*[add_periods("d", k).alias(f"p{k}") for k in (1, 2, 13)]).first()
+    assert list(got) == [D(2023, 2, 28), D(2023, 3, 31), D(2024, 2, 29)]
+
+
+def test_select_columns_by_kind(spark):
+    from pricecast.operators.cleaning import select_columns
+
+    df = spark.createDataFrame([("a", 1, 2.0, "b")], "s string, i int, x double, t string")
+    assert select_columns(df, kind="numeric").columns == ["i", "x"]
+    assert select_columns(df, kind="text", exclude=("t",)).columns == ["s"]
+    assert select_columns(df, names=["x", "s"]).columns == ["s", "x"]
+
+
+def test_sort_by_time_puts_undated_last(spark):
+    from pricecast.sources.quotes import sort_by_time
+
+    df = spark.createDataFrame([("s", None), ("s", D(2020, 1, 1)), ("r", D(2021, 1, 1))], "series_id string, date date")
+    assert [(r[0], r[1]) for r in sort_by_time(df).collect()] == [("r", D(2021, 1, 1)), ("s", D(2020, 1, 1)), ("s", None)]
