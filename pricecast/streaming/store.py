@@ -33,7 +33,7 @@ from pyspark.sql.utils import AnalysisException
 from pricecast.functions.columns import month_end
 from pricecast.operators.insights import change_columns
 from pricecast.operators.resample import monthly_price_bars
-from pricecast.sources.quotes import CLEAN_COLUMNS, RAW_COLUMNS, judged_quotes, latest_delivery
+from pricecast.sources.quotes import CLEAN_COLUMNS, RAW_COLUMNS, judged_quotes
 
 STATE_COLUMNS = (
     "quote_id", "series_id", "market", "date", "price", "received_at", "producto", "source_file",
@@ -109,8 +109,15 @@ class QuoteStore:
         current = self.state().filter(F.col("bucket").isin(touched))
         old = current.join(batch.select("quote_id").distinct(), "quote_id", "left_semi")
         old.write.parquet(f"{staging}/old")
-        merged = latest_delivery(current.unionByName(batch), key="quote_id", order="received_at")
-        merged.select(*STATE_COLUMNS, "bucket").write.partitionBy("bucket").parquet(f"{staging}/merged")
+        # One exchange on the bucket serves both the latest-delivery aggregate
+        # (its keys include the bucket) and the partitioned write, so each
+        # bucket is written by a single task.
+        combined = current.unionByName(batch).repartition("bucket")
+        others = [c for c in STATE_COLUMNS if c != "quote_id"]
+        merged = combined.groupBy("bucket", "quote_id").agg(
+            F.max_by(F.struct(*others), F.col("received_at")).alias("_row")
+        ).select("quote_id", *[F.col(f"_row.{c}").alias(c) for c in others], "bucket")
+        merged.write.partitionBy("bucket").parquet(f"{staging}/merged")
         (
             self.spark.read.parquet(f"{staging}/merged")
             .write.mode("overwrite")
