@@ -463,3 +463,55 @@ l AS (
 SELECT table_name, column_name, CAST(row_number() OVER (PARTITION BY table_name, column_name
   ORDER BY n DESC, value COLLATE "C") AS INT) AS rank, value, n
 FROM c QUALIFY rank <= 3"""
+
+# Every month with an earlier month in its series' bars, against a 3% threshold.
+MONTHLY_MOVE_ALERTS_SQL = _with(CLEAN_QUOTES_CTE, PRICE_BARS_CTE) + """
+, x AS (
+  SELECT series_id, period, price, lag(price) OVER (PARTITION BY series_id ORDER BY period) AS previous_price
+  FROM bars
+)
+SELECT series_id, period, price, previous_price,
+  CASE WHEN previous_price <> 0 THEN 100 * (price - previous_price) / previous_price END AS change_pct,
+  CASE WHEN previous_price <> 0 AND 100 * (price - previous_price) / previous_price > 3 THEN 'warning'
+       WHEN previous_price <> 0 AND 100 * (price - previous_price) / previous_price < -3 THEN 'alert' END AS level
+FROM x WHERE previous_price IS NOT NULL"""
+
+# One insight row per series, joining trend, spread, seasonal extremes and correlations.
+SERIES_INSIGHTS_SQL = _with(CLEAN_QUOTES_CTE) + f"""
+, s AS (SELECT series_id, stddev_samp(price) AS price_std FROM clean GROUP BY 1)
+SELECT s.series_id, t.slope AS trend_slope, s.price_std, e.dearest_month, e.cheapest_month, c.fx_corr, c.cpi_corr
+FROM s
+LEFT JOIN ({MONTHLY_TREND_SQL}) t USING (series_id)
+LEFT JOIN ({SEASONAL_EXTREMES_SQL}) e USING (series_id)
+LEFT JOIN ({PRICE_CORRELATIONS_SQL}) c USING (series_id)"""
+
+# Column names of the raw input tables, in schema order.
+RAW_TABLE_COLUMNS = {
+    "market_quotes": ("quote_id", "fecha", "mercado", "producto", "precio", "source_file", "received_at"),
+    "feed_lines": ("line_id", "file_name", "line_no", "raw"),
+    "fx_rates": ("indice_tiempo", "dolar_estadounidense", "dolar_oficial_venta", "published_at"),
+    "cpi_index": ("indice_tiempo", "ipc_ng_nacional", "ipc_ng_nacional_tasa_variacion_mensual"),
+    "crop_stats": (
+        "id_registro", "campania", "provincia", "departamento", "cultivo", "sup_sembrada_ha",
+        "sup_cosechada_ha", "produccion_t", "rendimiento_kg_ha",
+    ),
+    "climate_normals": (
+        "estacion", "variable", "ene", "feb", "mar", "abr", "may", "jun", "jul", "ago", "sep", "oct",
+        "nov", "dic",
+    ),
+    "scenarios": ("scenario", "multiply", "assign", "weight", "description"),
+    "forecast_requests": ("request_id", "producto", "mercado", "horizonte", "requested_at"),
+}
+
+
+def _overview_part(table: str, cols: tuple[str, ...]) -> str:
+    names = ", ".join(f"'{c}'" for c in cols)
+    blank = " AND ".join(f"{c} IS NULL" for c in cols)
+    return (
+        f"SELECT '{table}' AS table_name, count(*) AS n_rows, CAST({len(cols)} AS INT) AS n_columns, "
+        f"[{names}] AS column_names, count(*) FILTER (WHERE {blank}) AS n_blank_rows FROM {table}"
+    )
+
+
+# Size, columns and fully blank rows of every raw input table.
+TABLE_OVERVIEW_SQL = "\nUNION ALL\n".join(_overview_part(t, c) for t, c in RAW_TABLE_COLUMNS.items())

@@ -56,6 +56,9 @@ CASES = {
     "late_arrival_report": (jobs.late_arrival_report, osql.LATE_ARRIVALS_SQL, ["series_id", "period"], 0),
     "describe_numeric": (jobs.describe_numeric, osql.SIDE_TABLE_SUMMARY_SQL, ["table_name", "column_name"], 1e-9),
     "top_values": (jobs.top_values, osql.SIDE_TABLE_TOP_VALUES_SQL, ["table_name", "column_name", "rank"], 0),
+    "stream_price_alerts": (jobs.stream_price_alerts, osql.MONTHLY_MOVE_ALERTS_SQL, ["series_id", "period"], 1e-9),
+    "market_insights": (jobs.market_insights, osql.SERIES_INSIGHTS_SQL, ["series_id"], 1e-7),
+    "table_overview": (jobs.table_overview, osql.TABLE_OVERVIEW_SQL, ["table_name"], 0),
     "chronological_split": (jobs.chronological_split, psql.CHRONOLOGICAL_SPLIT_SQL, ["series_id", "period"], 0),
     "evaluate_models": (jobs.evaluate_models, psql.BASELINE_METRICS_SQL, ["series_id", "model"], 1e-7),
     "residual_stats": (jobs.residual_stats, psql.BASELINE_RESIDUALS_SQL, ["series_id", "model"], 1e-7),
