@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for roll-ups, features, profiles and evaluation.
+"""SQL statements (DuckDB dialect) of what roll-ups, features, profiles and evaluation return.
 
 Each constant is a complete statement over the raw tables registered as
 views under their own names; tests run them in DuckDB and compare with the

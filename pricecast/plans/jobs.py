@@ -121,30 +121,36 @@ def build_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar, cyclical, season and time-index columns of each panel row."""
     return features.calendar_features(Inputs(spark, folder).panel)
 
 
 def price_lags(spark: SparkSession, folder: str) -> DataFrame:
+    """Price 1, 2, 3, 6 and 12 panel rows earlier, per series."""
     names = tuple(f"lag_{k}" for k in features.LAGS)
     return features.feature_slice(Inputs(spark, folder).panel, names)
 
 
 def trailing_window_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing mean, spread and range position over the previous 3, 6 and 12 rows."""
     names = tuple(f"{s}_{w}" for w in features.WINDOWS for s in ("ma", "std", "position"))
     return features.feature_slice(Inputs(spark, folder).panel, names)
 
 
 def capped_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Capped returns over 1, 3 and 12 rows and capped momentum against the 3-row mean."""
     names = ("return_1", "return_3", "return_12", "momentum")
     return features.feature_slice(Inputs(spark, folder).panel, names)
 
 
 def covariate_features(spark: SparkSession, folder: str) -> DataFrame:
+    """FX return, trailing FX mean, price-to-FX ratio and its trailing mean."""
     names = ("fx_return", "fx_ma", "fx_ratio", "fx_ratio_ma")
     return features.feature_slice(Inputs(spark, folder).panel, names)
 
 
 def regime_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Volatility regime, trend strength and bull flag per panel row."""
     names = ("vol_ma", "vol_ratio", "trend", "bull")
     return features.feature_slice(Inputs(spark, folder).panel, names)
 
@@ -175,6 +181,7 @@ def fill_forward_backward(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, columns, column names and fully blank rows of every raw table."""
     inputs = Inputs(spark, folder)
     return profile.table_overview({name: inputs.raw(name) for name in RAW_TABLES})
 
@@ -185,51 +192,63 @@ def _side_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, spread, extremes and exact quartiles of side-table numeric columns."""
     return profile.describe_numeric(_side_tables(spark, folder))
 
 
 def describe_numeric_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """As describe_numeric, with sketch quartiles of bounded rank error."""
     return profile.describe_numeric(_side_tables(spark, folder), approx=True)
 
 
 def top_values(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k most frequent values of each side-table text column."""
     return profile.top_values(SIDE_TEXT_COLUMNS, _side_tables(spark, folder), k)
 
 
 def distinct_markets(spark: SparkSession, folder: str) -> DataFrame:
+    """Markets quoting each series, with quote counts."""
     return profile.distinct_markets(Inputs(spark, folder).clean)
 
 
 def market_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Quote count, mean and spread of price per series and market."""
     return profile.market_stats(Inputs(spark, folder).clean)
 
 
 def price_histogram(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame:
+    """Equal-width price histogram per series, empty bins kept."""
     return profile.price_histogram(Inputs(spark, folder).clean, bins)
 
 
 def box_stats(spark: SparkSession, folder: str, ceiling: float = 500.0) -> DataFrame:
+    """Box-plot statistics of price per series and market below a ceiling."""
     return profile.box_stats(Inputs(spark, folder).clean, ceiling)
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest quote, all-time range and count per series, with the latest FX rate."""
     inputs = Inputs(spark, folder)
     return profile.latest_snapshot(inputs.clean, inputs.rates)
 
 
 def quote_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: counted quotes, faults by kind and quotes kept."""
     return profile.quote_quality_report(Inputs(spark, folder).judged)
 
 
 def duplicate_quote_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The same quote posted under several ids."""
     return profile.duplicate_quote_report(Inputs(spark, folder).clean)
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes per series and month that arrived after the month closed, and how late."""
     return profile.late_arrival_report(Inputs(spark, folder).clean)
 
 
 def approx_market_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct markets per series and month from a theta sketch."""
     return profile.approx_market_counts(Inputs(spark, folder).clean)
 
 
@@ -237,63 +256,77 @@ def approx_market_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_last_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price of each series' first and last twelve calendar months and the change."""
     return insights.first_last_year_change(Inputs(spark, folder).dense)
 
 
 def seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean quoted price per series and calendar month of the year."""
     return insights.seasonal_profile(Inputs(spark, folder).clean)
 
 
 def seasonal_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Dearest and cheapest calendar month of each series."""
     return insights.seasonal_extremes(insights.seasonal_profile(Inputs(spark, folder).clean))
 
 
 def linear_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares slope of monthly mean price per month step."""
     return insights.linear_trend(Inputs(spark, folder).dense)
 
 
 def pair_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of monthly mean price with monthly FX and with the price index."""
     inputs = Inputs(spark, folder)
     return insights.pair_correlation(inputs.dense, inputs.fx_monthly, inputs.cpi)
 
 
 def pair_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of monthly mean price on monthly FX."""
     inputs = Inputs(spark, folder)
     return insights.pair_regression(inputs.dense, inputs.fx_monthly)
 
 
 def smoothed_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Within-month price spread on the dense calendar and its three-month mean."""
     return insights.smoothed_volatility(Inputs(spark, folder).clean)
 
 
 def last_months(spark: SparkSession, folder: str, months: int = 60) -> DataFrame:
+    """Panel rows within the last ``months`` calendar months of each series."""
     panel = Inputs(spark, folder).panel
     return insights.last_months(panel, months).select("series_id", "period", "price", "n_quotes")
 
 
 def recent_history(spark: SparkSession, folder: str, rows: int = 60) -> DataFrame:
+    """The last ``rows`` panel rows of each series."""
     panel = Inputs(spark, folder).panel
     return insights.recent_history(panel, rows).select("series_id", "period", "price", "fx")
 
 
 def price_alerts(spark: SparkSession, folder: str, threshold_pct: float = 3.0) -> DataFrame:
+    """Latest month-on-month move per series, flagged beyond a threshold."""
     return insights.price_alerts(Inputs(spark, folder).panel, threshold_pct)
 
 
 def return_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of uncapped month-to-month returns and the latest price per series."""
     return insights.return_volatility(Inputs(spark, folder).panel)
 
 
 def data_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, span, null cells and price summary of each series' panel."""
     return insights.data_diagnostics(Inputs(spark, folder).panel)
 
 
 def real_price_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly prices deflated by the price index and converted to dollars."""
     inputs = Inputs(spark, folder)
     return insights.real_price_panel(inputs.panel, inputs.cpi)
 
 
 def market_basis(spark: SparkSession, folder: str) -> DataFrame:
+    """Each market's monthly median against the series' all-market median."""
     inputs = Inputs(spark, folder)
     return insights.market_basis(inputs.clean, inputs.panel)
 
@@ -316,19 +349,23 @@ def market_insights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chronological_split(spark: SparkSession, folder: str, test_size: float = 0.2) -> DataFrame:
+    """Train or holdout label of each panel row, by time within its series."""
     panel = Inputs(spark, folder).panel
     return evaluate.chronological_split(panel, test_size).select("series_id", "period", "split")
 
 
 def evaluate_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the three stand-in predictors per series."""
     return evaluate.evaluate_models(Inputs(spark, folder).baseline_long)
 
 
 def residual_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout residual spread, bias and count per series and stand-in predictor."""
     return Inputs(spark, folder).baseline_residuals
 
 
 def absolute_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Absolute error of each stand-in predictor for every holdout month."""
     return evaluate.absolute_errors(Inputs(spark, folder).baseline_long)
 
 
@@ -337,20 +374,24 @@ def _baseline_metrics(inputs: Inputs) -> DataFrame:
 
 
 def pick_champion(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' champion stand-in predictor."""
     return evaluate.pick_champion(_baseline_metrics(Inputs(spark, folder)))
 
 
 def grade_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade of every stand-in predictor: champion, excellent, good or fair."""
     metrics = _baseline_metrics(Inputs(spark, folder))
     return evaluate.grade_models(metrics, evaluate.pick_champion(metrics))
 
 
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked, rounded leaderboard of the stand-in predictors per series."""
     metrics = _baseline_metrics(Inputs(spark, folder))
     return evaluate.model_leaderboard(metrics, evaluate.pick_champion(metrics))
 
 
 def compare_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout actuals next to every stand-in prediction."""
     return evaluate.compare_predictions(Inputs(spark, folder).baseline_wide)
 
 
@@ -364,15 +405,18 @@ def _baseline_intervals(inputs: Inputs, horizon: int = 12, z: float = baseline.Z
 
 
 def prediction_interval(spark: SparkSession, folder: str, horizon: int = 12, z: float = baseline.Z_95) -> DataFrame:
+    """Stand-in recursive forecast with widening 95% bounds."""
     return _baseline_intervals(Inputs(spark, folder), horizon, z)
 
 
 def change_vs_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent gap between each stand-in forecast step and the latest price."""
     inputs = Inputs(spark, folder)
     return baseline.change_vs_latest(_baseline_intervals(inputs), inputs.panel)
 
 
 def forecast_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent actual months stacked with stand-in forecast months."""
     inputs = Inputs(spark, folder)
     return baseline.forecast_timeline(inputs.panel, _baseline_intervals(inputs))
 
@@ -385,6 +429,7 @@ def export_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backtest_rolling_origin(spark: SparkSession, folder: str, max_h: int = 3) -> DataFrame:
+    """Rolling-origin error of the stand-in recursion per series and horizon."""
     return baseline.backtest_rolling_origin(Inputs(spark, folder).panel, max_h)
 
 
@@ -421,26 +466,32 @@ def _fit_one(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-forest predictions for every training-table row."""
     return _fit_one(spark, folder, "random_forest")
 
 
 def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Gradient-boosted tree predictions for every training-table row."""
     return _fit_one(spark, folder, "boosted_trees")
 
 
 def fit_ridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Ridge regression predictions for every training-table row."""
     return _fit_one(spark, folder, "ridge")
 
 
 def fit_lasso(spark: SparkSession, folder: str) -> DataFrame:
+    """Lasso regression predictions for every training-table row."""
     return _fit_one(spark, folder, "lasso")
 
 
 def fit_elastic_net(spark: SparkSession, folder: str) -> DataFrame:
+    """Elastic-net regression predictions for every training-table row."""
     return _fit_one(spark, folder, "elastic_net")
 
 
 def fit_stochastic_boosting(spark: SparkSession, folder: str) -> DataFrame:
+    """Subsampled gradient-boosted tree predictions for every training-table row."""
     return _fit_one(spark, folder, "stochastic_boosting")
 
 
@@ -466,6 +517,7 @@ def forecast_recursive(spark: SparkSession, folder: str, horizon: int = fc.DEFAU
 
 
 def score_history(spark: SparkSession, folder: str, rows: int = 60) -> DataFrame:
+    """Champion predictions against actual prices for each series' last months."""
     trained, table = trained_for(spark, folder)
     return fc.score_history(trained, training.reclean_by_split(table, features.FEATURE_ORDER), rows)
 
@@ -483,6 +535,7 @@ def score_scenarios(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-series report: champion, its metrics, feature count, scaling and diagnostics."""
     trained, _ = trained_for(spark, folder, only=[])
     return fc.model_report(trained, insights.data_diagnostics(Inputs(spark, folder).panel))
 
@@ -499,11 +552,13 @@ def serve_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance and rank of every feature in every trained model."""
     trained, _ = trained_for(spark, folder)
     return spark.createDataFrame(training.feature_importance(trained), training.IMPORTANCE_SCHEMA)
 
 
 def top_importances(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
+    """The most frequent champion's top features as shares of its total importance."""
     trained, _ = trained_for(spark, folder)
     imp = spark.createDataFrame(training.feature_importance(trained), training.IMPORTANCE_SCHEMA)
     return fc.top_importances(imp, trained.metrics, k)

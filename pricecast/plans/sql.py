@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for splits, stand-in predictors and their forecasts."""
+"""SQL statements (DuckDB dialect) of what the split, stand-in predictor and forecast jobs return."""
 
 from pricecast.operators.sql import PANEL_CTE, PRICE_BARS_CTE, FX_BARS_CTE, _with
 from pricecast.sources.sql import CLEAN_QUOTES_CTE, DAILY_RATES_CTE

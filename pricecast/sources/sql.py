@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingestion jobs.
+"""SQL statements (DuckDB dialect) of what the ingestion jobs return.
 
 Each constant states, over the raw tables registered as views under their
 own names, what a job returns. Tests run them in DuckDB and compare. The

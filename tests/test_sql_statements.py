@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as DuckDB does."""
+"""Every job with an SQL statement of its result returns the same rows as DuckDB does."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pricecast.plans import sql as psql
 from pricecast.sources import sql as ssql
 from tests.conftest import assert_same_rows, duck_query
 
-# (job, reference statement, key columns, relative tolerance)
+# (job, SQL statement, key columns, relative tolerance)
 CASES = {
     "ingest_quotes": (jobs.ingest_quotes, ssql.CLEAN_QUOTES_SQL, ["quote_id"], 1e-12),
     "filter_product": (jobs.filter_product, ssql.MAIZE_QUOTES_SQL, ["quote_id"], 1e-12),
@@ -77,7 +77,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, small_dir, odd_dir, name, which):
+def test_matches_sql_statement(spark, small_dir, odd_dir, name, which):
     job, sql, key, rel = CASES[name]
     folder = small_dir if which == "small" else odd_dir
     expected = duck_query(folder, sql)
