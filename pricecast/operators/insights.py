@@ -80,11 +80,11 @@ def linear_trend(dense: DataFrame) -> DataFrame:
     )
 
 
-def _paired(dense: DataFrame, monthly: DataFrame, value: str) -> DataFrame:
-    both = dense.filter(F.col("mean_price").isNotNull()).join(
+def align_series(dense: DataFrame, monthly: DataFrame, value: str) -> DataFrame:
+    """Pair each series' monthly mean with a monthly covariate; keep months where both exist."""
+    return dense.filter(F.col("mean_price").isNotNull()).join(
         monthly.filter(F.col(value).isNotNull()), "period"
     )
-    return both
 
 
 def pair_correlation(dense: DataFrame, fx_monthly: DataFrame, cpi: DataFrame) -> DataFrame:
@@ -93,10 +93,10 @@ def pair_correlation(dense: DataFrame, fx_monthly: DataFrame, cpi: DataFrame) ->
     ``fx_monthly`` is ``period, rate`` (monthly mean of daily rates) and
     ``cpi`` is ``period, cpi``; both have one row per month.
     """
-    fx = _paired(dense, fx_monthly, "rate").groupBy("series_id").agg(
+    fx = align_series(dense, fx_monthly, "rate").groupBy("series_id").agg(
         pearson("mean_price", "rate").alias("fx_corr"), F.count(F.lit(1)).alias("n_fx_months")
     )
-    cp = _paired(dense, cpi.select("period", "cpi"), "cpi").groupBy("series_id").agg(
+    cp = align_series(dense, cpi.select("period", "cpi"), "cpi").groupBy("series_id").agg(
         pearson("mean_price", "cpi").alias("cpi_corr"), F.count(F.lit(1)).alias("n_cpi_months")
     )
     series = dense.select("series_id").distinct()
@@ -111,7 +111,7 @@ def pair_correlation(dense: DataFrame, fx_monthly: DataFrame, cpi: DataFrame) ->
 
 def pair_regression(dense: DataFrame, fx_monthly: DataFrame) -> DataFrame:
     """OLS line of monthly mean price on monthly FX per series."""
-    pairs = _paired(dense, fx_monthly, "rate")
+    pairs = align_series(dense, fx_monthly, "rate")
     fit = pairs.groupBy("series_id").agg(
         F.regr_slope("mean_price", "rate").alias("_s"),
         F.regr_intercept("mean_price", "rate").alias("_i"),

@@ -168,6 +168,11 @@ def price_histogram(quotes: DataFrame, bins: int = 30) -> DataFrame:
     )
 
 
+def filter_ceiling(df: DataFrame, col: str = "price", ceiling: float = 500.0) -> DataFrame:
+    """Keep rows whose ``col`` is at most ``ceiling``."""
+    return df.filter(F.col(col) <= ceiling)
+
+
 def box_stats(quotes: DataFrame, ceiling: float = 500.0, by: str = "market") -> DataFrame:
     """Quartiles, whiskers within 1.5 IQR and outlier counts per series and market.
 
@@ -175,7 +180,7 @@ def box_stats(quotes: DataFrame, ceiling: float = 500.0, by: str = "market") ->
     are exact; a further pass over the quotes, joined to the small per-group
     table, finds whiskers and outliers.
     """
-    kept = quotes.filter(F.col(by).isNotNull() & (F.col("price") <= ceiling)).select(
+    kept = filter_ceiling(quotes.filter(F.col(by).isNotNull()), "price", ceiling).select(
         "series_id", by, "price"
     )
     # A single market can hold a large share of all quotes, so quartiles

@@ -169,4 +169,13 @@ def build_monthly_panel(quotes: DataFrame, fx_bars: DataFrame | None = None) ->
             F.lit(None).cast("double").alias("fx_volatility"),
             F.lit(None).cast("double").alias("fx_range"),
         )
-    return bars.join(fx_bars, "period", "left").select(*PANEL_COLUMNS)
+    return attach_covariate(bars, fx_bars).select(*PANEL_COLUMNS)
+
+
+def attach_covariate(bars: DataFrame, covariate_bars: DataFrame) -> DataFrame:
+    """Add a monthly covariate's columns to each month; unmatched months get nulls.
+
+    The covariate side has one row per calendar month, so Spark broadcasts
+    it when its measured size is small.
+    """
+    return bars.join(covariate_bars, "period", "left")

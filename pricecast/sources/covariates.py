@@ -9,6 +9,13 @@ from pricecast.functions.columns import month_end, parse_iso_date
 from pricecast.sources.quotes import latest_delivery
 
 
+def coalesce_rate(primary: str, fallback: str):
+    """The main rate, else the fallback rate; ``used_fallback`` marks the second case."""
+    rate = F.coalesce(F.col(primary), F.col(fallback))
+    used = F.col(primary).isNull() & F.col(fallback).isNotNull()
+    return rate, used
+
+
 def ingest_fx_rates(
     raw: DataFrame,
     primary: str = "dolar_estadounidense",
@@ -23,11 +30,8 @@ def ingest_fx_rates(
         parse_iso_date("indice_tiempo").alias("date"), primary, fallback, "published_at"
     ).filter(F.col("date").isNotNull())
     latest = latest_delivery(typed, key="date", order="published_at")
-    return latest.select(
-        "date",
-        F.coalesce(F.col(primary), F.col(fallback)).alias("rate"),
-        (F.col(primary).isNull() & F.col(fallback).isNotNull()).alias("used_fallback"),
-    )
+    rate, used = coalesce_rate(primary, fallback)
+    return latest.select("date", rate.alias("rate"), used.alias("used_fallback"))
 
 
 def ingest_cpi(
