@@ -45,7 +45,16 @@ def train_and_store(spark: SparkSession, folder: str, causal: bool = False) -> t
     trained = train_models(table, causal=causal)
     save_trained(trained, path)
     spark.range(1).write.mode("overwrite").parquet(f"{path}/complete")
-    return load_trained(spark, path), table
+    # Keep the fitted models; read back only the saved tables, whose plans
+    # would otherwise recompute every prediction.
+    return TrainedModels(
+        trained.models,
+        trained.state,
+        spark.read.parquet(f"{path}/metrics"),
+        spark.read.parquet(f"{path}/predictions"),
+        trained.failures,
+        trained.selection,
+    ), table
 
 
 def trained_for(
