@@ -154,7 +154,15 @@ def price_histogram(quotes: DataFrame, bins: int = 30) -> DataFrame:
         F.when(flat, F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("hi"),
     ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
     binned = priced.select("series_id", "price").join(span, "series_id")
-    idx = F.least(F.floor((F.col("price") - F.col("lo")) / F.col("w")), F.lit(bins - 1))
+    # The division can land a value on an edge just across it; compare with
+    # the edges themselves so a value at lo + i·w falls in bin i.
+    raw_idx = F.floor((F.col("price") - F.col("lo")) / F.col("w"))
+    idx = (
+        F.when(F.col("price") < F.col("lo") + raw_idx * F.col("w"), raw_idx - 1)
+        .when(F.col("price") >= F.col("lo") + (raw_idx + 1) * F.col("w"), raw_idx + 1)
+        .otherwise(raw_idx)
+    )
+    idx = F.least(idx, F.lit(bins - 1))
     counts = binned.groupBy("series_id", idx.cast("int").alias("bin")).agg(
         F.count(F.lit(1)).alias("n")
     )

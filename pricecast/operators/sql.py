@@ -380,9 +380,11 @@ PRICE_HISTOGRAM_SQL = _with(CLEAN_QUOTES_CTE) + """
   SELECT series_id, CASE WHEN min(price) = max(price) THEN min(price) - 0.5 ELSE min(price) END AS lo,
     CASE WHEN min(price) = max(price) THEN max(price) + 0.5 ELSE max(price) END AS hi FROM clean GROUP BY 1
 ), s2 AS (SELECT *, (hi - lo) / 30 AS w FROM s),
+r AS (SELECT series_id, price, lo, w, floor((price - lo) / w) AS b FROM clean JOIN s2 USING (series_id)),
 c AS (
-  SELECT series_id, CAST(least(floor((price - lo) / w), 29) AS INT) AS bin, count(*) AS n
-  FROM clean JOIN s2 USING (series_id) GROUP BY 1, 2
+  SELECT series_id, CAST(least(CASE WHEN price < lo + b * w THEN b - 1
+    WHEN price >= lo + (b + 1) * w THEN b + 1 ELSE b END, 29) AS INT) AS bin, count(*) AS n
+  FROM r GROUP BY 1, 2
 ), g AS (SELECT series_id, lo, w, unnest(range(0, 30)) AS bin FROM s2)
 SELECT g.series_id, CAST(g.bin AS INT) AS bin, lo + g.bin * w AS lower, lo + (g.bin + 1) * w AS upper,
   coalesce(c.n, 0) AS n
