@@ -48,6 +48,16 @@ def ingest_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/lines")
 
 
+def feed_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered text file: the encoding chosen, its lines and the short lines dropped."""
+    return feed.ingest_feed_files(Inputs(spark, folder).raw("feed_lines")).file_counts
+
+
+def quarantined_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted quotes that failed validation, with the raw product, file and reasons."""
+    return Inputs(spark, folder).ingested.quarantine
+
+
 def ingest_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the daily exchange-rate table."""
     out = f"{new_run_dir(spark, 'ingest_fx_rates')}/rates"
