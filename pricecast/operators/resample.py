@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.functions.columns import month_end
+from pricecast.operators.quantiles import exact_quantiles
 
 def quartiles():
     """The 25th, 50th and 75th percentile fractions as an array column."""
@@ -37,25 +38,33 @@ def month_calendar(spans: DataFrame, start: str = "first", end: str = "last") ->
     )
 
 
-def monthly_price_bars(quotes: DataFrame, min_count: int = 1) -> DataFrame:
+def monthly_price_bars(quotes: DataFrame, min_count: int = 1, quantile_method: str = "buffer") -> DataFrame:
     """Per series and month: median level, mean, spread, extremes, quartiles, count.
 
     ``price`` is the interpolated median; ``price_volatility`` is the sample
     standard deviation (0 for one quote). Months with fewer than
-    ``min_count`` quotes are left out.
+    ``min_count`` quotes are left out. Quartiles are exact either way:
+    ``"buffer"`` uses Spark's percentile (one count per distinct price of a
+    month, in one buffer), ``"select"`` uses order-statistic selection, for
+    months too large for one buffer.
     """
-    bars = (
-        quotes.filter(F.col("price").isNotNull() & F.col("date").isNotNull())
-        .groupBy("series_id", month_end("date").alias("period"))
-        .agg(
-            F.percentile("price", quartiles()).alias("_q"),
-            F.avg("price").alias("price_mean"),
-            F.stddev_samp("price").alias("_sd"),
-            F.min("price").alias("price_min"),
-            F.max("price").alias("price_max"),
-            F.count("price").alias("n_quotes"),
-        )
+    valid = quotes.filter(F.col("price").isNotNull() & F.col("date").isNotNull()).withColumn(
+        "period", month_end("date")
     )
+    moments = [
+        F.avg("price").alias("price_mean"),
+        F.stddev_samp("price").alias("_sd"),
+        F.min("price").alias("price_min"),
+        F.max("price").alias("price_max"),
+        F.count("price").alias("n_quotes"),
+    ]
+    if quantile_method == "select":
+        q = exact_quantiles(valid, ["series_id", "period"], "price", (0.25, 0.5, 0.75))
+        bars = valid.groupBy("series_id", "period").agg(*moments).join(
+            q.select("series_id", "period", F.array("q0", "q1", "q2").alias("_q")), ["series_id", "period"]
+        )
+    else:
+        bars = valid.groupBy("series_id", "period").agg(F.percentile("price", quartiles()).alias("_q"), *moments)
     return bars.filter(F.col("n_quotes") >= min_count).select(
         "series_id",
         "period",

@@ -40,6 +40,8 @@ STATE_COLUMNS = (
     "reason",
 )
 DEFAULT_BUCKETS = 64
+MAX_BUCKETS = 65536
+ROWS_PER_BUCKET = 4_000_000
 
 
 @dataclass
@@ -48,7 +50,27 @@ class QuoteStore:
 
     spark: SparkSession
     root: str
-    buckets: int = DEFAULT_BUCKETS
+    buckets: int | None = None
+
+    def bucket_count(self, first_batch: DataFrame) -> int:
+        """Buckets of this store, fixed when it is created.
+
+        Unless given, the count is sized from the first batch, about
+        ``ROWS_PER_BUCKET`` rows per bucket, as a power of two between
+        ``DEFAULT_BUCKETS`` and ``MAX_BUCKETS``. It is kept with the store, so
+        every later merge hashes ids the same way.
+        """
+        meta = self._read(f"{self.root}/meta")
+        if meta is not None:
+            return int(meta.first()["buckets"])
+        n = self.buckets
+        if n is None:
+            rows = first_batch.count()
+            n = DEFAULT_BUCKETS
+            while n < MAX_BUCKETS and n * ROWS_PER_BUCKET < rows:
+                n *= 2
+        self.spark.createDataFrame([(n,)], "buckets int").write.mode("overwrite").parquet(f"{self.root}/meta")
+        return n
 
     @property
     def state_path(self) -> str:
@@ -92,16 +114,18 @@ class QuoteStore:
             return monthly_price_bars(self.clean())
         return df
 
-    def bucket_of(self, quote_id) -> F.Column:
-        return F.pmod(F.xxhash64(quote_id), F.lit(self.buckets)).cast("int")
+    @staticmethod
+    def bucket_of(quote_id, buckets: int) -> F.Column:
+        return F.pmod(F.xxhash64(quote_id), F.lit(buckets)).cast("int")
 
     def merge(self, raw_batch: DataFrame, keep_bars: bool = True) -> None:
         """Merge a batch of raw delivered rows into the store."""
         typed = judged_quotes(raw_batch.select(*RAW_COLUMNS)).select(*STATE_COLUMNS)
-        typed = typed.withColumn("bucket", self.bucket_of(F.col("quote_id")))
         staging = self._staging()
         typed.write.parquet(f"{staging}/batch")
         batch = self.spark.read.parquet(f"{staging}/batch")
+        buckets = self.bucket_count(batch)
+        batch = batch.withColumn("bucket", self.bucket_of(F.col("quote_id"), buckets))
         # The touched bucket numbers: at most ``buckets`` small integers.
         touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
         if not touched:

@@ -25,3 +25,13 @@ def test_selection_matches_sorted_interpolation(spark, accuracy):
         assert got[g]["n"] == len(vals)
         for i, p in enumerate(probs):
             assert got[g][f"q{i}"] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12), (g, p)
+
+
+def test_monthly_bars_same_with_either_quantile_method(spark, odd_dir):
+    from pricecast.operators.resample import monthly_price_bars
+    from pricecast.plans.inputs import Inputs
+    from tests.conftest import assert_same_rows
+
+    clean = Inputs(spark, odd_dir).clean
+    expected = monthly_price_bars(clean).toPandas()
+    assert_same_rows(monthly_price_bars(clean, quantile_method="select"), expected, ["series_id", "period"], 1e-12, 1e-9)
