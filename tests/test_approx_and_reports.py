@@ -71,8 +71,8 @@ def test_market_insights_agree_with_sources(spark, small_dir):
     corr = {r["series_id"]: r for r in insights.pair_correlation(inputs.dense, inputs.fx_monthly, inputs.cpi).collect()}
     assert set(ins) == {r["series_id"] for r in inputs.clean.select("series_id").distinct().collect()}
     for s, r in ins.items():
-        assert r["trend_slope"] == pytest.approx(trend.get(s), nan_ok=True) if trend.get(s) is not None else r["trend_slope"] is None
-        assert r["fx_corr"] == corr[s]["fx_corr"]
+        for got, want in ((r["trend_slope"], trend.get(s)), (r["fx_corr"], corr[s]["fx_corr"])):
+            assert (got is None and want is None) or got == pytest.approx(want, rel=1e-12)
 
 
 def test_box_stats_whiskers_inside_fences(spark, odd_dir):
