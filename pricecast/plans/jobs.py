@@ -554,10 +554,22 @@ def serve_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return answers to the forecast requests table."""
     inputs = Inputs(spark, folder)
     trained, table = trained_for(spark, folder)
-    forecast = fc.forecast_recursive(trained, table, fc.MAX_HORIZON)
-    answers = fc.serve_requests(inputs.raw("forecast_requests"), forecast)
+    # Requests are validated first; only accepted series are scored, and
+    # only as far as the longest accepted horizon.
+    judged = fc.validate_requests(inputs.raw("forecast_requests"), fc.champions(trained))
+    judged = judged.persist()
+    accepted = judged.filter(F.col("status") == "ok")
+    longest = accepted.agg(F.max("horizon")).first()[0]
+    if longest is None:
+        forecast = spark.createDataFrame(
+            [], "series_id string, step int, period date, prediction double, lower double, upper double"
+        )
+    else:
+        forecast = fc.forecast_recursive(trained, table, int(longest), series=accepted)
+    answers = fc.answer_requests(judged, forecast)
     out = f"{new_run_dir(spark, 'requests')}/responses"
     answers.write.mode("overwrite").parquet(out)
+    judged.unpersist()
     return spark.read.parquet(out)
 
 
