@@ -262,6 +262,8 @@ def make_estimator(name: str, label_std: float = 1.0, n_train: int = 1, gbt_roun
             maxIter=gbt_rounds, maxDepth=6, stepSize=0.05, subsamplingRate=0.8,
             featureSubsetStrategy="0.8", maxBins=255, seed=SEED, **common,
         )
+    if name not in LINEAR_MODELS:
+        raise ValueError(f"unknown model {name!r}")
     return LinearRegression(
         fitIntercept=True, standardization=False, solver="normal", maxIter=LINEAR_MAX_ITER,
         tol=1e-12, **linear_params(name, label_std, n_train), **common,

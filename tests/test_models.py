@@ -170,3 +170,14 @@ def test_tree_models_beat_series_means(spark):
         pred = est.fit(train).transform(hold).collect()
         mae = np.mean([abs(r["price"] - r["prediction"]) for r in pred])
         assert np.isfinite(mae) and mae < base, name
+
+
+def test_failing_model_is_reported_and_skipped(spark, small_dir):
+    from pricecast.plans.inputs import Inputs
+
+    table = training.build_training_table(Inputs(spark, small_dir).panel).cache()
+    trained = training.train_models(table, models=["ridge", "no_such_model"])
+    assert set(trained.models) == {"ridge"}
+    assert "no_such_model" in trained.failures
+    rows = trained.metrics.collect()
+    assert rows and {r["model"] for r in rows} == {"ridge"} and all(r["champion"] for r in rows)
