@@ -431,12 +431,15 @@ IMPORTANCE_SCHEMA = "model string, feature string, importance double, rank int"
 
 
 def save_trained(trained: TrainedModels, folder: str) -> None:
-    """Save every model, the fitted state, metrics and predictions under ``folder``."""
+    """Save every model, the fitted state, failures, metrics and predictions under ``folder``."""
     spark = trained.metrics.sparkSession
     for name, model in trained.models.items():
         model.write().overwrite().save(f"{folder}/models/{name}")
     spark.createDataFrame([(trained.state.to_json(), json.dumps(trained.failures))], "state string, failures string") \
         .coalesce(1).write.mode("overwrite").json(f"{folder}/state")
+    spark.createDataFrame(sorted(trained.failures.items()), "model string, error string").write.mode(
+        "overwrite"
+    ).parquet(f"{folder}/failures")
     trained.metrics.write.mode("overwrite").parquet(f"{folder}/metrics")
     trained.predictions.write.mode("overwrite").parquet(f"{folder}/predictions")
 
