@@ -181,3 +181,15 @@ def test_failing_model_is_reported_and_skipped(spark, small_dir):
     assert "no_such_model" in trained.failures
     rows = trained.metrics.collect()
     assert rows and {r["model"] for r in rows} == {"ridge"} and all(r["champion"] for r in rows)
+
+
+def test_score_history_with_fixed_model(spark):
+    from pricecast.operators.features import add_features
+
+    trained = _fixed_linear(spark, "lag_1", 0.5, 10.0)
+    table = add_features(_history(spark, 100.0))
+    out = fc.score_history(trained, table, rows=5).orderBy("period").collect()
+    assert len(out) == 5 and all(r["model"] == "ridge" for r in out)
+    prices = [r["price"] for r in table.orderBy("period").collect()]
+    for r, prev in zip(out, prices[-6:-1]):
+        assert r["predicted"] == pytest.approx(0.5 * prev + 10.0, abs=1e-6)
