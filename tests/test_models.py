@@ -193,3 +193,10 @@ def test_score_history_with_fixed_model(spark):
     prices = [r["price"] for r in table.orderBy("period").collect()]
     for r, prev in zip(out, prices[-6:-1]):
         assert r["predicted"] == pytest.approx(0.5 * prev + 10.0, abs=1e-6)
+
+
+def test_forecast_freezes_exchange_rate(spark):
+    # With the rate frozen on appended months, the rate return is 0 at every step.
+    trained = _fixed_linear(spark, "fx_return", 100.0, 100.0)
+    out = fc.forecast_recursive(trained, _history(spark, 100.0), horizon=4).orderBy("step").collect()
+    assert [round(r["prediction"], 6) for r in out] == [100.0] * 4
