@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Names a row of documents: its id (null first) and a hash, which tells apart rows that share an id.
@@ -11,10 +11,10 @@ ROW = ["id", "version"]
 SPREAD = 16
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of every row with the columns of ``ROW``. Rows equal in both count as one."""
+def identified(docs: DataFrame, *more: Column) -> DataFrame:
+    """``text`` and ``more`` of every row with the columns of ``ROW``. Rows equal in doc_id and text count as one."""
     first = F.lit(-(1 << 63))
-    return docs.select("doc_id", "text", F.coalesce("doc_id", first).alias("id"), F.xxhash64("doc_id", "text").alias("version"))
+    return docs.select("text", *more, F.coalesce("doc_id", first).alias("id"), F.xxhash64("doc_id", "text").alias("version"))
 
 
 def first_places(units: DataFrame, keys: list[str], place: list[str]) -> DataFrame:

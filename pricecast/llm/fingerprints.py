@@ -66,9 +66,9 @@ def minhash_fingerprint(text: Column, shingle_words: int = 5) -> Column:
     """
     # One guard per bin, larger than any hash in it: what stands first in a bin after
     # sorting is its smallest hash, or the guard if the bin is empty.
-    top = F.sequence(F.lit(-(BINS // 2)), F.lit(BINS // 2 - 1))
-    guards = F.transform(top, lambda b: F.shiftleft(b.cast("long") + 1, SHIFT) - F.lit(1))
     guard_bits = F.lit((1 << SHIFT) - 1)
+    tops = F.sequence(F.lit(-(BINS // 2)), F.lit(BINS // 2 - 1))
+    guards = F.transform(tops, lambda top: F.shiftleft(top.cast("long"), SHIFT).bitwiseOR(guard_bits))
 
     def smallest(ordered: Column) -> Column:
         firsts = F.filter(

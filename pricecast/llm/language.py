@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from pricecast.llm.texts import map_text_batches
 from pricecast.operators.joins import bounded_broadcast
 
 UNDETERMINED = "und"
@@ -143,22 +144,15 @@ def judge_languages(texts: list[str | None], references: dict[str, str]) -> list
     return found
 
 
-def identify_languages(docs: DataFrame, references: dict[str, str]) -> DataFrame:
-    """Name the language of every whole text of ``docs`` (doc_id, text): doc_id, lang_pred, score.
+def identify_languages(docs: DataFrame, references: dict[str, str], keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Name the language of every whole ``text`` of ``docs``: the columns ``keep``, then lang_pred and score.
 
     ``references`` are texts by language, as ``reference_texts`` gives them. One row per
     input row, repeated rows included. ``lang_pred`` is ``und`` with score 0 for a text that is
     null or has no letter, and for all texts if there are no references. Of equally good
-    languages the first by name wins. A null doc_id is passed on; other columns are not read.
+    languages the first by name wins. Kept columns may be null, and give way to the two new ones if
+    they have their names; other columns are not read.
     """
-
-    def run(batches):
-        for batch in batches:
-            found = judge_languages(batch.column(1).to_pylist(), references)
-            names, scores = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"]
-            )
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+    keep = [c for c in keep if c not in ("lang_pred", "score")]
+    added = "lang_pred string, score double"
+    return map_text_batches(docs, lambda texts: judge_languages(texts, references), added, keep, "string")

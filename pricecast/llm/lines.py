@@ -12,40 +12,44 @@ if the full comparison then fails, it is compared with all others after all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from pricecast.llm.copies import ROW, identified, later_copies
-from pricecast.llm.texts import words
+from pricecast.llm.texts import WORD_BREAK, words
 from pricecast.sources.storage import checkpointed
 
-RANK_BITS = 16
+RANK_BITS = 14
 #: More copies than this share of all words make a line frequent, which at most 50,000 lines can be.
 FREQUENT_SHARE = 2e-5
 PLACE = [*ROW, "n"]
 
 
 def word_ranks(docs: DataFrame) -> tuple[Column, int]:
-    """How frequent words are over all texts, by the low bits of a word's hash (0: rarest), and the number of words.
+    """How frequent words are over all texts, by the low bits of a word's hash, and the number of words.
 
+    Ranks are the high bits of the numbers in the array, the rarest words' zero.
     Words that share these bits share a rank, which keeps the order the same for all lines
     and the array small whatever the number of words.
     """
     slot = F.xxhash64("word").bitwiseAND(F.lit((1 << RANK_BITS) - 1)).cast("int").alias("slot")
-    counts = docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy(slot).count().collect()
+    found = docs.select(F.explode(F.split("text", WORD_BREAK)).alias("word")).where("word != ''")
+    counts = found.groupBy(slot).count().collect()
     ranks = ["0"] * (1 << RANK_BITS)
     for rank, row in enumerate(sorted(counts, key=lambda r: (r["count"], r["slot"]))):
-        ranks[row["slot"]] = str(rank)
-    return F.split(F.lit(",".join(ranks)), ",").cast("array<int>"), sum(r["count"] for r in counts)
+        ranks[row["slot"]] = str(rank << (63 - RANK_BITS))
+    return F.split(F.lit(",".join(ranks)), ",").cast("array<long>"), sum(r["count"] for r in counts)
 
 
 def line_tokens(line: Column, ranks: Column) -> Column:
     """The different words of a line as numbers, rarest first."""
 
     def token(h: Column) -> Column:
-        rank = F.get(ranks, h.bitwiseAND(F.lit((1 << RANK_BITS) - 1)).cast("int")).cast("long")
-        return F.shiftleft(rank, 63 - RANK_BITS).bitwiseOR(F.shiftrightunsigned(h, RANK_BITS + 1))
+        rank = F.get(ranks, h.bitwiseAND(F.lit((1 << RANK_BITS) - 1)).cast("int"))
+        return rank.bitwiseOR(F.shiftrightunsigned(h, RANK_BITS + 1))
 
     return F.sort_array(F.array_distinct(F.transform(F.transform(words(line), lambda w: F.xxhash64(w)), token)))
 
@@ -87,8 +91,9 @@ def postings(lines: DataFrame, ranks: Column, threshold: float) -> DataFrame:
         F.slice("tokens", F.lit(1), length),
         lambda token, i: F.struct(token.alias("token"), F.hash(F.get("tokens", i + 1)).alias("next")),
     )
-    rows = tokens.select(*PLACE, size.alias("size"), parity(F.col("tokens")).alias("parity"), F.posexplode(start).alias("at", "t"))
+    marked = tokens.select(*PLACE, size.alias("size"), parity(F.col("tokens")).alias("parity"), start.alias("start"))
     own = F.struct(*PLACE, "size", "at", "parity").alias("own")
+    rows = marked.select(*PLACE, "size", "parity", F.posexplode("start").alias("at", "t"))
     return rows.select("t.token", "t.next", own).repartition("token")
 
 
@@ -147,24 +152,24 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5)
     return copies.select(*PLACE, "first").union(nearly)
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5, keep: Sequence[str] = ("doc_id", "text")) -> DataFrame:
     """Documents without the lines that repeat or nearly repeat an earlier line.
 
-    ``docs`` has doc_id (a whole number) and text; other columns are not read. A line goes if the words of
+    ``docs`` has doc_id (a whole number) and text. A line goes if the words of
     some earlier line, in a document with a smaller doc_id or further up, have a Jaccard
     similarity of ``threshold`` or more with its own. Lines of fewer than ``min_words`` words stay, since they
-    recur by chance. One row per input row: doc_id, ``text`` without those lines, ``removed``, their numbers
-    from 0, and ``emptied``, whether no line of ``min_words`` words is left because of that. Rows equal in both columns
-    are one document and keep the same lines; null texts stay null; null doc_ids come first.
+    recur by chance. One row per input row: the columns ``keep``, with ``text`` without those lines; ``removed``,
+    their numbers from 0; and ``emptied``, whether no line of ``min_words`` words is left because of that. Rows equal
+    in doc_id and text are one document and keep the same lines; null texts stay null; null doc_ids come first.
+    Kept columns called removed or emptied are replaced.
     """
-    docs = identified(docs)
-    gone = repeated_lines(docs, threshold, min_words).groupBy(*ROW).agg(F.sort_array(F.collect_set("n")).alias("removed"))
-    joined = docs.join(gone, ROW, "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))
+    rows = identified(docs, F.struct(*[docs[c] for c in keep if c not in ("removed", "emptied")]).alias("row"))
+    gone = repeated_lines(identified(docs), threshold, min_words).groupBy(*ROW).agg(F.sort_array(F.collect_set("n")).alias("gone"))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i))
     long = F.exists(kept, lambda line: F.size(words(line)) >= min_words)
-    return joined.select(
-        "doc_id",
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
-        (F.col("removed").isNotNull() & ~long).alias("emptied"),
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return rows.join(gone, ROW, "left").select(
+        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in rows.schema["row"].dataType.names],
+        F.coalesce("gone", F.array().cast("array<int>")).alias("removed"),
+        (F.col("gone").isNotNull() & ~long).alias("emptied"),
     )

@@ -55,7 +55,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 5) -> DataFrame:
     of fewer than ``min_words`` words stay, since they recur by chance. Rows equal in both columns are one
     document and keep the same parts. A null text stays null; null doc_ids come first.
     """
-    docs = identified(docs)
+    docs = identified(docs, F.col("doc_id"))
     spans = F.struct("start", "end", F.col("first_id").alias("first_doc_id"), "first_start")
     removed = repeated_units(docs, min_words).groupBy(*ROW).agg(F.sort_array(F.collect_set(spans)).alias("removed"))
     none = F.array().cast(removed.schema["removed"].dataType)

@@ -18,27 +18,31 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), lambda w: w != "")
 
 
-def map_texts(
-    docs: DataFrame,
-    judge: Callable[[bytes | None], tuple],
-    fields: str,
-    keep: Sequence[str] = ("doc_id",),
+def map_text_batches(
+    docs: DataFrame, judge: Callable[[list], list[tuple]], fields: str, keep: Sequence[str], kind: str = "binary"
 ) -> DataFrame:
     """One row per document: its ``keep`` columns, then what ``judge`` says of its whole text.
 
-    ``judge`` gets the UTF-8 bytes of the text, or None, and returns a tuple in
-    the order of ``fields``. Rows never leave their partition.
+    ``judge`` gets a list of texts, as ``kind`` or None, and returns a tuple for each in the
+    order of ``fields``. Rows never leave their partition.
     """
     schema = T.StructType([docs.schema[c] for c in keep] + T.StructType.fromDDL(fields).fields)
     arrow = to_arrow_schema(schema)
 
     def run(batches):
         for batch in batches:
-            found = list(zip(*map(judge, batch.column(len(keep)).to_pylist())))
+            found = list(zip(*judge(batch.column(len(keep)).to_pylist())))
             if found:
                 added = [pa.array(v, f.type) for v, f in zip(found, list(arrow)[len(keep):])]
                 kept = [batch.column(i).cast(arrow.field(i).type) for i in range(len(keep))]
                 yield pa.RecordBatch.from_arrays(kept + added, schema=arrow)
 
-    text = F.col("text").cast("binary").alias("whole_text")
+    text = F.col("text").cast(kind).alias("whole_text")
     return docs.select(*keep, text).mapInArrow(run, schema)
+
+
+def map_texts(
+    docs: DataFrame, judge: Callable[[bytes | None], tuple], fields: str, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """As ``map_text_batches``, text by text; each comes as UTF-8 bytes or None."""
+    return map_text_batches(docs, lambda texts: [judge(text) for text in texts], fields, keep)
