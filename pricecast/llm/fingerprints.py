@@ -46,7 +46,10 @@ def _asked(i: Column, attempt: int) -> Column:
 
 
 def _fill_empty(smallest: Column) -> Column:
-    """Give each empty bin (null) the value of the first full bin in its own random order."""
+    """Give each empty bin (null) the value of the first full bin in its own random order.
+
+    The value is hashed with the bin's number, so that bins which borrow the same one don't agree by chance all at once.
+    """
 
     def borrow(i: Column) -> Column:
         full = F.filter(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda j: F.get(smallest, j).isNotNull())
@@ -55,7 +58,9 @@ def _fill_empty(smallest: Column) -> Column:
 
     return F.transform(
         smallest,
-        lambda own, i: F.coalesce(own, *(F.get(smallest, _asked(i, t)) for t in range(FIRST_ASKED)), borrow(i)),
+        lambda own, i: F.coalesce(
+            own, F.xxhash64(F.coalesce(*(F.get(smallest, _asked(i, t)) for t in range(FIRST_ASKED)), borrow(i)), i)
+        ),
     )
 
 
