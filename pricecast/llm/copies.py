@@ -14,7 +14,8 @@ SPREAD = 16
 def identified(docs: DataFrame, *more: Column) -> DataFrame:
     """``text`` and ``more`` of every row with the columns of ``ROW``. Rows equal in doc_id and text count as one."""
     first = F.lit(-(1 << 63))
-    return docs.select("text", *more, F.coalesce("doc_id", first).alias("id"), F.xxhash64("doc_id", "text").alias("version"))
+    version = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.hash("text").cast("long"))
+    return docs.select("text", *more, F.coalesce("doc_id", first).alias("id"), version.alias("version"))
 
 
 def first_places(units: DataFrame, keys: list[str], place: list[str]) -> DataFrame:

@@ -8,6 +8,9 @@ close. Only such pairs are compared in full. No pair above the threshold is miss
 A family of many versions of one line is not compared pair by pair. Where a line
 passes the filters with the first line of its family, it is compared with that one alone;
 if the full comparison then fails, it is compared with all others after all.
+
+Arrays are exploded by the ``outer`` functions here: for the others Spark adds a filter on the array's
+size, which would compute costly arrays twice over.
 """
 
 from __future__ import annotations
@@ -22,34 +25,35 @@ from pricecast.llm.copies import ROW, identified, later_copies
 from pricecast.llm.texts import WORD_BREAK, words
 from pricecast.sources.storage import checkpointed
 
-RANK_BITS = 14
+#: Words are counted by so many low bits of their hash; a count's order of magnitude leads a word's number.
+SLOT_BITS = 12
+CLASS_BITS = 6
 #: More copies than this share of all words make a line frequent, which at most 50,000 lines can be.
 FREQUENT_SHARE = 2e-5
 PLACE = [*ROW, "n"]
+#: What the filters need to know of a line with a word at place ``at``.
+DATA = [*PLACE, "size", "at", "parity"]
 
 
-def word_ranks(docs: DataFrame) -> tuple[Column, int]:
-    """How frequent words are over all texts, by the low bits of a word's hash, and the number of words.
+def word_classes(docs: DataFrame) -> tuple[Column, int]:
+    """How frequent words are over all texts, and the number of words.
 
-    Ranks are the high bits of the numbers in the array, the rarest words' zero.
-    Words that share these bits share a rank, which keeps the order the same for all lines
-    and the array small whatever the number of words.
+    The array holds the order of magnitude of the count of all words whose hash ends in the same bits. That
+    keeps the order the same for all lines, and the array small whatever the number of words.
     """
-    slot = F.xxhash64("word").bitwiseAND(F.lit((1 << RANK_BITS) - 1)).cast("int").alias("slot")
-    found = docs.select(F.explode(F.split("text", WORD_BREAK)).alias("word")).where("word != ''")
-    counts = found.groupBy(slot).count().collect()
-    ranks = ["0"] * (1 << RANK_BITS)
-    for rank, row in enumerate(sorted(counts, key=lambda r: (r["count"], r["slot"]))):
-        ranks[row["slot"]] = str(rank << (63 - RANK_BITS))
-    return F.split(F.lit(",".join(ranks)), ",").cast("array<long>"), sum(r["count"] for r in counts)
+    slot = F.xxhash64("word").bitwiseAND(F.lit((1 << SLOT_BITS) - 1)).cast("int").alias("slot")
+    found = docs.select(F.explode_outer(F.split("text", WORD_BREAK)).alias("word")).where("word != ''")
+    counts = {r["slot"]: r["count"] for r in found.groupBy(slot).count().collect()}
+    classes = ",".join(str((2 * counts.get(i, 0) ** 2).bit_length() // 2) for i in range(1 << SLOT_BITS))
+    return F.split(F.lit(classes), ",").cast("array<int>"), sum(counts.values())
 
 
-def line_tokens(line: Column, ranks: Column) -> Column:
+def line_tokens(line: Column, classes: Column) -> Column:
     """The different words of a line as numbers, rarest first."""
 
     def token(h: Column) -> Column:
-        rank = F.get(ranks, h.bitwiseAND(F.lit((1 << RANK_BITS) - 1)).cast("int"))
-        return rank.bitwiseOR(F.shiftrightunsigned(h, RANK_BITS + 1))
+        leading = F.get(classes, h.bitwiseAND(F.lit((1 << SLOT_BITS) - 1)).cast("int")).cast("long")
+        return F.shiftleft(leading, 63 - CLASS_BITS).bitwiseOR(F.shiftrightunsigned(h, CLASS_BITS + 1))
 
     return F.sort_array(F.array_distinct(F.transform(F.transform(words(line), lambda w: F.xxhash64(w)), token)))
 
@@ -68,23 +72,24 @@ def needed_overlap(a: Column, b: Column, threshold: float) -> Column:
     return F.ceil(F.lit(threshold / (1 + threshold)) * (a + b) - F.lit(1e-9))
 
 
-def passes(x: Column, y: Column, threshold: float) -> Column:
+def passes(x: str, y: str, threshold: float) -> Column:
     """Whether two lines with a common word may be similar, by their sizes, the word's places and the parities."""
-    needed = needed_overlap(x["size"], y["size"], threshold)
-    room = F.least(x["size"] - x["at"], y["size"] - y["at"])
-    return (room >= needed) & (F.bit_count(x["parity"].bitwiseXOR(y["parity"])) <= x["size"] + y["size"] - 2 * needed)
+    size, at, bits = ([F.col(f"{side}.{c}") for side in (x, y)] for c in ("size", "at", "parity"))
+    needed = needed_overlap(*size, threshold)
+    room = F.least(size[0] - at[0], size[1] - at[1])
+    return (room >= needed) & (F.bit_count(bits[0].bitwiseXOR(bits[1])) <= size[0] + size[1] - 2 * needed)
 
 
 def numbered_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """Every line of at least ``min_words`` words: id, version, n from 0, line, and its hashes h1 and h2."""
-    lines = docs.select(*ROW, F.posexplode(F.split("text", "\n")).alias("n", "line"))
+    lines = docs.select(*ROW, F.posexplode_outer(F.split("text", "\n")).alias("n", "line"))
     lines = lines.where(F.col("line").rlike(rf"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){{{min_words}}}"))
     return lines.select("*", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
 
 
-def postings(lines: DataFrame, ranks: Column, threshold: float) -> DataFrame:
-    """One row per line and word of its beginning: token, a hash of the next one, and ``own``, the line's data."""
-    tokens = lines.select(*PLACE, line_tokens(F.col("line"), ranks).alias("tokens"))
+def postings(lines: DataFrame, classes: Column, threshold: float) -> DataFrame:
+    """One row per line and word of its beginning: token, a hash of the next one, and the line's place and data."""
+    tokens = lines.select(*PLACE, line_tokens(F.col("line"), classes).alias("tokens"))
     size = F.size("tokens")
     length = (size - F.ceil(F.lit(threshold) * size - F.lit(1e-9)) + 1).cast("int")
     start = F.transform(
@@ -92,39 +97,41 @@ def postings(lines: DataFrame, ranks: Column, threshold: float) -> DataFrame:
         lambda token, i: F.struct(token.alias("token"), F.hash(F.get("tokens", i + 1)).alias("next")),
     )
     marked = tokens.select(*PLACE, size.alias("size"), parity(F.col("tokens")).alias("parity"), start.alias("start"))
-    own = F.struct(*PLACE, "size", "at", "parity").alias("own")
-    rows = marked.select(*PLACE, "size", "parity", F.posexplode("start").alias("at", "t"))
-    return rows.select("t.token", "t.next", own).repartition("token")
-
-
-def place_of(own: Column) -> Column:
-    return F.struct(*(own[c].alias(c) for c in PLACE))
+    rows = marked.select(*PLACE, "size", "parity", F.posexplode_outer("start").alias("at", "t"))
+    return rows.select("t.token", "t.next", *DATA).where("token is not null").repartition("token")
 
 
-def earlier_partners(some: DataFrame, posts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of lines of ``some`` postings and earlier lines that pass the filters."""
-    x, y = some.alias("x"), posts.alias("y")
-    this, other = F.col("x.own"), F.col("y.own")
-    known = (F.col("x.next") == F.col("y.next")) & (place_of(other) == F.col("x.lead"))
-    met = (F.col("x.token") == F.col("y.token")) & (place_of(other) < place_of(this)) & ~known & passes(this, other, threshold)
-    return x.join(y, met).select(place_of(this).alias("x"), place_of(other).alias("y"), F.lit(False).alias("led"))
+def place_of(side: str) -> Column:
+    return F.struct(*(F.col(f"{side}.{c}").alias(c) for c in PLACE))
 
 
-def candidate_pairs(posts: DataFrame, threshold: float) -> DataFrame:
-    """Lines x with earlier lines y to compare them with: the first of the family (``led``), or else all that pass."""
-    family = W.partitionBy("token", "next").orderBy("own")
-    first = posts.withColumn("first", F.first("own").over(family))
-    led = (place_of(F.col("first")) != place_of(F.col("own"))) & passes(F.col("own"), F.col("first"), threshold)
-    marked = first.select("token", "next", "own", place_of(F.col("first")).alias("lead"), led.alias("led"))
-    by_lead = marked.where("led").select(place_of(F.col("own")).alias("x"), F.col("lead").alias("y"), "led")
-    return by_lead.union(earlier_partners(marked.where("not led"), posts, threshold)).distinct()
+def candidate_pairs(posts: DataFrame, threshold: float, some: DataFrame | None = None) -> DataFrame:
+    """Lines x with earlier lines y to compare them with.
 
-
-def similar_pairs(pairs: DataFrame, docs: DataFrame, ranks: Column, threshold: float) -> DataFrame:
+    That is the first line of x's family, those with the same two words in a row, if it passes the filters
+    (``led``), and else every earlier line that does. With ``some`` lines (x), every earlier line for these.
+    """
+    if some is None:
+        family = W.partitionBy("token", "next").orderBy(*PLACE)
+        own = posts.withColumn("lead", F.first(F.struct(*DATA)).over(family)).select(F.struct(*DATA).alias("x"), "lead", "token", "next")
+        led = (place_of("lead") != place_of("x")) & passes("x", "lead", threshold)
+    else:
+        own = posts.select(F.struct(*DATA).alias("x"), F.struct(*DATA).alias("lead"), "token", "next", F.struct(*PLACE).alias("p"))
+        own = own.join(some.withColumnRenamed("x", "p"), "p").drop("p")
+        led = F.lit(False)
+    own = own.select("x", place_of("lead").alias("lead"), led.alias("led"), F.col("token").alias("own_token"), F.col("next").alias("own_next"))
+    y = posts.alias("y")
+    known = (F.col("own_next") == F.col("y.next")) & (place_of("y") == F.col("lead"))
+    met = (F.col("own_token") == F.col("y.token")) & ~F.col("led") & (place_of("y") < place_of("x")) & ~known & passes("x", "y", threshold)
+    other = F.when(F.col("led"), F.col("lead")).when(F.col("y.token").isNotNull(), place_of("y"))
+    return own.join(y, met, "left").select(place_of("x").alias("x"), other.alias("y"), "led").where("y is not null").distinct()
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame, classes: Column, threshold: float) -> DataFrame:
     """The pairs whose sets of words reach the threshold, compared in full."""
     wanted = pairs.select("x.*").union(pairs.select("y.*")).groupBy(*ROW).agg(F.collect_set("n").alias("ns"))
     found = docs.join(wanted, ROW).select(*ROW, F.split("text", "\n").alias("lines"), F.explode("ns").alias("n"))
-    found = found.select(F.struct(*PLACE).alias("place"), line_tokens(F.get("lines", F.col("n")), ranks).alias("tokens"))
+    found = found.select(F.struct(*PLACE).alias("place"), line_tokens(F.get("lines", F.col("n")), classes).alias("tokens"))
     xs, ys = (found.select(F.col("place").alias(side), F.col("tokens").alias(f"{side}_tokens")) for side in "xy")
     common = F.size(F.array_intersect("x_tokens", "y_tokens"))
     enough = common >= needed_overlap(F.size("x_tokens"), F.size("y_tokens"), threshold)
@@ -133,21 +140,20 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, ranks: Column, threshold: f
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
     """Places (id, version, n) of all lines to remove, each with an earlier line it repeats (``first``)."""
-    ranks, n_words = word_ranks(docs)
+    classes, n_words = word_classes(docs)
     lines = numbered_lines(docs, min_words)
     copies = checkpointed(later_copies(lines.select(*PLACE, "h1", "h2"), ["h1", "h2"], PLACE))
     frequent = copies.groupBy("h1", "h2", "first").count().where(F.col("count") > FREQUENT_SHARE * n_words).drop("count")
     once = lines.join(F.broadcast(frequent), ["h1", "h2"], "left").where(F.col("first").isNull() | (F.col("first") == F.struct(*PLACE)))
     copied = copies.select(F.struct(*PLACE).alias("x"))
 
-    posts = postings(once, ranks, threshold)
+    posts = postings(once, classes, threshold)
     pairs = checkpointed(candidate_pairs(posts, threshold).join(copied, "x", "left_anti"))
-    similar = checkpointed(similar_pairs(pairs.select("x", "y").distinct(), docs, ranks, threshold))
+    similar = checkpointed(similar_pairs(pairs.select("x", "y").distinct(), docs, classes, threshold))
     missed = checkpointed(pairs.where("led").select("x").distinct().join(similar, "x", "left_anti"))
     if not missed.isEmpty():
-        again = posts.withColumn("x", place_of(F.col("own"))).join(missed, "x").withColumn("lead", F.lit(None).cast(missed.schema["x"].dataType))
-        more = earlier_partners(again, posts, threshold).select("x", "y").distinct()
-        similar = similar.union(similar_pairs(checkpointed(more), docs, ranks, threshold))
+        more = checkpointed(candidate_pairs(posts, threshold, missed).select("x", "y"))
+        similar = similar.union(similar_pairs(more, docs, classes, threshold))
     nearly = similar.groupBy("x").agg(F.min("y").alias("first")).select("x.*", "first")
     return copies.select(*PLACE, "first").union(nearly)
 

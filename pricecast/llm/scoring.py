@@ -39,7 +39,7 @@ class WordClasses(dict):
 
 def frequent_words(docs: DataFrame) -> list[bytes]:
     """The most frequent words of the whole corpus, in lower case."""
-    counts = docs.select(F.explode(words(F.lower("text"))).alias("word")).groupBy("word").count()
+    counts = docs.select(F.explode_outer(words(F.lower("text"))).alias("word")).where("word is not null").groupBy("word").count()
     return [r.word.encode() for r in counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()]
 
 
