@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pricecast.llm.copies import ROW, identified, later_copies
 from pricecast.llm.texts import WORD_BREAK, words
+from pricecast.operators.joins import bounded_broadcast
 from pricecast.sources.storage import checkpointed
 
 #: Words are counted by so many low bits of their hash; a count's order of magnitude leads a word's number.
@@ -98,39 +99,49 @@ def postings(lines: DataFrame, classes: Column, threshold: float) -> DataFrame:
     )
     marked = tokens.select(*PLACE, size.alias("size"), parity(F.col("tokens")).alias("parity"), start.alias("start"))
     rows = marked.select(*PLACE, "size", "parity", F.posexplode_outer("start").alias("at", "t"))
-    return rows.select("t.token", "t.next", *DATA).where("token is not null").repartition("token")
+    return rows.select("t.token", "t.next", *DATA).where("token is not null")
 
 
 def place_of(side: str) -> Column:
     return F.struct(*(F.col(f"{side}.{c}").alias(c) for c in PLACE))
 
 
-def candidate_pairs(posts: DataFrame, threshold: float, some: DataFrame | None = None) -> DataFrame:
+def earlier_lines(own: DataFrame, posts: DataFrame, threshold: float, how: str = "left") -> DataFrame:
+    """Pairs of a line x and an earlier line y that pass the filters, or the ``lead`` of x alone if x is ``led``."""
+    y = posts.alias("y")
+    known = (F.col("own_next") == F.col("y.next")) & (place_of("y") == F.col("lead"))
+    earlier = ~F.col("led") & (place_of("y") < place_of("x")) & ~known
+    met = (F.col("own_token") == F.col("y.token")) & earlier & passes("x", "y", threshold)
+    other = F.when(F.col("led"), F.col("lead")).when(F.col("y.token").isNotNull(), place_of("y"))
+    pairs = own.join(y, met, how).select(place_of("x").alias("x"), other.alias("y"), "led")
+    return pairs.where("y is not null").distinct()
+
+
+def candidate_pairs(posts: DataFrame, threshold: float) -> DataFrame:
     """Lines x with earlier lines y to compare them with.
 
     That is the first line of x's family, those with the same two words in a row, if it passes the filters
-    (``led``), and else every earlier line that does. With ``some`` lines (x), every earlier line for these.
+    (``led``), and else every earlier line that does.
     """
-    if some is None:
-        family = W.partitionBy("token", "next").orderBy(*PLACE)
-        own = posts.withColumn("lead", F.first(F.struct(*DATA)).over(family)).select(F.struct(*DATA).alias("x"), "lead", "token", "next")
-        led = (place_of("lead") != place_of("x")) & passes("x", "lead", threshold)
-    else:
-        own = posts.select(F.struct(*DATA).alias("x"), F.struct(*DATA).alias("lead"), "token", "next", F.struct(*PLACE).alias("p"))
-        own = own.join(some.withColumnRenamed("x", "p"), "p").drop("p")
-        led = F.lit(False)
+    posts = posts.repartition("token")
+    family = W.partitionBy("token", "next").orderBy(*PLACE)
+    own = posts.select(F.struct(*DATA).alias("x"), F.first(F.struct(*DATA)).over(family).alias("lead"), "token", "next")
+    led = (place_of("lead") != place_of("x")) & passes("x", "lead", threshold)
     own = own.select("x", place_of("lead").alias("lead"), led.alias("led"), F.col("token").alias("own_token"), F.col("next").alias("own_next"))
-    y = posts.alias("y")
-    known = (F.col("own_next") == F.col("y.next")) & (place_of("y") == F.col("lead"))
-    met = (F.col("own_token") == F.col("y.token")) & ~F.col("led") & (place_of("y") < place_of("x")) & ~known & passes("x", "y", threshold)
-    other = F.when(F.col("led"), F.col("lead")).when(F.col("y.token").isNotNull(), place_of("y"))
-    return own.join(y, met, "left").select(place_of("x").alias("x"), other.alias("y"), "led").where("y is not null").distinct()
+    return earlier_lines(own, posts, threshold)
+
+
+def all_candidates(some: DataFrame, posts: DataFrame, threshold: float) -> DataFrame:
+    """For ``some`` lines (x) every earlier line that passes the filters."""
+    own = posts.join(bounded_broadcast(some), F.struct(*PLACE) == F.col("x"))
+    own = own.select(F.struct(*DATA).alias("x"), F.lit(False).alias("led"), F.col("x").alias("lead"), F.col("token").alias("own_token"), F.col("next").alias("own_next"))
+    return earlier_lines(bounded_broadcast(checkpointed(own)), posts, threshold, "inner")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, classes: Column, threshold: float) -> DataFrame:
     """The pairs whose sets of words reach the threshold, compared in full."""
     wanted = pairs.select("x.*").union(pairs.select("y.*")).groupBy(*ROW).agg(F.collect_set("n").alias("ns"))
-    found = docs.join(wanted, ROW).select(*ROW, F.split("text", "\n").alias("lines"), F.explode("ns").alias("n"))
+    found = docs.join(bounded_broadcast(checkpointed(wanted)), ROW).select(*ROW, F.split("text", "\n").alias("lines"), F.explode("ns").alias("n"))
     found = found.select(F.struct(*PLACE).alias("place"), line_tokens(F.get("lines", F.col("n")), classes).alias("tokens"))
     xs, ys = (found.select(F.col("place").alias(side), F.col("tokens").alias(f"{side}_tokens")) for side in "xy")
     common = F.size(F.array_intersect("x_tokens", "y_tokens"))
@@ -152,7 +163,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5)
     similar = checkpointed(similar_pairs(pairs.select("x", "y").distinct(), docs, classes, threshold))
     missed = checkpointed(pairs.where("led").select("x").distinct().join(similar, "x", "left_anti"))
     if not missed.isEmpty():
-        more = checkpointed(candidate_pairs(posts, threshold, missed).select("x", "y"))
+        more = checkpointed(all_candidates(missed, posts, threshold).select("x", "y"))
         similar = similar.union(similar_pairs(more, docs, classes, threshold))
     nearly = similar.groupBy("x").agg(F.min("y").alias("first")).select("x.*", "first")
     return copies.select(*PLACE, "first").union(nearly)
