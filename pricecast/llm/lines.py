@@ -22,6 +22,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from pricecast.llm.copies import ROW, identified, later_copies
+from pricecast.llm.tables import written_table
 from pricecast.llm.texts import WORD_BREAK, words
 from pricecast.operators.joins import bounded_broadcast
 from pricecast.sources.storage import checkpointed
@@ -142,7 +143,8 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, classes: Column, threshold:
     """The pairs whose sets of words reach the threshold, compared in full."""
     wanted = pairs.select("x.*").union(pairs.select("y.*")).groupBy(*ROW).agg(F.collect_set("n").alias("ns"))
     found = docs.join(bounded_broadcast(checkpointed(wanted)), ROW).select(*ROW, F.split("text", "\n").alias("lines"), F.explode("ns").alias("n"))
-    found = found.select(F.struct(*PLACE).alias("place"), line_tokens(F.get("lines", F.col("n")), classes).alias("tokens"))
+    tokens = line_tokens(F.get("lines", F.col("n")), classes)
+    found = checkpointed(found.select(F.struct(*PLACE).alias("place"), tokens.alias("tokens")))
     xs, ys = (found.select(F.col("place").alias(side), F.col("tokens").alias(f"{side}_tokens")) for side in "xy")
     common = F.size(F.array_intersect("x_tokens", "y_tokens"))
     enough = common >= needed_overlap(F.size("x_tokens"), F.size("y_tokens"), threshold)
@@ -158,13 +160,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5)
     once = lines.join(F.broadcast(frequent), ["h1", "h2"], "left").where(F.col("first").isNull() | (F.col("first") == F.struct(*PLACE)))
     copied = copies.select(F.struct(*PLACE).alias("x"))
 
-    posts = postings(once, classes, threshold)
-    pairs = checkpointed(candidate_pairs(posts, threshold).join(copied, "x", "left_anti"))
-    similar = checkpointed(similar_pairs(pairs.select("x", "y").distinct(), docs, classes, threshold))
-    missed = checkpointed(pairs.where("led").select("x").distinct().join(similar, "x", "left_anti"))
-    if not missed.isEmpty():
-        more = checkpointed(all_candidates(missed, posts, threshold).select("x", "y"))
-        similar = similar.union(similar_pairs(more, docs, classes, threshold))
+    with written_table(postings(once, classes, threshold), "line-postings") as posts:
+        pairs = checkpointed(candidate_pairs(posts, threshold).join(copied, "x", "left_anti"))
+        similar = checkpointed(similar_pairs(pairs.select("x", "y").distinct(), docs, classes, threshold))
+        missed = checkpointed(pairs.where("led").select("x").distinct().join(similar, "x", "left_anti"))
+        if not missed.isEmpty():
+            more = checkpointed(all_candidates(missed, posts, threshold).select("x", "y"))
+            similar = similar.union(checkpointed(similar_pairs(more, docs, classes, threshold)))
     nearly = similar.groupBy("x").agg(F.min("y").alias("first")).select("x.*", "first")
     return copies.select(*PLACE, "first").union(nearly)
 
