@@ -124,7 +124,7 @@ def candidate_pairs(posts: DataFrame, threshold: float) -> DataFrame:
     That is the first line of x's family, those with the same two words in a row, if it passes the filters
     (``led``), and else every earlier line that does.
     """
-    posts = posts.repartition("token")
+    posts = posts.where("token is not null").repartition("token")
     family = W.partitionBy("token", "next").orderBy(*PLACE)
     own = posts.select(F.struct(*DATA).alias("x"), F.first(F.struct(*DATA)).over(family).alias("lead"), "token", "next")
     led = (place_of("lead") != place_of("x")) & passes("x", "lead", threshold)
@@ -182,13 +182,14 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5, kee
     in doc_id and text are one document and keep the same lines; null texts stay null; null doc_ids come first.
     Kept columns called removed or emptied are replaced.
     """
-    rows = identified(docs, F.struct(*[docs[c] for c in keep if c not in ("removed", "emptied")]).alias("row"))
+    keep = [c for c in keep if c not in ("removed", "emptied")]
+    others = [docs[c].alias(f"kept{i}") for i, c in enumerate(keep) if c != "text"]
     gone = repeated_lines(identified(docs), threshold, min_words).groupBy(*ROW).agg(F.sort_array(F.collect_set("n")).alias("gone"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i))
     long = F.exists(kept, lambda line: F.size(words(line)) >= min_words)
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return rows.join(gone, ROW, "left").select(
-        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in rows.schema["row"].dataType.names],
+    return identified(docs, *others).join(gone, ROW, "left").select(
+        *[(text if c == "text" else F.col(f"kept{i}")).alias(c) for i, c in enumerate(keep)],
         F.coalesce("gone", F.array().cast("array<int>")).alias("removed"),
         (F.col("gone").isNotNull() & ~long).alias("emptied"),
     )
