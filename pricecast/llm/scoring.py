@@ -68,7 +68,7 @@ def forward(ids: np.ndarray, at: np.ndarray, weights: list[np.ndarray]) -> tuple
     return hidden, scores
 
 
-def train(ids: np.ndarray, at: np.ndarray, flat: np.ndarray, rate: float, batch: int = 256) -> None:
+def train(ids: np.ndarray, at: np.ndarray, flat: np.ndarray, rate: float, batch: int = 32) -> None:
     """One pass of stochastic gradient descent over the gaps at ``at``, changing ``flat``."""
     weights = left, out, bias = unpack(flat)
     for some in np.split(at, range(batch, len(at), batch)):
@@ -125,7 +125,7 @@ def train_round(docs: DataFrame, frequent: list[bytes], start: np.ndarray, strid
     return np.frombuffer(found.net, np.float32) if found and found.seen else start
 
 
-def score_documents(docs: DataFrame, rounds: int = 2, stride: int = 16, rate: float = 0.5) -> DataFrame:
+def score_documents(docs: DataFrame, rounds: int = 2, stride: int = 16, rate: float = 1.0) -> DataFrame:
     """Pseudo-log-likelihood of every whole text of ``docs`` (doc_id, text).
 
     Word counts cover the whole corpus. Training takes every ``stride``-th word of every document as a gap,
