@@ -107,18 +107,22 @@ def impute_median(
 
 
 def fill_forward_backward(
-    df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ("series_id",), order: str = "period"
+    df: DataFrame,
+    cols: Sequence[str],
+    keys: Sequence[str] = ("series_id",),
+    order: str = "period",
+    backward: bool = True,
 ) -> DataFrame:
-    """Forward-fill each column in time, then back-fill leading gaps."""
+    """Forward-fill each column in time, then back-fill leading gaps unless ``backward`` is off."""
     w = Window.partitionBy(*keys).orderBy(order)
     before = w.rowsBetween(Window.unboundedPreceding, 0)
     after = w.rowsBetween(0, Window.unboundedFollowing)
     out = []
     for c in df.columns:
         if c in cols:
-            filled = F.coalesce(
-                F.last(c, ignorenulls=True).over(before), F.first(c, ignorenulls=True).over(after)
-            )
+            filled = F.last(c, ignorenulls=True).over(before)
+            if backward:
+                filled = F.coalesce(filled, F.first(c, ignorenulls=True).over(after))
             out.append(filled.alias(c))
         else:
             out.append(F.col(c))

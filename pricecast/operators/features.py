@@ -49,6 +49,13 @@ FEATURE_ORDER = (
     "harvest", "planting",
 )
 
+# Features that read the row's own price, volatility or exchange rate.
+CURRENT_MONTH = (
+    "price_volatility", "fx", "fx_volatility", "position_3", "position_6", "position_12",
+    "return_1", "return_3", "return_12", "momentum",
+    "fx_return", "fx_ratio", "vol_ratio", "bull",
+)
+
 # Panel columns computed but kept out of the model.
 WITHHELD = ("n_quotes", "price_range", "price_iqr", "fx_range")
 
@@ -106,17 +113,16 @@ def add_features(
     ``keys`` partition the series (add a scenario key to score what-if rows
     side by side). ``t_col`` and ``n_col`` supply a row's position and its
     series' length when the frame holds only part of a series. With
-    ``causal`` every input taken from the current month (price, volatility,
-    exchange rate) is replaced by the previous row's value, so no feature of
-    a row depends on that row or later ones.
+    ``causal`` every feature that reads the current month (``CURRENT_MONTH``)
+    has the previous row's value, so no feature of a row depends on that row's
+    values or later ones; lags and trailing windows are the same in both modes.
     """
     w = series_window(keys)
     t, n = _row_position(keys, t_col, n_col)
     base = panel.withColumn("_t", t.cast("int")).withColumn("_n", n.cast("bigint"))
     src = {"price": "_p", "price_volatility": "_pv", "fx": "_fx", "fx_volatility": "_fxv"}
     for c, alias in src.items():
-        value = F.lag(c, 1).over(w) if causal else F.col(c)
-        base = base.withColumn(alias, value)
+        base = base.withColumn(alias, F.col(c))
 
     p, pv, fx = F.col("_p"), F.col("_pv"), F.col("_fx")
     long_series = F.col("_n") > LONG_SERIES
@@ -183,12 +189,9 @@ def add_features(
         gated(trend).alias("trend"),
         gated(bull).alias("bull"),
     )
-    # In causal mode the panel's current-month inputs are the previous
-    # row's values too, so the model never sees the month it predicts.
-    current = {"price_volatility": pv, "fx": fx, "fx_volatility": F.col("_fxv")}
-    cols = [current[c].alias(c) if c in current else F.col(c) for c in panel.columns]
-    cols += [F.col(f) for f in FEATURE_ORDER if f not in panel.columns]
-    return layer2.select(*cols)
+    cols = [*panel.columns, *(f for f in FEATURE_ORDER if f not in panel.columns)]
+    shifted = CURRENT_MONTH if causal else ()
+    return layer2.select(*[F.lag(c, 1).over(w).alias(c) if c in shifted else F.col(c) for c in cols])
 
 
 def calendar_features(panel: DataFrame) -> DataFrame:

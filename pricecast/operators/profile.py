@@ -277,9 +277,9 @@ def approx_market_counts(quotes: DataFrame, lg_nom_entries: int = 12) -> DataFra
 
     The sketch is exact while a month has fewer than 2**``lg_nom_entries``
     markets and keeps a fixed size beyond, merging map-side like any other
-    partial aggregate.
+    partial aggregate. Sketches skip empty text, so every market gets a prefix.
     """
-    sketch = F.theta_sketch_agg(F.col("market"), lg_nom_entries)
+    sketch = F.theta_sketch_agg(F.concat(F.lit("="), "market"), lg_nom_entries)
     return quotes.groupBy("series_id", month_end("date").alias("period")).agg(
         F.count(F.lit(1)).alias("n_quotes"),
         sketch.alias("_sk"),

@@ -611,10 +611,11 @@ def upsert_clean_quotes(spark: SparkSession, folder: str, cutoff: str = UPSERT_C
 
 
 def _streamed_store(spark: SparkSession, folder: str, keep_bars: bool) -> QuoteStore:
+    # A pattern is read alike whether the table is one file or a folder of part files.
     root = new_run_dir(spark, "quote_stream")
     store = QuoteStore(spark, f"{root}/store")
     return run_quote_ingest(
-        spark, folder, store, f"{root}/checkpoint", keep_bars=keep_bars, file_glob="market_quotes.parquet"
+        spark, f"{folder}/market_quotes.parque[t]", store, f"{root}/checkpoint", keep_bars=keep_bars
     )
 
 

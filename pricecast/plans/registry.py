@@ -2,7 +2,7 @@
 
 Training writes its models, fitted state, metrics, predictions and the
 cleaned training table under the shared storage folder, keyed by the input
-folder, its input files and the feature mode. Scoring jobs load the stored
+folder's files, their sizes and times of change, and the feature mode. Scoring jobs load the stored
 entry and train only when none exists; the training job always retrains and
 replaces it.
 """
@@ -13,6 +13,7 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from pricecast.plans.inputs import Inputs
@@ -22,17 +23,21 @@ from pricecast.sources.storage import storage_root
 
 def registry_path(spark: SparkSession, folder: str, causal: bool) -> str:
     inputs = Inputs(spark, folder)
-    files = sorted(inputs.raw("market_quotes").inputFiles() + inputs.raw("fx_rates").inputFiles())
-    key = hashlib.sha1(("|".join(files) + f"|causal={causal}").encode()).hexdigest()[:16]
+    states = []
+    for table in ("market_quotes", "fx_rates"):
+        files = inputs.raw(table).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        states.append(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
+    key = hashlib.sha1(f"{states}|causal={causal}".encode()).hexdigest()[:16]
     mode = "causal" if causal else "default"
     return f"{storage_root(spark)}/pricecast/models/{mode}-{key}"
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(f"{path}/complete")
-        return True
-    except AnalysisException:
+        return not spark.read.parquet(f"{path}/complete").isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -40,6 +45,8 @@ def train_and_store(spark: SparkSession, folder: str, causal: bool = False) -> t
     """Build the training table, train all models and store them."""
     path = registry_path(spark, folder, causal)
     table = build_training_table(Inputs(spark, folder).panel, causal=causal)
+    # Until training has ended, nothing under this path counts as complete.
+    spark.createDataFrame([], "done boolean").write.mode("overwrite").parquet(f"{path}/complete")
     table.write.mode("overwrite").parquet(f"{path}/training_table")
     table = spark.read.parquet(f"{path}/training_table")
     trained = train_models(table, causal=causal)

@@ -75,7 +75,8 @@ def build_training_table(
     stats_from = TRAIN_FLAG if causal else None
     table = cleaning.winsorize(table, FEATURE_ORDER, stats_from=stats_from)
     table = cleaning.impute_median(table, FEATURE_ORDER, stats_from=stats_from)
-    table = cleaning.fill_forward_backward(table, FEATURE_ORDER)
+    # Leak-free features take nothing from later months; scoring fills what is left from train medians.
+    table = cleaning.fill_forward_backward(table, FEATURE_ORDER, backward=not causal)
     return table.filter(F.col("price").isNotNull())
 
 
@@ -260,7 +261,7 @@ def make_estimator(name: str, label_std: float = 1.0, n_train: int = 1, gbt_roun
     if name == "stochastic_boosting":
         return GBTRegressor(
             maxIter=gbt_rounds, maxDepth=6, stepSize=0.05, subsamplingRate=0.8,
-            featureSubsetStrategy="0.8", maxBins=255, seed=SEED, **common,
+            minInstancesPerNode=10, featureSubsetStrategy="0.8", maxBins=255, seed=SEED, **common,
         )
     if name not in LINEAR_MODELS:
         raise ValueError(f"unknown model {name!r}")
@@ -395,7 +396,7 @@ def train_models(
         try:
             fitted[name] = futures[name].result()
         except Exception as exc:  # a model that fails is reported and skipped
-            failures[name] = f"{type(exc).__name__}: {exc}"[:500]
+            failures[name] = f"{type(exc).__name__}: {exc}"
     predictions = score(fitted, state, rows).select(*base_cols, "model", "prediction")
     metrics = model_metrics(predictions, list(fitted))
     return TrainedModels(fitted, state, metrics, predictions, failures, selection)

@@ -179,7 +179,7 @@ def filter_product(raw: DataFrame, pattern: str = "maiz") -> DataFrame:
 
 def product_matches(producto: Column, pattern: str) -> Column:
     """Case-insensitive search of ``pattern`` anywhere in the text."""
-    return F.coalesce(producto.rlike("(?i)" + pattern), F.lit(False))
+    return F.coalesce(producto.rlike("(?iu)" + pattern), F.lit(False))
 
 
 def distinct_dates(raw: DataFrame) -> DataFrame:

@@ -90,7 +90,10 @@ class QuoteStore:
     def _read(self, path: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            # Only a table that was never written counts as empty; a damaged one must not be overwritten.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def state(self) -> DataFrame:

@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from pricecast.operators.profile import approx_market_counts
+from pricecast.sources.quotes import product_matches
 from pricecast.functions.columns import normalize_text, parse_board_date, parse_board_price
 from pricecast.operators import evaluate, features, insights, resample
 from pricecast.plans import baseline
@@ -108,6 +110,26 @@ def test_causal_features_ignore_the_current_row(spark):
         assert a[name] == b[name], name
 
 
+def test_causal_mode_keeps_lags_and_trailing_windows(spark):
+    panel = _panel(spark, [10.0 + (i % 5) for i in range(20)])
+    rows = {mode: features.add_features(panel, causal=mode).orderBy("period").collect() for mode in (False, True)}
+    for name in features.FEATURE_ORDER:
+        source = 14 if name in features.CURRENT_MONTH else 15
+        assert rows[True][15][name] == rows[False][source][name], name
+
+
+def test_accented_patterns_ignore_case(spark):
+    df = spark.createDataFrame([("MAÍZ",), (None,)], "producto string")
+    found = df.select(product_matches(df["producto"], "maíz")).collect()
+    assert [r[0] for r in found] == [True, False]
+
+
+def test_empty_market_counts_as_one(spark):
+    rows = [("s", D(2020, 1, 1), m) for m in ("", "a", "b", None)]
+    quotes = spark.createDataFrame(rows, "series_id string, date date, market string")
+    assert approx_market_counts(quotes).first()["n_markets"] == 3
+
+
 def test_split_of_83_rows(spark):
     split = evaluate.chronological_split(_panel(spark, list(range(1, 84))))
     counts = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
