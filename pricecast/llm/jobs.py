@@ -19,7 +19,7 @@ from pricecast.llm.simhash import simhash_groups
 from pricecast.sources.tables import read_table
 
 
-def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+def tokenizer_file(name: str = "byte_bpe_50k.tiktoken") -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

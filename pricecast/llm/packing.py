@@ -10,7 +10,7 @@ by its length and its rank among documents of that length.
 
 from __future__ import annotations
 
-import os
+import base64
 import re
 import zlib
 from bisect import bisect_left, insort
@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from pricecast.llm.texts import map_texts
 from pricecast.sources.storage import checkpointed
 
 END_OF_TEXT = 0
+#: How the vocabulary splits texts into words.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space around a space, where token boundaries depend on more than the next word.
 LOOSE_SPACE = re.compile(r"\s \s|\s \Z")
 
@@ -34,14 +37,13 @@ class WordIds(dict):
     """Token ids of a word with its leading space, as little-endian 32-bit numbers; kept up to a limit."""
 
     def __init__(self, tokenizer_file: str, most: int = 300_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.most = Tokenizer.from_file(tokenizer_file), most
-        self.tokenizer.encode_special_tokens = True
+        with open(tokenizer_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("file", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.most = most
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most:
@@ -177,7 +179,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, most: int = 2048) -> Da
     a null text is empty. Documents longer than a sequence are cut into full pieces, the first one
     taking what is left over. One row per piece: doc_id, piece, start, length, ids_crc32 (of the
     little-endian 32-bit ids), sequence_id and offset. Repeated rows are packed each; a null doc_id is
-    passed on. ``tokenizer_file`` is a byte-level BPE file that every worker can read.
+    passed on. ``tokenizer_file`` has the ranks of a byte-level BPE
+    vocabulary, and every worker can read it.
     """
     fields = "pieces array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
 

@@ -30,8 +30,8 @@ def prose(seed: int, n: int) -> str:
     return " ".join(random.Random(seed).choices(WORDS, k=n)) + "."
 
 
-def tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer(kind: str = "tiktoken") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}")
 
 
 @pytest.fixture(scope="module")
@@ -150,7 +150,7 @@ def test_fingerprints_estimate_likeness(spark):
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
-    plain = Tokenizer.from_file(tokenizer())
+    plain = Tokenizer.from_file(tokenizer("json"))
     plain.encode_special_tokens = True
     texts = [prose(i, 5 + 37 * i % 900) + "\n" * (i % 3) + " x" * (i % 2) for i in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
