@@ -6,102 +6,104 @@ clean and quarantine tables are the two halves of that one table, so they
 always stay in step, and a correction that makes a quote unreadable moves it
 from one to the other.
 
-Rows are hash-bucketed by ``quote_id``. A merge reads only the buckets its
-batch touches, keeps the latest delivery per id, stages the result and then
-replaces just those buckets. Merging is idempotent (re-applying a batch
-changes nothing) and order-free (a row only replaces an older delivery), so
-a batch interrupted at any point can simply be applied again.
-
-The store also keeps the clean quotes partitioned by month, and monthly
-price bars. After each merge it rewrites only the months whose quotes
-changed (the months of the old and the new versions), recomputes their
-bars, and so revises emitted months on late rows and corrections. Each
-rewritten month also gets one marker row without a quote, so a month that
-loses its last quote is replaced rather than left as it was.
+Rows are hash-bucketed by ``quote_id``. The store can also keep the clean
+quotes by month, with monthly price bars. A merge writes new versions of just
+the buckets its batch touches and of the months whose quotes changed (the
+months of the old and the new versions), and so revises emitted months on late
+rows and corrections.
+
+Nothing in use is ever overwritten. Every version has a folder of its own, and
+a merge takes effect when one small file is added to the log that says which
+version of each part holds. A merge stopped at any point before that leaves
+the tables as they were, and its batch can simply be applied again. Applying a
+batch twice, or batches in another order, gives the same tables. One job may
+merge into a store at a time.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from pricecast.functions.columns import month_end
 from pricecast.operators.insights import change_columns
 from pricecast.operators.resample import monthly_price_bars
 from pricecast.sources.quotes import CLEAN_COLUMNS, RAW_COLUMNS, judged_quotes
+from pricecast.sources.storage import checkpointed
 
 STATE_COLUMNS = (
     "quote_id", "series_id", "market", "date", "price", "received_at", "producto", "source_file",
     "reason",
 )
-DEFAULT_BUCKETS = 64
-MAX_BUCKETS = 65536
+MIN_BUCKETS = 64
 ROWS_PER_BUCKET = 4_000_000
+#: One row per part that a merge changed; a part without a version has no rows any more.
+LOG_SCHEMA = "merge long, buckets int, section string, part string, version string"
 
 
 @dataclass
-class QuoteStore:
-    """Paths and settings of one stored clean-quotes table."""
-
-    spark: SparkSession
-    root: str
-    buckets: int | None = None
+class Contents:
+    """What a store holds: the number of merges and buckets, and the version of every part of each section."""
 
-    def bucket_count(self, first_batch: DataFrame) -> int:
-        """Buckets of this store, fixed when it is created.
-
-        Unless given, the count is sized from the first batch, about
-        ``ROWS_PER_BUCKET`` rows per bucket, as a power of two between
-        ``DEFAULT_BUCKETS`` and ``MAX_BUCKETS``. It is kept with the store, so
-        every later merge hashes ids the same way.
-        """
-        meta = self._read(f"{self.root}/meta")
-        if meta is not None:
-            return int(meta.first()["buckets"])
-        n = self.buckets
-        if n is None:
-            rows = first_batch.count()
-            n = DEFAULT_BUCKETS
-            while n < MAX_BUCKETS and n * ROWS_PER_BUCKET < rows:
-                n *= 2
-        self.spark.createDataFrame([(n,)], "buckets int").write.mode("overwrite").parquet(f"{self.root}/meta")
-        return n
+    merges: int
+    buckets: int
+    versions: dict[str, dict[str, str]]
 
-    @property
-    def state_path(self) -> str:
-        return f"{self.root}/state"
 
-    @property
-    def bars_path(self) -> str:
-        return f"{self.root}/bars"
+@dataclass
+class QuoteStore:
+    """Path and settings of one stored clean-quotes table.
 
-    @property
-    def months_path(self) -> str:
-        return f"{self.root}/by_month"
+    ``buckets`` is the least number of buckets; their number doubles as the table grows.
+    """
 
-    def _staging(self) -> str:
-        return f"{self.root}/_staging/{uuid.uuid4().hex}"
+    spark: SparkSession
+    root: str
+    buckets: int = MIN_BUCKETS
 
-    def _read(self, path: str) -> DataFrame | None:
+    def contents(self) -> Contents:
+        """The parts in use: as many small rows as there are buckets and months."""
         try:
-            return self.spark.read.parquet(path)
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log")
         except AnalysisException as error:
-            # Only a table that was never written counts as empty; a damaged one must not be overwritten.
+            # Only a store that was never written counts as empty; a damaged one must not be overwritten.
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None
-
-    def state(self) -> DataFrame:
-        df = self._read(self.state_path)
-        if df is None:
-            schema = judged_quotes_schema(self.spark).add("bucket", IntegerType())
-            return self.spark.createDataFrame([], schema)
-        return df
+            return Contents(0, 0, {})
+        latest = log.groupBy("section", "part").agg(F.max_by(F.struct("merge", "buckets", "version"), "merge").alias("last"))
+        rows = latest.select("section", "part", "last.*").collect()
+        last = max(rows, key=lambda r: r["merge"], default=None)
+        versions: dict[str, dict[str, str]] = {}
+        for r in rows:
+            if r["version"] is not None:
+                versions.setdefault(r["section"], {})[r["part"]] = r["version"]
+        return Contents(last["merge"], last["buckets"], versions) if last else Contents(0, 0, {})
+
+    def _section(self, held: Contents, section: str, key: str, only: Collection[str] | None = None) -> DataFrame | None:
+        """The parts of a section (all, or those in ``only``), or None if there are none."""
+        base = f"{self.root}/{section}"
+        parts = held.versions.get(section, {})
+        paths = [f"{base}/version={v}/{key}={p}" for p, v in sorted(parts.items()) if only is None or p in only]
+        return self.spark.read.option("basePath", base).parquet(*paths).drop("version") if paths else None
+
+    def _write(self, df: DataFrame, section: str, key: str, version: str, replaced: Collection[str]) -> list[tuple]:
+        """Write ``df`` as a new version of the ``replaced`` parts; return the log's entries for them."""
+        path = f"{self.root}/{section}/version={version}"
+        df.write.partitionBy(key).parquet(path)
+        there = self.spark.read.schema(df.schema).parquet(path).select(F.col(key).cast("string")).distinct().collect()
+        written = {r[0] for r in there}
+        return [(section, part, version if part in written else None) for part in sorted(replaced)]
+
+    def state(self, held: Contents | None = None, only: Collection[str] | None = None) -> DataFrame:
+        """The latest delivery of every quote, clean or not."""
+        df = self._section(held or self.contents(), "state", "bucket", only)
+        return self.spark.createDataFrame([], judged_quotes_schema()) if df is None else df.select(*STATE_COLUMNS)
 
     def clean(self) -> DataFrame:
         """The clean quotes table."""
@@ -109,110 +111,80 @@ class QuoteStore:
 
     def quarantine(self) -> DataFrame:
         """Counted quotes with an empty product or unreadable date or price."""
-        return self.state().filter(F.col("reason").isNotNull()).select(*STATE_COLUMNS)
+        return self.state().filter(F.col("reason").isNotNull())
 
     def bars(self) -> DataFrame:
-        df = self._read(self.bars_path)
-        if df is None:
-            return monthly_price_bars(self.clean())
-        return df
-
-    @staticmethod
-    def bucket_of(quote_id, buckets: int) -> F.Column:
-        return F.pmod(F.xxhash64(quote_id), F.lit(buckets)).cast("int")
+        """Monthly price bars; computed from the clean quotes if the store does not keep them."""
+        computed = monthly_price_bars(self.clean())
+        kept = self._section(self.contents(), "bars", "period")
+        return computed if kept is None else kept.select(*computed.columns)
+
+    def _bucket_count(self, held: Contents, batch: DataFrame) -> int:
+        """Buckets for the table with ``batch`` added: never fewer than before, so that each stays of bounded size."""
+        rows = self.state(held).count() + batch.count()
+        n = held.buckets or self.buckets
+        while n * ROWS_PER_BUCKET < rows:
+            n *= 2
+        return n
 
     def merge(self, raw_batch: DataFrame, keep_bars: bool = True) -> None:
-        """Merge a batch of raw delivered rows into the store."""
-        typed = judged_quotes(raw_batch.select(*RAW_COLUMNS)).select(*STATE_COLUMNS)
-        staging = self._staging()
-        typed.write.parquet(f"{staging}/batch")
-        batch = self.spark.read.parquet(f"{staging}/batch")
-        buckets = self.bucket_count(batch)
-        batch = batch.withColumn("bucket", self.bucket_of(F.col("quote_id"), buckets))
-        # The touched bucket numbers: at most ``buckets`` small integers.
-        touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-        if not touched:
+        """Merge a batch of raw delivered rows into the store.
+
+        With ``keep_bars`` the monthly bars are revised too; a store does so for all its merges or for none.
+        """
+        held, version = self.contents(), f"v{uuid.uuid4().hex}"
+        batch = checkpointed(judged_quotes(raw_batch.select(*RAW_COLUMNS)).select(*STATE_COLUMNS))
+        buckets = self._bucket_count(held, batch)
+        bucket = bucket_of("quote_id", buckets)
+        if buckets == held.buckets:
+            # The touched bucket numbers: at most ``buckets`` small integers.
+            touched = {str(r[0]) for r in batch.select(bucket).distinct().collect()}
+        else:
+            touched = {str(i) for i in range(buckets)}
+        if batch.isEmpty():
             return
-        current = self.state().filter(F.col("bucket").isin(touched))
-        old = current.join(batch.select("quote_id").distinct(), "quote_id", "left_semi")
-        old.write.parquet(f"{staging}/old")
+        current = self.state(held, touched)
         # One exchange on the bucket serves both the latest-delivery aggregate
         # (its keys include the bucket) and the partitioned write, so each
         # bucket is written by a single task.
-        combined = current.unionByName(batch).repartition("bucket")
+        combined = current.unionByName(batch).withColumn("bucket", bucket).repartition("bucket")
         others = [c for c in STATE_COLUMNS if c != "quote_id"]
         merged = combined.groupBy("bucket", "quote_id").agg(
             F.max_by(F.struct(*others), F.col("received_at")).alias("_row")
         ).select("quote_id", *[F.col(f"_row.{c}").alias(c) for c in others], "bucket")
-        merged.write.partitionBy("bucket").parquet(f"{staging}/merged")
-        (
-            self.spark.read.parquet(f"{staging}/merged")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.state_path)
-        )
+        changes = self._write(merged, "state", "bucket", version, touched)
         if keep_bars:
-            old = self.spark.read.parquet(f"{staging}/old")
-            self._revise_bars(old.unionByName(batch), staging)
-
-    def _revise_bars(self, changed: DataFrame, staging: str) -> None:
-        """Rewrite the months a change touched and recompute their bars."""
-        ids = changed.select("quote_id").distinct()
-        winners = self.state().join(ids, "quote_id", "left_semi")
-        keys = (
-            changed.filter(F.col("reason").isNull())
-            .select("series_id", month_end("date").alias("period"))
-            .distinct()
-        )
-        keys.write.parquet(f"{staging}/keys")
-        keys = self.spark.read.parquet(f"{staging}/keys")
+            written = self.spark.read.schema(merged.schema).parquet(f"{self.root}/state/version={version}")
+            changes += self._revise_months(held, version, batch.select("quote_id").distinct(), current, written)
+        entries = [(held.merges + 1, buckets, *change) for change in changes]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+
+    def _revise_months(self, held: Contents, version: str, ids: DataFrame, before: DataFrame, after: DataFrame) -> list[tuple]:
+        """Write anew the months that the quotes ``ids`` left or entered, and their bars."""
+
+        def dated(quotes: DataFrame) -> DataFrame:
+            own = quotes.join(ids, "quote_id", "left_semi").filter(F.col("reason").isNull())
+            return own.select(*CLEAN_COLUMNS, month_end("date").alias("period"))
+
+        fresh = checkpointed(dated(after))
         # The touched month ends: bounded by the length of the calendar.
-        months = [r["period"] for r in keys.select("period").distinct().collect()]
+        periods = fresh.select("period").union(dated(before).select("period")).distinct().collect()
+        months = {str(r["period"]) for r in periods}
         if not months:
-            return
-        fresh = winners.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS).withColumn(
-            "period", month_end("date")
-        ).filter(F.col("period").isin(months))
-        previous = self._read(self.months_path)
-        kept = (
-            previous.filter(F.col("period").isin(months) & F.col("quote_id").isNotNull())
-            .join(ids, "quote_id", "left_anti")
-            if previous is not None
-            else None
-        )
-        markers = self.spark.createDataFrame([(m,) for m in months], "period date")
-        for c in CLEAN_COLUMNS:
-            markers = markers.withColumn(c, F.lit(None).cast(fresh.schema[c].dataType))
-        rewritten = fresh.unionByName(markers)
-        if kept is not None:
-            rewritten = rewritten.unionByName(kept)
-        rewritten.write.partitionBy("period").parquet(f"{staging}/months")
-        (
-            self.spark.read.parquet(f"{staging}/months")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("period")
-            .parquet(self.months_path)
-        )
-        affected = (
-            self.spark.read.parquet(self.months_path)
-            .filter(F.col("period").isin(months) & F.col("quote_id").isNotNull())
-            .join(keys, ["series_id", "period"], "left_semi")
-            .drop("period")
-        )
-        revised_part = monthly_price_bars(affected)
-        bars = self._read(self.bars_path)
-        revised = (
-            revised_part
-            if bars is None
-            else bars.join(keys, ["series_id", "period"], "left_anti").unionByName(revised_part)
-        )
-        revised.write.parquet(f"{staging}/bars")
-        self.spark.read.parquet(f"{staging}/bars").write.mode("overwrite").parquet(self.bars_path)
-
-
-def judged_quotes_schema(spark: SparkSession) -> StructType:
+            return []
+        others = self._section(held, "by_month", "period", months)
+        if others is not None:
+            fresh = fresh.unionByName(others.join(ids, "quote_id", "left_anti"))
+        changes = self._write(fresh.hint("rebalance", "period"), "by_month", "period", version, months)
+        quotes = self.spark.read.schema(fresh.schema).parquet(f"{self.root}/by_month/version={version}")
+        return changes + self._write(monthly_price_bars(quotes.drop("period")), "bars", "period", version, months)
+
+
+def bucket_of(quote_id: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(quote_id), F.lit(buckets)).cast("int")
+
+
+def judged_quotes_schema() -> StructType:
     return StructType.fromDDL(
         "quote_id bigint, series_id string, market string, date date, price double, "
         "received_at timestamp_ntz, producto string, source_file string, reason string"
@@ -228,10 +200,3 @@ def alerts_from_bars(bars: DataFrame, threshold_pct: float = 3.0) -> DataFrame:
         "series_id", "period", "price", "previous_price",
         *change_columns(F.col("price"), F.col("previous_price"), threshold_pct),
     )
-
-
-def upsert_in_batches(store: QuoteStore, raw: DataFrame, batches: list[DataFrame] | None = None) -> QuoteStore:
-    """Merge ``batches`` (default: all of ``raw`` at once) into ``store``."""
-    for b in batches if batches is not None else [raw]:
-        store.merge(b)
-    return store

@@ -123,3 +123,52 @@ def test_stream_restart_resumes_without_loss(spark, small_dir):
     assert_same_rows(store.clean(), expected, ["quote_id"], rel=0, abs_tol=0)
     alerts = alerts_from_bars(store.bars()).collect()
     assert all(r["previous_price"] is not None for r in alerts)
+
+
+def _delivery(spark, *rows):
+    """Made-up deliveries of one market: id, date, price and day received."""
+    return _raw(spark, [(i, day, "Rosario", "Maiz duro", price, "f1", TS(2024, 6, received)) for i, day, price, received in rows])
+
+
+def _levels(store):
+    return [(r["price"], r["n_quotes"]) for r in store.bars().orderBy("period").collect()]
+
+
+@pytest.mark.parametrize("stop_at", ["state", "by_month", "bars", "log"])
+def test_store_survives_a_stop_after_any_write(spark, monkeypatch, stop_at):
+    first = _delivery(spark, (1, "05-01-24", "100", 1), (2, "06-01-24", "200", 1), (3, "01-03-24", "50", 1))
+    # Quote 1 moves from January to February, and quote 3 becomes unreadable.
+    second = _delivery(spark, (1, "05-02-24", "100", 2), (3, "01-03-24", "none", 2))
+    store = _store(spark)
+    store.merge(first)
+    before = _levels(store)
+    assert before == [(150.0, 2), (50.0, 1)]
+
+    writer, parquet = type(first.write), type(first.write).parquet
+
+    def stopping(self, path, *args, **kwargs):
+        if f"{store.root}/{stop_at}" in path:
+            if stop_at != "log":
+                parquet(self, path, *args, **kwargs)
+            raise InterruptedError(path)
+        return parquet(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(writer, "parquet", stopping)
+        with pytest.raises(InterruptedError):
+            store.merge(second)
+    assert _levels(store) == before
+    assert store.clean().count() == 3
+
+    store.merge(second)
+    assert _levels(store) == [(200.0, 1), (100.0, 1)]
+    assert [r["quote_id"] for r in store.quarantine().collect()] == [3]
+
+
+def test_store_gets_more_buckets_as_it_grows(spark, monkeypatch):
+    store = _store(spark)
+    store.merge(_delivery(spark, (1, "05-01-24", "100", 1)))
+    monkeypatch.setattr("pricecast.streaming.store.ROWS_PER_BUCKET", 1)
+    store.merge(_delivery(spark, *((i, "05-01-24", "100", 2) for i in range(1, 21))))
+    assert store.contents().buckets == 32
+    assert sorted(r["quote_id"] for r in store.clean().collect()) == list(range(1, 21))
