@@ -3,8 +3,8 @@
 Only the histogram of lengths matters for a good packing, and it has as many
 entries as a sequence has tokens, whatever the number of documents. Patterns of
 two or three lengths that fill a sequence exactly are fitted to it by
-non-negative least squares; the rounded fit places most documents, and what is
-left goes where it fits best. Workers then look up the place of each document
+non-negative least squares; the rounded fit places the documents it covers, and what
+is left goes where it fits best. Workers then look up the place of each document
 by its length and its rank among documents of that length.
 """
 
