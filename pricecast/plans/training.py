@@ -138,11 +138,7 @@ def select_features(
     are kept in candidate order.
     """
     candidates = list(candidates)
-    stats = train.agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.var_samp(c).alias(f"v_{i}") for i, c in enumerate(candidates)],
-    ).first()
-    n = int(stats["_n"])
+    stats = train.agg(*[F.var_samp(c).alias(f"v_{i}") for i, c in enumerate(candidates)]).first()
     variance = {c: _nan_to_none(stats[f"v_{i}"]) for i, c in enumerate(candidates)}
     kept = [c for c in candidates if variance[c] is not None and variance[c] >= var_threshold]
     if not kept:
@@ -153,6 +149,8 @@ def select_features(
         train.select(*[F.col(c).cast("double") for c in cols])
     )
     matrix = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+    # Correlations leave out rows with a gap, and so does their number of rows.
+    n = vec.count()
     size = len(kept)
 
     def r(i: int, j: int) -> float | None:

@@ -41,3 +41,11 @@ def test_selection_matches_numpy(spark, small_dir):
     kept, selected = _numpy_selection(rows, list(FEATURE_ORDER))
     assert sel.after_variance == kept
     assert sel.selected == selected
+
+
+def test_f_scores_count_complete_rows_only(spark):
+    x, y = np.array([1.0, 2.0, 3.0, 4.0, 5.0]), np.array([2.0, 1.0, 4.0, 3.0, 6.0])
+    rows = [*zip(y.tolist(), x.tolist()), (9.0, None), (7.0, None)]
+    found = training.select_features(spark.createDataFrame(rows, "price double, x double"), ["x"])
+    r2 = np.corrcoef(x, y)[0, 1] ** 2
+    assert np.isclose(found.f_score["x"], r2 * (len(x) - 2) / (1 - r2))
