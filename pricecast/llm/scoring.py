@@ -92,7 +92,7 @@ def log_likelihood(ids: np.ndarray, weights: list[np.ndarray], chunk: int = 4096
     return total
 
 
-def train_round(docs: DataFrame, frequent: list[bytes], start: np.ndarray, stride: int, rate: float) -> np.ndarray:
+def train_round(docs: DataFrame, frequent: list[bytes], start: np.ndarray, rate: float) -> np.ndarray:
     """Train on every document from ``start`` and average the results, weighted by words seen."""
     classes = WordClasses({w: i for i, w in enumerate(frequent)})
 
@@ -101,7 +101,7 @@ def train_round(docs: DataFrame, frequent: list[bytes], start: np.ndarray, strid
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 ids = word_classes(text, classes)
-                at = np.arange(2 + len(ids) % stride, len(ids) - 2, stride)
+                at = np.arange(2, len(ids) - 2)
                 train(ids, at, own, rate)
                 seen += len(at)
         yield pa.RecordBatch.from_arrays([pa.array([own.tobytes()]), pa.array([float(seen)])], ["net", "seen"])
@@ -125,10 +125,10 @@ def train_round(docs: DataFrame, frequent: list[bytes], start: np.ndarray, strid
     return np.frombuffer(found.net, np.float32) if found and found.seen else start
 
 
-def score_documents(docs: DataFrame, rounds: int = 2, stride: int = 16, rate: float = 1.0) -> DataFrame:
+def score_documents(docs: DataFrame, rounds: int = 2, rate: float = 1.0) -> DataFrame:
     """Pseudo-log-likelihood of every whole text of ``docs`` (doc_id, text).
 
-    Word counts cover the whole corpus. Training takes every ``stride``-th word of every document as a gap,
+    Word counts cover the whole corpus. Training takes every word of every document as a gap,
     ``rounds`` times over; scoring takes every word. One row per input row, repeated rows included: doc_id, n_words,
     ``log_likelihood`` (natural logarithm, at most 0) and ``per_word``, its mean. A null or blank text has no
     words, likelihood 0 and a null mean. A null doc_id is passed on; other columns are not read.
@@ -136,7 +136,7 @@ def score_documents(docs: DataFrame, rounds: int = 2, stride: int = 16, rate: fl
     frequent = frequent_words(docs)
     flat = start_weights()
     for k in range(rounds):
-        flat = train_round(docs, frequent, flat, stride, rate / (k + 1))
+        flat = train_round(docs, frequent, flat, rate / (k + 1))
     classes = WordClasses({w: i for i, w in enumerate(frequent)})
 
     def score(text: bytes | None) -> tuple:

@@ -203,5 +203,13 @@ def test_fluent_order_scores_higher(spark):
     mixed = docs[0][1].split()
     rng.shuffle(mixed)
     df = spark.createDataFrame([*docs, (99, " ".join(mixed))], "doc_id long, text string")
-    found = {r.doc_id: r.per_word for r in score_documents(df, rounds=5, stride=2).collect()}
+    found = {r.doc_id: r.per_word for r in score_documents(df).collect()}
     assert found[0] > found[99] + 0.3
+
+
+def test_short_texts_take_part_in_training(spark):
+    # Made-up texts, each too short to matter alone.
+    docs = [(i, " ".join(WORDS[2 * (i % 20) : 2 * (i % 20) + 2])) for i in range(6000)]
+    mixed = [(-1 - i, f"{WORDS[2 * i]} {WORDS[(2 * i + 7) % 40]}") for i in range(20)]
+    found = {r.doc_id: r.per_word for r in score_documents(spark.createDataFrame(docs + mixed, "doc_id long, text string")).collect()}
+    assert np.mean([found[i] for i in range(20)]) > np.mean([found[-1 - i] for i in range(20)]) + 0.3
