@@ -2,130 +2,204 @@
 
 A small network sees the two words on either side of a gap and predicts the word in
 it. Summed over every word of a text, the log-probabilities say how well the words
-fit together. Words outside the frequent ones share classes by their ending.
+fit together.
+
+The vocabulary and the network grow with the corpus, about with the square root of its length. A word of the
+vocabulary is predicted in two steps, first its group and then the word in the group, so that no step looks at
+all words. Any other word is predicted as a rare one, and then spelled byte by byte.
 
 All documents take part in training: each worker trains on its own share of the
-corpus from the same start, and the workers' networks are averaged step by step.
+corpus from the same start, and the workers' networks are averaged after each round.
 """
 
 from __future__ import annotations
 
-import zlib
-from functools import reduce
+from collections.abc import Iterator
+from math import isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.llm.texts import map_texts, words
-
-AROUND = (-2, -1, 1, 2)
-FREQUENT, ENDINGS, HIDDEN = 160, 32, 32
-CLASSES = FREQUENT + ENDINGS
-#: Stands for what is beyond the ends of a text.
-EDGE = CLASSES
-SHAPES = {"left": (len(AROUND), CLASSES + 1, HIDDEN), "out": (HIDDEN, CLASSES), "bias": (CLASSES,)}
-SIZES = [int(np.prod(s)) for s in SHAPES.values()]
-MERGED = 32
-
-
-class WordClasses(dict):
-    """Class numbers of words, learned ones first; the rest are told apart by their last two bytes."""
-
-    def __missing__(self, word: bytes) -> int:
-        return FREQUENT + zlib.crc32(word[-2:]) % ENDINGS
-
-
-def frequent_words(docs: DataFrame) -> list[bytes]:
-    """The most frequent words of the whole corpus, in lower case."""
-    counts = docs.select(F.explode_outer(words(F.lower("text"))).alias("word")).where("word is not null").groupBy("word").count()
-    return [r.word.encode() for r in counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()]
-
-
-def word_classes(text: bytes | None, classes: WordClasses) -> np.ndarray:
-    """Class numbers of a whole text, with two edges before and after."""
-    found = (text or b"").decode("utf-8", "replace").lower().encode().split()
-    return np.array([EDGE, EDGE, *[classes[w] for w in found], EDGE, EDGE], np.int32)
-
+from pricecast.llm.texts import map_text_batches, words
+from pricecast.sources.storage import checkpointed
+
+HIDDEN = 32
+#: Where the words around a gap stand, counted from two before it.
+AROUND = (0, 1, 3, 4)
+#: Number of all words outside the vocabulary.
+RARE = 0
+#: A word belongs to the vocabulary if it occurs more often than this share of the square root of the corpus length.
+OFTEN = 1 / 64
+#: Words a network is trained on, at least, for each word of the vocabulary.
+WORDS_EACH = 64
+#: Networks are exchanged in pieces of so many weights.
+PIECE = 1 << 14
+
+
+class Network:
+    """Weights for ``n`` words, the rare one included, as one array and as views of its parts."""
+
+    def __init__(self, n: int, flat: np.ndarray | None = None):
+        self.edge, self.width = n, isqrt(n - 1) + 1
+        groups = -(-n // self.width)
+        shapes = [(n + 1, HIDDEN), (len(AROUND), HIDDEN, HIDDEN), (groups, HIDDEN), (groups,), (groups, self.width, HIDDEN), (groups, self.width)]
+        sizes = [int(np.prod(s)) for s in shapes]
+        self.flat = np.zeros(sum(sizes), np.float32) if flat is None else flat
+        self.parts = [part.reshape(s) for part, s in zip(np.split(self.flat, np.cumsum(sizes)[:-1]), shapes)]
+        self.batch = 16 * groups
+
+
+def new_network(counts: list[int], seed: int = 1) -> Network:
+    """A network that knows how often each word occurs, but not yet where."""
+    n = len(counts)
+    net, rng = Network(n), np.random.default_rng(seed)
+    seen, mix, _, head_bias, _, bias = net.parts
+    seen[:] = rng.normal(0, 0.3, seen.shape)
+    mix[:] = rng.normal(0, HIDDEN**-0.5, mix.shape)
+    bias.reshape(-1)[:n] = np.log(np.maximum(counts, 1))
+    bias.reshape(-1)[n:] = -1e9  # places of the last group that no word has
+    head_bias[:] = np.log(np.exp(bias, dtype=np.float64).sum(axis=1))
+    return net
+
+
+def descend(weights: np.ndarray, squares: np.ndarray, change: np.ndarray, rate: float) -> None:
+    """One step of AdaGrad."""
+    squares += change * change
+    weights -= rate * change / np.sqrt(squares)
+
+
+def choose(hidden: np.ndarray, out: np.ndarray, bias: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probabilities of the ``right`` choices, and the slopes of their negative sum by score."""
+    scores = hidden @ out.T + bias
+    scores -= scores.max(axis=1, keepdims=True)
+    rows = np.arange(len(right))
+    found = scores[rows, right]
+    np.exp(scores, out=scores)
+    total = scores.sum(axis=1, keepdims=True)
+    scores /= total
+    scores[rows, right] -= 1
+    return found - np.log(total[:, 0]), scores
+
+
+def predict(net: Network, ids: np.ndarray, squares: Network | None = None, rate: float = 0.0) -> np.ndarray:
+    """Log-probability of each of ``ids`` but the two at either end, 0 for edges. With ``squares`` the network learns."""
+    embed, mix, head, head_bias, out, out_bias = net.parts
+    n, right = len(ids) - 4, ids[2:-2]
+    seen = embed[ids]
+    hidden = np.tanh(sum(seen[k : k + n] @ m for k, m in zip(AROUND, mix)))
+    order = np.argsort(right, kind="stable")
+    order = order[: np.searchsorted(right[order], net.edge)]
+    result = np.zeros(n, np.float32)
+    if not len(order):
+        return result
+    own = hidden[order]
+    group, place = np.divmod(right[order], net.width)
+    chances, slopes = choose(own, head, head_bias, group)
+    if squares:
+        back = slopes @ head
+        descend(head, squares.parts[2], slopes.T @ own, rate)
+        descend(head_bias, squares.parts[3], slopes.sum(axis=0), rate)
+    ends = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(order)]
+    for a, b in zip(ends, ends[1:]):
+        g = group[a]
+        found, slopes = choose(own[a:b], out[g], out_bias[g], place[a:b])
+        chances[a:b] += found
+        if squares:
+            back[a:b] += slopes @ out[g]
+            descend(out[g], squares.parts[4][g], slopes.T @ own[a:b], rate)
+            descend(out_bias[g], squares.parts[5][g], slopes.sum(axis=0), rate)
+    result[order] = chances
+    if squares:
+        inner, change = np.zeros_like(hidden), np.zeros_like(seen)
+        inner[order] = back * (1 - own * own)
+        for i, k in enumerate(AROUND):
+            change[k : k + n] += inner @ mix[i].T
+            descend(mix[i], squares.parts[1][i], seen[k : k + n].T @ inner, rate)
+        order = np.argsort(ids, kind="stable")
+        first = np.flatnonzero(np.diff(ids[order], prepend=-1))
+        rows, change = ids[order[first]], np.add.reduceat(change[order], first)
+        sums = squares.parts[0][rows] + change * change
+        squares.parts[0][rows] = sums
+        embed[rows] -= rate * change / np.sqrt(sums)
+    return result
+
+
+def windows(ids: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Pieces of ``ids`` with the two words on either side, so that each word is in the middle of one."""
+    for a in range(0, len(ids) - 4, size):
+        yield a, ids[a : a + size + 4]
+
+
+def vocabulary(docs: DataFrame) -> tuple[dict[str, int], int, DataFrame]:
+    """Counts of the frequent words, most frequent first; the number of all words; and the other words with ``count``."""
+    found = docs.select(F.explode_outer(words(F.lower("text"))).alias("word")).where("word is not null")
+    counts = checkpointed(found.groupBy("word").count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    often = F.col("count") > max(1.0, OFTEN * sqrt(total))
+    frequent = sorted(counts.where(often).collect(), key=lambda r: (-r["count"], r.word))
+    return {r.word: r["count"] for r in frequent}, total, counts.where(~often)
+
+
+def spelling(rare: DataFrame) -> np.ndarray:
+    """Log-probability of each byte after each other one in ``rare`` words, which begin and end with a space."""
+
+    def pairs(batches):
+        for batch in batches:
+            found, times = (c.to_pylist() for c in batch.columns)
+            text = np.frombuffer(b" ".join([b"", *found, b""]), np.uint8).astype(np.int64)
+            if found:
+                n = np.bincount(text[:-1] * 256 + text[1:], np.repeat(times, [len(w) + 1 for w in found]))
+                at = np.flatnonzero(n)
+                yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(n[at])], ["pair", "n"])
+
+    counts = np.ones(1 << 16)
+    for r in rare.select(F.col("word").cast("binary"), "count").mapInArrow(pairs, "pair long, n double").groupBy("pair").sum("n").collect():
+        counts[r[0]] += r[1]
+    counts = counts.reshape(256, 256)
+    return np.log(counts / counts.sum(axis=1, keepdims=True))
+
+
+def number_words(texts: list[bytes | None], numbers: dict[bytes, int]) -> tuple[np.ndarray, list[int], list[bytes]]:
+    """Numbers of the words of all texts, with two edges around each text; the texts' lengths; their rare words, joined."""
+    edges = np.full(2, len(numbers) + 1, np.int32)
+    parts, lengths, rare = [edges], [], []
+    for text in texts:
+        found = (text or b"").decode("utf-8", "replace").lower().encode().split()
+        ids = np.array([numbers.get(w, RARE) for w in found], np.int32)
+        parts += [ids, edges]
+        lengths.append(len(ids))
+        rare.append(b"".join([b" ", *(found[i] + b" " for i in np.flatnonzero(ids == RARE))]))
+    return np.concatenate(parts), lengths, rare
+
+
+def train_round(texts: DataFrame, numbers: dict[bytes, int], start: np.ndarray, rate: float) -> np.ndarray:
+    """Train on every word of ``texts`` from ``start`` and average the results, weighted by words seen."""
+    n = len(numbers) + 1
 
-def start_weights(seed: int = 1) -> np.ndarray:
-    rng = np.random.default_rng(seed)
-    return np.concatenate([rng.normal(0, 0.1, SIZES[0] + SIZES[1]), np.zeros(SIZES[2])]).astype(np.float32)
+    def fit(batches):
+        net, squares, seen = Network(n, start.copy()), Network(n, np.ones_like(start)), 0
+        for batch in batches:
+            ids, lengths, _ = number_words(batch.column(0).to_pylist(), numbers)
+            for _, some in windows(ids, net.batch):
+                predict(net, some, squares, rate)
+            seen += sum(lengths)
+        if seen:
+            for k in range(0, len(start), PIECE):
+                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([net.flat[k : k + PIECE].tobytes()]), pa.array([float(seen)])], ["at", "net", "seen"])
 
+    def mean(rows: pa.Table) -> pa.Table:
+        nets = np.array([np.frombuffer(x, np.float32) for x in rows["net"].to_pylist()])
+        found = np.average(nets, axis=0, weights=rows["seen"].to_numpy()).astype(np.float32)
+        return pa.table({"at": rows["at"][:1], "net": [found.tobytes()]})
 
-def unpack(weights: np.ndarray) -> list[np.ndarray]:
-    return [part.reshape(s) for part, s in zip(np.split(weights, np.cumsum(SIZES)[:-1]), SHAPES.values())]
+    nets = texts.mapInArrow(fit, "at long, net binary, seen double")
+    found = sorted(nets.groupBy("at").applyInArrow(mean, "at long, net binary").collect())
+    return np.frombuffer(b"".join(r.net for r in found), np.float32)
 
 
-def forward(ids: np.ndarray, at: np.ndarray, weights: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and class probabilities for the gaps at ``at``."""
-    left, out, bias = weights
-    hidden = np.tanh(reduce(np.add, (left[k][ids[at + d]] for k, d in enumerate(AROUND))))
-    scores = hidden @ out + bias
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
-    return hidden, scores
-
-
-def train(ids: np.ndarray, at: np.ndarray, flat: np.ndarray, rate: float, batch: int = 32) -> None:
-    """One pass of stochastic gradient descent over the gaps at ``at``, changing ``flat``."""
-    weights = left, out, bias = unpack(flat)
-    for some in np.split(at, range(batch, len(at), batch)):
-        hidden, error = forward(ids, some, weights)
-        error[np.arange(len(some)), ids[some]] -= 1
-        error *= rate / batch
-        back = (error @ out.T) * (1 - hidden * hidden)
-        out -= hidden.T @ error
-        bias -= error.sum(axis=0)
-        for k, d in enumerate(AROUND):
-            np.subtract.at(left[k], ids[some + d], back)
-
-
-def log_likelihood(ids: np.ndarray, weights: list[np.ndarray], chunk: int = 4096) -> float:
-    """Sum of the log-probabilities of every word given the words on both sides."""
-    at = np.arange(2, len(ids) - 2)
-    total = 0.0
-    for some in np.split(at, range(chunk, len(at), chunk)):
-        chances = forward(ids, some, weights)[1][np.arange(len(some)), ids[some]]
-        total += float(np.log(np.maximum(chances, 1e-30), dtype=np.float64).sum())
-    return total
-
-
-def train_round(docs: DataFrame, frequent: list[bytes], start: np.ndarray, rate: float) -> np.ndarray:
-    """Train on every document from ``start`` and average the results, weighted by words seen."""
-    classes = WordClasses({w: i for i, w in enumerate(frequent)})
-
-    def fit(batches):
-        own, seen = start.copy(), 0
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                ids = word_classes(text, classes)
-                at = np.arange(2, len(ids) - 2)
-                train(ids, at, own, rate)
-                seen += len(at)
-        yield pa.RecordBatch.from_arrays([pa.array([own.tobytes()]), pa.array([float(seen)])], ["net", "seen"])
-
-    def merge(batches):
-        total, seen = np.zeros(len(start)), 0.0
-        for batch in batches:
-            for net, n in zip(*(c.to_pylist() for c in batch.columns)):
-                total += n * np.frombuffer(net, np.float32)
-                seen += n
-        mean = (total / seen).astype(np.float32) if seen else start
-        yield pa.RecordBatch.from_arrays([pa.array([mean.tobytes()]), pa.array([seen])], ["net", "seen"])
-
-    schema = "net binary, seen double"
-    texts = docs.select(F.col("text").cast("binary"))
-    nets, left = texts.mapInArrow(fit, schema), texts.rdd.getNumPartitions()
-    while left > 1:
-        left = -(-left // MERGED)
-        nets = nets.repartition(left).mapInArrow(merge, schema)
-    found = nets.first()
-    return np.frombuffer(found.net, np.float32) if found and found.seen else start
-
-
-def score_documents(docs: DataFrame, rounds: int = 2, rate: float = 1.0) -> DataFrame:
+def score_documents(docs: DataFrame, rounds: int = 2, rate: float = 0.1) -> DataFrame:
     """Pseudo-log-likelihood of every whole text of ``docs`` (doc_id, text).
 
     Word counts cover the whole corpus. Training takes every word of every document as a gap,
@@ -133,15 +207,26 @@ def score_documents(docs: DataFrame, rounds: int = 2, rate: float = 1.0) -> Data
     ``log_likelihood`` (natural logarithm, at most 0) and ``per_word``, its mean. A null or blank text has no
     words, likelihood 0 and a null mean. A null doc_id is passed on; other columns are not read.
     """
-    frequent = frequent_words(docs)
-    flat = start_weights()
-    for k in range(rounds):
-        flat = train_round(docs, frequent, flat, rate / (k + 1))
-    classes = WordClasses({w: i for i, w in enumerate(frequent)})
-
-    def score(text: bytes | None) -> tuple:
-        ids = word_classes(text, classes)
-        n, total = len(ids) - 4, log_likelihood(ids, unpack(flat))
-        return n, total, total / n if n else None
-
-    return map_texts(docs, score, "n_words long, log_likelihood double, per_word double")
+    frequent, total, others = vocabulary(docs)
+    numbers = {word.encode(): i for i, word in enumerate(frequent, 1)}
+    spelled, n = spelling(others), len(numbers) + 1
+    flat = new_network([total - sum(frequent.values()), *frequent.values()]).flat
+    texts = docs.select(F.col("text").cast("binary")).coalesce(max(1, total // (WORDS_EACH * n)))
+    for k in range(rounds if total else 0):
+        flat = train_round(texts, numbers, flat, rate / (k + 1))
+
+    def score(texts: list[bytes | None]) -> list[tuple]:
+        net = Network(n, flat)
+        ids, lengths, rare = number_words(texts, numbers)
+        chances = np.zeros(len(ids))
+        for a, some in windows(ids, 4 * net.batch):
+            chances[a + 2 : a + len(some) - 2] = predict(net, some)
+        found, at = [], 2
+        for length, text in zip(lengths, rare):
+            letters = np.frombuffer(text, np.uint8)
+            fit = float(chances[at : at + length].sum() + spelled[letters[:-1], letters[1:]].sum())
+            found.append((length, fit, fit / length if length else None))
+            at += length + 2
+        return found
+
+    return map_text_batches(docs, score, "n_words long, log_likelihood double, per_word double", ["doc_id"])

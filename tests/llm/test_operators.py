@@ -18,7 +18,7 @@ from pricecast.llm.mixing import mix_sources
 from pricecast.llm.packing import best_fit, pack_documents, plan_sequences
 from pricecast.llm.quality import clean_documents
 from pricecast.llm.repeats import remove_repeats
-from pricecast.llm.scoring import score_documents
+from pricecast.llm.scoring import score_documents, vocabulary
 from pricecast.llm.simhash import bucket_links, simhash, simhash_groups
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, n int, token string, copy int"
@@ -213,3 +213,21 @@ def test_short_texts_take_part_in_training(spark):
     mixed = [(-1 - i, f"{WORDS[2 * i]} {WORDS[(2 * i + 7) % 40]}") for i in range(20)]
     found = {r.doc_id: r.per_word for r in score_documents(spark.createDataFrame(docs + mixed, "doc_id long, text string")).collect()}
     assert np.mean([found[i] for i in range(20)]) > np.mean([found[-1 - i] for i in range(20)]) + 0.3
+
+
+def test_rare_words_are_told_apart(spark):
+    # Made-up words in fixed pairs; texts 101 and 103 have nonsense with the same endings.
+    rng = random.Random(4)
+    pairs = [(a + b, b + a) for a in WORDS[:20] for b in WORDS[20:40]]
+    docs = [(i, " ".join(w for _ in range(200) for w in rng.choice(pairs))) for i in range(60)]
+    docs += [(100, docs[0][1]), (101, " ".join(f"zq{w[-2:]}" if i % 9 == 0 else w for i, w in enumerate(docs[0][1].split())))]
+    once = list(dict.fromkeys("".join(rng.choices(WORDS, k=5)) for _ in range(300)))
+    docs += [(99, " ".join(once[1:])), (102, once[0]), (103, "xqzwxqzwxqzw" + once[0][-2:])]
+    found = {r.doc_id: r.per_word for r in score_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found[100] > found[101] + 0.1 and found[102] > found[103] + 0.1
+
+
+def test_vocabulary_grows_with_the_corpus(spark):
+    few, many = (spark.createDataFrame([(i, prose(i, 300)) for i in range(n)], "doc_id long, text string") for n in (2, 40))
+    more = many.withColumn("text", F.expr("concat(text, ' ', regexp_replace(text, '([a-z]+)', concat('$1', doc_id % 20)))"))
+    assert len(vocabulary(few)[0]) < len(vocabulary(more)[0]) > 160
