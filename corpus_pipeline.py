@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that repeat earlier ones; documents of which no full line is left go."""
+    """Take out lines that repeat earlier ones; documents of which no word is left go."""
     cleaned = dedup_lines(docs, keep=docs.columns).where("not emptied")
     return cleaned.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns])
 

@@ -178,7 +178,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5, kee
     some earlier line, in a document with a smaller doc_id or further up, have a Jaccard
     similarity of ``threshold`` or more with its own. Lines of fewer than ``min_words`` words stay, since they
     recur by chance. One row per input row: the columns ``keep``, with ``text`` without those lines; ``removed``,
-    their numbers from 0; and ``emptied``, whether no line of ``min_words`` words is left because of that. Rows equal
+    their numbers from 0; and ``emptied``, whether no word is left because of that. Rows equal
     in doc_id and text are one document and keep the same lines; null texts stay null; null doc_ids come first.
     Kept columns called removed or emptied are replaced.
     """
@@ -186,10 +186,10 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5, kee
     others = [docs[c].alias(f"kept{i}") for i, c in enumerate(keep) if c != "text"]
     gone = repeated_lines(identified(docs), threshold, min_words).groupBy(*ROW).agg(F.sort_array(F.collect_set("n")).alias("gone"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i))
-    long = F.exists(kept, lambda line: F.size(words(line)) >= min_words)
+    worded = F.exists(kept, lambda line: F.size(words(line)) > 0)
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return identified(docs, *others).join(gone, ROW, "left").select(
         *[(text if c == "text" else F.col(f"kept{i}")).alias(c) for i, c in enumerate(keep)],
         F.coalesce("gone", F.array().cast("array<int>")).alias("removed"),
-        (F.col("gone").isNotNull() & ~long).alias("emptied"),
+        (F.col("gone").isNotNull() & ~worded).alias("emptied"),
     )

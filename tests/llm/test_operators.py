@@ -101,6 +101,14 @@ def test_lines_match_brute_force(spark):
     assert {(r.doc_id, n) for r in found for n in r.removed} == want
 
 
+def test_documents_with_short_lines_left_are_not_emptied(spark):
+    line = prose(6, 12)
+    docs = [(1, line), (2, f"{line}\nroses red\nviolets blue"), (3, f"{line}\n \n")]
+    found = {r.doc_id: r for r in dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert [found[i].emptied for i in (1, 2, 3)] == [False, False, True]
+    assert found[2].text == "roses red\nviolets blue"
+
+
 def test_repeats_keep_first_and_give_places(spark):
     passage = prose(9, 20)
     docs = [(1, "One. " + passage), (2, "Two. " + passage + " Three."), (3, None)]
