@@ -151,7 +151,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, classes: Column, threshold:
     return pairs.join(xs, "x").join(ys, "y").where(enough).select("x", "y")
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 1) -> DataFrame:
     """Places (id, version, n) of all lines to remove, each with an earlier line it repeats (``first``)."""
     classes, n_words = word_classes(docs)
     lines = numbered_lines(docs, min_words)
@@ -171,13 +171,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5)
     return copies.select(*PLACE, "first").union(nearly)
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 5, keep: Sequence[str] = ("doc_id", "text")) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 1, keep: Sequence[str] = ("doc_id", "text")) -> DataFrame:
     """Documents without the lines that repeat or nearly repeat an earlier line.
 
     ``docs`` has doc_id (a whole number) and text. A line goes if the words of
     some earlier line, in a document with a smaller doc_id or further up, have a Jaccard
-    similarity of ``threshold`` or more with its own. Lines of fewer than ``min_words`` words stay, since they
-    recur by chance. One row per input row: the columns ``keep``, with ``text`` without those lines; ``removed``,
+    similarity of ``threshold`` or more with its own. Lines of fewer than ``min_words`` words stay;
+    by default those without any. One row per input row: the columns ``keep``, with ``text`` without those lines; ``removed``,
     their numbers from 0; and ``emptied``, whether no word is left because of that. Rows equal
     in doc_id and text are one document and keep the same lines; null texts stay null; null doc_ids come first.
     Kept columns called removed or emptied are replaced.

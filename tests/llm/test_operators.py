@@ -109,6 +109,12 @@ def test_documents_with_short_lines_left_are_not_emptied(spark):
     assert found[2].text == "roses red\nviolets blue"
 
 
+def test_short_lines_are_compared_too(spark):
+    docs = [(1, "Read more\n\nHome"), (2, "Home\n\nmore Read\nRead less"), (3, "Read more now\nHome")]
+    found = {r.doc_id: r.removed for r in dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {1: [], 2: [0, 2], 3: [1]}
+
+
 def test_repeats_keep_first_and_give_places(spark):
     passage = prose(9, 20)
     docs = [(1, "One. " + passage), (2, "Two. " + passage + " Three."), (3, None)]
