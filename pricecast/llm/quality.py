@@ -1,8 +1,8 @@
 """Line-first cleaning of web text.
 
 Every line is judged on its own: lines without an end of sentence, menus and
-notices go. A document is rejected if too much of its own text goes, notices not
-counted, or if it is very short or repeats itself.
+notices go. A document is rejected if too much of its text goes, notices
+included, or if it is very short or repeats itself.
 """
 
 from __future__ import annotations
@@ -69,11 +69,10 @@ def judge_text(text: bytes | None, rules: QualityRules = QualityRules()) -> tupl
     text = text or b""
     found = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
-    own = [line for line in lines if not is_notice(line)]
-    passed = [line for line in own if is_prose(line, rules)]
+    passed = [line for line in lines if not is_notice(line) and is_prose(line, rules)]
     repeated = repeated_words(found)
     failed = len(found) < rules.min_words or 100 * repeated > rules.max_repeated_percent * len(found)
-    enough = bool(passed) and sum(map(len, passed)) >= rules.min_kept_share * sum(map(len, own))
+    enough = bool(passed) and sum(map(len, passed)) >= rules.min_kept_share * sum(map(len, lines))
     return (
         len(found),
         len(b"".join(found).decode("utf-8", "replace")),

@@ -16,7 +16,7 @@ from pricecast.llm.language import identify_languages, reference_texts
 from pricecast.llm.lines import dedup_lines
 from pricecast.llm.mixing import mix_sources
 from pricecast.llm.packing import best_fit, pack_documents, plan_sequences
-from pricecast.llm.quality import clean_documents
+from pricecast.llm.quality import clean_documents, judge_text
 from pricecast.llm.repeats import remove_repeats
 from pricecast.llm.scoring import score_documents, vocabulary
 from pricecast.llm.simhash import bucket_links, simhash, simhash_groups
@@ -202,6 +202,14 @@ def test_quality_counts(spark):
     assert r.base_failed and not r.kept
 
 
+def test_texts_of_mostly_notices_are_rejected():
+    # Made-up notices around one made-up sentence.
+    notices = [f"{prose(40 + i, 15)} All rights reserved." for i in range(4)]
+    base_failed, kept = judge_text("\n".join([prose(39, 15), *notices]).encode())[5:7]
+    assert not base_failed and not kept
+    assert judge_text("\n".join([*(prose(50 + i, 15) for i in range(4)), notices[0]]).encode())[6]
+
+
 def test_languages_of_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     rest = F.crc32(F.col("doc_id").cast("string")) % 3
