@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.llm.chat import format_chats
+from pricecast.llm.divergence import audit_sources
 from pricecast.llm.language import identify_languages, reference_texts
 from pricecast.llm.lines import dedup_lines
 from pricecast.llm.mixing import mix_sources
@@ -16,6 +17,7 @@ from pricecast.llm.quality import clean_documents
 from pricecast.llm.repeats import remove_repeats
 from pricecast.llm.scoring import score_documents
 from pricecast.llm.simhash import simhash_groups
+from pricecast.llm.substrings import cut_repeated_strings
 from pricecast.sources.tables import read_table
 
 
@@ -74,3 +76,17 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def score_fluency(spark: SparkSession, folder: str) -> DataFrame:
     """How well the words of every document fit together, by a network trained on all documents."""
     return score_documents(read_table(spark, folder, "documents"))
+
+
+def audit_document_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabularies of a language's sources lie apart, and the terms that mark each source."""
+    return audit_sources(read_table(spark, folder, "documents"))
+
+
+def report_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much of it belongs to strings of 400 bytes found elsewhere too, and a digest of the rest."""
+    found = cut_repeated_strings(read_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
