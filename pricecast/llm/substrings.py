@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -120,8 +121,11 @@ def repeats_of_strings(texts: DataFrame, length: int) -> DataFrame:
     strings = map_texts(texts.withColumnRenamed("piece", "text"), hashes, "strings array<struct<h1: long, h2: long>>", keys)
     strings = strings.select(*keys, F.posexplode("strings").alias("from", "h")).select(*keys, "from", "h.*")
     repeated = strings.groupBy("h1", "h2").agg(F.sum("copies").alias("n")).where("n > 1")
-    found = strings.join(repeated, ["h1", "h2"]).select("anchor", "digest", F.col("from").cast("long").alias("from"))
-    return found.withColumn("to", F.col("from") + length)
+    found = strings.join(repeated, ["h1", "h2"]).select("anchor", "digest", F.col("from").cast("long").alias("from")).distinct()
+    # Neighbouring strings have the same distance to their rank, and become one span.
+    stretch = F.col("from") - F.row_number().over(W.partitionBy("anchor", "digest").orderBy("from"))
+    spans = found.withColumn("stretch", stretch).groupBy("anchor", "digest", "stretch")
+    return spans.agg(F.min("from").alias("from"), (F.max("from") + length).alias("to")).drop("stretch")
 
 
 def repeated_spans(docs: DataFrame, length: int, anchor_length: int = 64) -> DataFrame:
@@ -145,9 +149,10 @@ def repeated_spans(docs: DataFrame, length: int, anchor_length: int = 64) -> Dat
     else:
         texts = checkpointed(texts)
         found = repeats_of_anchors(texts.where("crowded is null"), length).union(repeats_of_strings(texts.where("crowded"), length))
-    found = places.join(found, ["anchor", "digest"])
-    spans = F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
-    return found.groupBy(*ROW).agg(F.collect_set(spans).alias("spans"))
+    # A piece is short, so that its spans fit in one row; each copy then joins with one row.
+    found = found.groupBy("anchor", "digest").agg(F.collect_set(F.struct("from", "to")).alias("found"))
+    moved = F.transform("found", lambda s: F.struct((F.col("start") + s["from"]).alias("start"), (F.col("start") + s["to"]).alias("end")))
+    return places.join(found, ["anchor", "digest"]).select(*ROW, moved.alias("spans")).groupBy(*ROW).agg(F.flatten(F.collect_set("spans")).alias("spans"))
 
 
 def cut_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
