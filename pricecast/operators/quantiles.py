@@ -26,6 +26,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricecast.operators.joins import bounded_broadcast
+from pricecast.sources.storage import checkpointed
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -55,7 +58,9 @@ def exact_quantiles(
         *[F.when(small, F.col("_min")).otherwise(F.col("_a")[i]).alias(f"_lo{i}") for i in range(k)],
         *[F.when(small, F.col("_max")).otherwise(F.col("_a")[k + i]).alias(f"_hi{i}") for i in range(k)],
     )
-    joined = valid.join(stats, keys)
+    # With few groups the brackets go to the rows, not the rows to the groups, some of which hold most rows.
+    stats = checkpointed(stats)
+    joined = valid.join(bounded_broadcast(stats), keys)
     below = joined.groupBy(*keys).agg(
         *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_b{i}") for i in range(k)]
     )

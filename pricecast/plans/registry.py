@@ -3,13 +3,14 @@
 Training writes its models, fitted state, metrics, predictions and the
 cleaned training table under the shared storage folder, keyed by the input
 folder's files, their sizes and times of change, and the feature mode. Scoring jobs load the stored
-entry and train only when none exists; the training job always retrains and
-replaces it.
+entry and train only when none exists. The training job always retrains: every run has a folder
+of its own, and takes the place of the one before when its end is recorded. A stopped run changes nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,36 +33,31 @@ def registry_path(spark: SparkSession, folder: str, causal: bool) -> str:
     return f"{storage_root(spark)}/pricecast/models/{mode}-{key}"
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
+def latest_run(spark: SparkSession, path: str) -> str | None:
+    """Folder of the last training run that came to its end, if there is one."""
     try:
-        return not spark.read.parquet(f"{path}/complete").isEmpty()
+        last = spark.read.parquet(f"{path}/complete").agg(F.max_by("run", "ended")).first()[0]
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return False
+        return None
+    return f"{path}/{last}" if last else None
 
 
 def train_and_store(spark: SparkSession, folder: str, causal: bool = False) -> tuple[TrainedModels, DataFrame]:
     """Build the training table, train all models and store them."""
-    path = registry_path(spark, folder, causal)
-    table = build_training_table(Inputs(spark, folder).panel, causal=causal)
-    # Until training has ended, nothing under this path counts as complete.
-    spark.createDataFrame([], "done boolean").write.mode("overwrite").parquet(f"{path}/complete")
-    table.write.mode("overwrite").parquet(f"{path}/training_table")
-    table = spark.read.parquet(f"{path}/training_table")
-    trained = train_models(table, causal=causal)
-    save_trained(trained, path)
-    spark.range(1).write.mode("overwrite").parquet(f"{path}/complete")
-    # Keep the fitted models; read back only the saved tables, whose plans
-    # would otherwise recompute every prediction.
-    return TrainedModels(
-        trained.models,
-        trained.state,
-        spark.read.parquet(f"{path}/metrics"),
-        spark.read.parquet(f"{path}/predictions"),
-        trained.failures,
-        trained.selection,
-    ), table
+    path, run = registry_path(spark, folder, causal), f"run-{uuid.uuid4().hex}"
+    build_training_table(Inputs(spark, folder).panel, causal=causal).write.parquet(f"{path}/{run}/training_table")
+    trained = train_models(spark.read.parquet(f"{path}/{run}/training_table"), causal=causal)
+    save_trained(trained, f"{path}/{run}")
+    spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("ended")).write.mode("append").parquet(f"{path}/complete")
+    stored, table = load_run(spark, f"{path}/{run}", only=[])
+    # The saved tables are read back, since the plans of the others would compute every prediction again.
+    return TrainedModels(trained.models, trained.state, stored.metrics, stored.predictions, trained.failures, trained.selection), table
+
+
+def load_run(spark: SparkSession, run: str, only: Sequence[str] | None = None) -> tuple[TrainedModels, DataFrame]:
+    return load_trained(spark, run, only), spark.read.parquet(f"{run}/training_table")
 
 
 def trained_for(
@@ -71,7 +67,5 @@ def trained_for(
 
     ``only`` limits which stored models are loaded.
     """
-    path = registry_path(spark, folder, causal)
-    if _complete(spark, path):
-        return load_trained(spark, path, only), spark.read.parquet(f"{path}/training_table")
-    return train_and_store(spark, folder, causal)
+    run = latest_run(spark, registry_path(spark, folder, causal))
+    return load_run(spark, run, only) if run else train_and_store(spark, folder, causal)

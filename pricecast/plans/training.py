@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from pricecast.operators import cleaning
 from pricecast.operators.evaluate import TRAIN, champion_flags, chronological_split, evaluate_models
 from pricecast.operators.features import FEATURE_ORDER, add_features
+from pricecast.operators.quantiles import exact_quantiles
+from pricecast.plans.linear import LinearModel, PenalisedRegression
 from pricecast.sources.storage import checkpointed
 
 MODELS = ("random_forest", "boosted_trees", "ridge", "lasso", "elastic_net", "stochastic_boosting")
@@ -45,7 +47,6 @@ RIDGE_ALPHA = 10.0
 LASSO_ALPHA = 1.0
 ELASTIC_ALPHA = 1.0
 ELASTIC_L1_RATIO = 0.5
-LINEAR_MAX_ITER = 2000
 
 TRAIN_FLAG = "_is_train"
 
@@ -188,19 +189,20 @@ def select_features(
 # --- scaling -----------------------------------------------------------------------------
 
 
+def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict[str, list[float]]:
+    """Exact interpolated quantiles of each whole column, none of which is held by one task.
+
+    Columns without values are absent.
+    """
+    typed = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    found = exact_quantiles(typed.unpivot([], list(cols), "column", "value"), ["column"], "value", probs)
+    return {r["column"]: [r[f"q{i}"] for i in range(len(probs))] for r in found.collect()}
+
+
 def robust_stats(train: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float]]:
     """Median and IQR of each column over ``train`` (an IQR of 0 counts as 1)."""
-    q = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    row = train.agg(*[F.percentile(c, q).alias(f"q_{i}") for i, c in enumerate(cols)]).first()
-    out = {}
-    for i, c in enumerate(cols):
-        qs = row[f"q_{i}"]
-        if qs is None:
-            out[c] = (None, 1.0)
-            continue
-        iqr = qs[2] - qs[0]
-        out[c] = (qs[1], iqr if iqr != 0 else 1.0)
-    return out
+    quartiles = column_quantiles(train, cols, (0.25, 0.5, 0.75)) if cols else {}
+    return {c: (quartiles[c][1], (quartiles[c][2] - quartiles[c][0]) or 1.0) if c in quartiles else (None, 1.0) for c in cols}
 
 
 def apply_robust_scale(df: DataFrame, stats: dict[str, tuple[float | None, float]]) -> DataFrame:
@@ -223,27 +225,6 @@ def robust_scale_panel(panel: DataFrame, cols: Sequence[str], test_size: float =
 # --- models --------------------------------------------------------------------------------
 
 
-def linear_params(name: str, label_std: float, n_train: int) -> dict:
-    """MLlib settings that minimise the stated objectives exactly.
-
-    MLlib minimises (1/2n)·SSE + λ(α‖w‖₁ + (1 − α)/2·‖w‖²) on a label it
-    scales by its standard deviation σ, which is the same as an L1 weight of
-    λα and an L2 weight of λ(1 − α)/σ on the original label. So for L1 weight
-    l1 and L2 weight l2 we set λ = l1 + σ·l2 and α = l1 / λ.
-    """
-    if name == "ridge":
-        # SSE + alpha·‖w‖² equals 2n · ((1/2n)·SSE + (alpha/n)/2 · ‖w‖²).
-        l1, l2 = 0.0, RIDGE_ALPHA / n_train
-    elif name == "lasso":
-        l1, l2 = LASSO_ALPHA, 0.0
-    else:
-        l1 = ELASTIC_ALPHA * ELASTIC_L1_RATIO
-        l2 = ELASTIC_ALPHA * (1 - ELASTIC_L1_RATIO)
-    reg = l1 + label_std * l2
-    alpha = l1 / reg if reg > 0 else 0.0
-    return dict(regParam=reg, elasticNetParam=alpha)
-
-
 def make_estimator(name: str, label_std: float = 1.0, n_train: int = 1, gbt_rounds: int = 200):
     common = dict(featuresCol="features", labelCol="price", predictionCol="prediction")
     if name == "random_forest":
@@ -261,11 +242,16 @@ def make_estimator(name: str, label_std: float = 1.0, n_train: int = 1, gbt_roun
             maxIter=gbt_rounds, maxDepth=6, stepSize=0.05, subsamplingRate=0.8,
             minInstancesPerNode=10, featureSubsetStrategy="0.8", maxBins=255, seed=SEED, **common,
         )
-    if name not in LINEAR_MODELS:
+    if name == "lasso":
+        return PenalisedRegression(LASSO_ALPHA, 0.0)
+    if name == "elastic_net":
+        return PenalisedRegression(ELASTIC_ALPHA * ELASTIC_L1_RATIO, ELASTIC_ALPHA * (1 - ELASTIC_L1_RATIO))
+    if name != "ridge":
         raise ValueError(f"unknown model {name!r}")
+    # MLlib minimises (1/2n)·SSE + λ/2·‖w‖² on a label that it scales by its standard deviation, so that
+    # SSE + alpha·‖w‖² takes λ = alpha/n times that deviation.
     return LinearRegression(
-        fitIntercept=True, standardization=False, solver="normal", maxIter=LINEAR_MAX_ITER,
-        tol=1e-12, **linear_params(name, label_std, n_train), **common,
+        fitIntercept=True, standardization=False, solver="normal", regParam=label_std * RIDGE_ALPHA / n_train, **common
     )
 
 
@@ -274,8 +260,8 @@ MODEL_CLASSES = {
     "boosted_trees": GBTRegressionModel,
     "stochastic_boosting": GBTRegressionModel,
     "ridge": LinearRegressionModel,
-    "lasso": LinearRegressionModel,
-    "elastic_net": LinearRegressionModel,
+    "lasso": LinearModel,
+    "elastic_net": LinearModel,
 }
 
 
@@ -322,8 +308,8 @@ def fill_from_medians(df: DataFrame, medians: dict[str, float | None]) -> DataFr
 
 
 def pooled_medians(train: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
-    row = train.agg(*[F.percentile(c, F.lit(0.5)).alias(f"m_{i}") for i, c in enumerate(cols)]).first()
-    return {c: _nan_to_none(row[f"m_{i}"]) for i, c in enumerate(cols)}
+    medians = column_quantiles(train, cols, (0.5,)) if cols else {}
+    return {c: _nan_to_none(medians[c][0]) if c in medians else None for c in cols}
 
 
 def design(df: DataFrame, state: FittedState, scaled: bool) -> DataFrame:
@@ -430,17 +416,17 @@ IMPORTANCE_SCHEMA = "model string, feature string, importance double, rank int"
 
 
 def save_trained(trained: TrainedModels, folder: str) -> None:
-    """Save every model, the fitted state, failures, metrics and predictions under ``folder``."""
+    """Save every model, the fitted state, failures, metrics and predictions under the new ``folder``."""
     spark = trained.metrics.sparkSession
     for name, model in trained.models.items():
-        model.write().overwrite().save(f"{folder}/models/{name}")
+        model.save(f"{folder}/models/{name}")
     spark.createDataFrame([(trained.state.to_json(), json.dumps(trained.failures))], "state string, failures string") \
-        .coalesce(1).write.mode("overwrite").json(f"{folder}/state")
-    spark.createDataFrame(sorted(trained.failures.items()), "model string, error string").write.mode(
-        "overwrite"
-    ).parquet(f"{folder}/failures")
-    trained.metrics.write.mode("overwrite").parquet(f"{folder}/metrics")
-    trained.predictions.write.mode("overwrite").parquet(f"{folder}/predictions")
+        .coalesce(1).write.json(f"{folder}/state")
+    spark.createDataFrame(sorted(trained.failures.items()), "model string, error string").write.parquet(f"{folder}/failures")
+    # Metrics are taken from the saved predictions, so that every row is scored once.
+    trained.predictions.write.parquet(f"{folder}/predictions")
+    predictions = spark.read.parquet(f"{folder}/predictions")
+    model_metrics(predictions, list(trained.models)).write.parquet(f"{folder}/metrics")
 
 
 def load_trained(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> TrainedModels:

@@ -200,3 +200,26 @@ def test_forecast_freezes_exchange_rate(spark):
     trained = _fixed_linear(spark, "fx_return", 100.0, 100.0)
     out = fc.forecast_recursive(trained, _history(spark, 100.0), horizon=4).orderBy("step").collect()
     assert [round(r["prediction"], 6) for r in out] == [100.0] * 4
+
+
+def test_penalised_fits_are_optimal_on_the_training_table(spark, small_dir):
+    """The conditions are checked on the rows themselves, with sums of their own."""
+    from pricecast.plans.inputs import Inputs
+
+    folder = small_dir.replace("sf0.001", "sf0.01")
+    table = training.build_training_table(Inputs(spark, folder).panel)
+    trained = training.train_models(table.filter("split = 'train'"), models=["lasso", "elastic_net"])
+    assert not trained.failures
+    rows = training.reclean_by_split(table, training.FEATURE_ORDER).filter("split = 'train'")
+    data = np.array(
+        [(*r["features"], r["price"]) for r in training.design(rows, trained.state, scaled=True).select("features", "price").collect()]
+    )
+    x, y = data[:, :-1], data[:, -1]
+    for name, l1, l2 in (("lasso", 1.0, 0.0), ("elastic_net", 0.5, 0.5)):
+        model = trained.models[name]
+        w = model.coefficients.toArray()
+        residual = y - x @ w - model.intercept
+        slope = -((x - x.mean(axis=0)).T @ residual) / len(y) + l2 * w
+        off = np.where(w != 0, np.abs(slope + l1 * np.sign(w)), np.maximum(np.abs(slope) - l1, 0))
+        assert np.any(w != 0) and off.max() <= 1e-6 * l1, (name, off.max())
+        assert abs(residual.mean()) <= 1e-9 * np.abs(y).max()
