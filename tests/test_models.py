@@ -223,3 +223,60 @@ def test_penalised_fits_are_optimal_on_the_training_table(spark, small_dir):
         off = np.where(w != 0, np.abs(slope + l1 * np.sign(w)), np.maximum(np.abs(slope) - l1, 0))
         assert np.any(w != 0) and off.max() <= 1e-6 * l1, (name, off.max())
         assert abs(residual.mean()) <= 1e-9 * np.abs(y).max()
+
+
+def _gappy_history(spark):
+    """Made-up series: gaps between months, a rate that is missing for long, and one series shorter than a year."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for name, n in (("long", 40), ("no_rate_lately", 30), ("short", 7), ("never_a_rate", 15)):
+        months = sorted(rng.choice(70, n, replace=False))
+        for i, m in enumerate(months):
+            end = dt.date(2015 + (m + 1) // 12, (m + 1) % 12 + 1, 1) - dt.timedelta(days=1)
+            fx = None if name == "never_a_rate" or (name == "no_rate_lately" and i > 10) else float(5 + i)
+            rows.append((name, end, float(rng.uniform(50, 150)), float(rng.uniform(1, 9)), fx, 0.1, "train" if i < 0.8 * n else "holdout"))
+    return spark.createDataFrame(
+        rows, "series_id string, period date, price double, price_volatility double, fx double, fx_volatility double, split string"
+    )
+
+
+def test_state_gives_the_features_of_the_whole_history(spark):
+    from pricecast.operators.features import FEATURE_ORDER, add_features
+
+    history = _gappy_history(spark).drop("split")
+    everywhere = {(r["series_id"], r["period"]): r for r in add_features(history).collect()}
+    state = fc.forecast_state(history, F.lit(True))
+    assert state.groupBy("series_id", "origin").count().agg(F.max("count")).first()[0] <= 14
+    # Every row is taken for the month after the row before it.
+    after = state.filter("row = origin").withColumn("origin", F.col("origin") - 1).filter("origin >= 0")
+    found = add_features(state.union(after), ("series_id", "origin"), "row", "length").filter("row > origin").collect()
+    assert len(found) == len(everywhere) - 4
+    for r in found:
+        whole = everywhere[r["series_id"], r["period"]]
+        # The length of a series up to an origin is not that of the whole; what depends on it is left out here.
+        size = sum(name == r["series_id"] for name, _ in everywhere)
+        if r["length"] == size or r["length"] > 12:
+            assert [r[c] for c in FEATURE_ORDER if c != "t_norm"] == [whole[c] for c in FEATURE_ORDER if c != "t_norm"]
+
+
+def test_coverage_with_fixed_model(spark):
+    # Each prediction is half the month before plus ten; bounds are 19.6 times the root of the step.
+    trained = _fixed_linear(spark, "lag_1", 0.5, 10.0)
+    prices = [100.0, 60.0, 40.0, 90.0, 20.0]
+    ends = [D(2023, 1, 31), D(2023, 2, 28), D(2023, 3, 31), D(2023, 5, 31), D(2023, 6, 30)]
+    past = [("s", dt.date(2021 + i // 12, i % 12 + 1, 28), 100.0, "train") for i in range(20)]
+    rows = past + [("s", e, p, "train" if i == 0 else "holdout") for i, (e, p) in enumerate(zip(ends, prices))]
+    table = spark.createDataFrame([(s, e, p, 1.0, 5.0, 0.1, k) for s, e, p, k in rows],
+        "series_id string, period date, price double, price_volatility double, fx double, fx_volatility double, split string")
+    found = {r["step"]: (r["n"], r["n_covered"]) for r in fc.forecast_coverage(trained, table, horizon=5).collect()}
+    want = {}
+    for i, (start, price) in enumerate(zip(ends, prices)):
+        guess = price
+        for step in range(1, 6):
+            guess = 0.5 * guess + 10
+            month = start.month + step
+            for e, actual in zip(ends[i + 1:], prices[i + 1:]):
+                if e.month == month:
+                    n, hit = want.get(step, (0, 0))
+                    want[step] = n + 1, hit + (abs(actual - guess) <= 19.6 * step**0.5)
+    assert found == want
