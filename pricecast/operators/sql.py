@@ -5,7 +5,7 @@ views under their own names; tests run them in DuckDB and compare with the
 DataFrame operators.
 """
 
-from pricecast.sources.sql import CLEAN_QUOTES_CTE, DAILY_RATES_CTE, MONTHLY_CPI_CTE
+from pricecast.sources.sql import CLEAN_QUOTES_CTE, DAILY_RATES_CTE, MONTHLY_CPI_CTE, READ_QUOTES_CTE
 
 
 def _with(*ctes: str) -> str:
@@ -517,3 +517,49 @@ def _overview_part(table: str, cols: tuple[str, ...]) -> str:
 
 # Size, columns and fully blank rows of every raw input table.
 TABLE_OVERVIEW_SQL = "\nUNION ALL\n".join(_overview_part(t, c) for t, c in RAW_TABLE_COLUMNS.items())
+
+# Each monthly price at the close of its month, and now.
+PRICE_REVISIONS_SQL = "WITH latest AS (SELECT DISTINCT ON (quote_id, received_at) * FROM market_quotes)," + READ_QUOTES_CTE + """,
+stood AS (
+  SELECT *, last_day(date) AS period, last_day(date) + INTERVAL 1 DAY AS closed,
+    lead(received_at) OVER (PARTITION BY quote_id ORDER BY received_at) AS until
+  FROM judged_ok
+),
+closing AS (
+  SELECT series_id, period, quantile_cont(price, 0.5) AS closing_price, count(*) AS n_closing
+  FROM stood WHERE ok AND received_at < closed AND (until IS NULL OR until >= closed) GROUP BY 1, 2
+),
+final AS (
+  SELECT series_id, period, quantile_cont(price, 0.5) AS final_price, count(*) AS n_final
+  FROM stood WHERE ok AND until IS NULL GROUP BY 1, 2
+)
+SELECT series_id, period, closing_price, coalesce(n_closing, 0) AS n_closing, final_price, coalesce(n_final, 0) AS n_final,
+  100 * (final_price - closing_price) / nullif(closing_price, 0) AS revision_pct
+FROM closing FULL JOIN final USING (series_id, period)"""
+
+# Quotes outside 1.5 interquartile ranges of their series and month.
+PRICE_OUTLIERS_SQL = _with(CLEAN_QUOTES_CTE, """
+fences AS (
+  SELECT series_id, last_day(date) AS period, quantile_cont(price, 0.5) AS med,
+    quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3
+  FROM clean GROUP BY 1, 2
+)""") + """
+SELECT quote_id, series_id, market, date, price, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper,
+  price / nullif(med, 0) AS times_median
+FROM clean JOIN fences USING (series_id) WHERE period = last_day(date)
+  AND (price < q1 - 1.5 * (q3 - q1) OR price > q3 + 1.5 * (q3 - q1))"""
+
+# Past changes of each series over one to twelve calendar months.
+PRICE_RISK_SQL = _with(CLEAN_QUOTES_CTE, DAILY_RATES_CTE, PRICE_BARS_CTE, FX_BARS_CTE, PANEL_CTE, """
+prices AS (
+  SELECT series_id, period, 'ars' AS currency, price FROM panel
+  UNION ALL SELECT series_id, period, 'usd', price / nullif(fx, 0) FROM panel
+),
+pairs AS (
+  SELECT series_id, currency, CAST(m AS INT) AS months, a.period AS start, 100 * (b.price - a.price) / a.price AS pct
+  FROM prices a JOIN prices b USING (series_id, currency), range(1, 13) t(m)
+  WHERE b.period = last_day(a.period + to_months(CAST(m AS INT))) AND a.price <> 0 AND b.price IS NOT NULL
+)""") + """
+SELECT series_id, currency, months, count(*) AS n, quantile_cont(pct, 0.5) AS median_pct, quantile_cont(pct, 0.95) AS p95_pct,
+  max(pct) AS worst_pct, first(start ORDER BY pct DESC, start) AS worst_from, 100.0 * count(*) FILTER (WHERE pct > 0) / count(*) AS share_up_pct
+FROM pairs GROUP BY 1, 2, 3"""

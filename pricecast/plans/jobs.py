@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.operators import cleaning, evaluate, features, insights, profile, resample
+from pricecast.operators import cleaning, evaluate, features, insights, monitoring, profile, resample
 from pricecast.plans import baseline
 from pricecast.plans import forecast as fc
-from pricecast.plans import training
+from pricecast.plans import reports, training
 from pricecast.plans.registry import train_and_store, trained_for
 from pricecast.plans.inputs import Inputs
 from pricecast.sources import feed, quotes
@@ -586,6 +586,85 @@ def top_importances(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     return fc.top_importances(imp, trained.metrics, k)
 
 
+# --- reports on the trained models ---------------------------------------------------------
+
+
+def trained_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked, rounded and graded leaderboard of the six trained models per series."""
+    return reports.trained_leaderboard(trained_for(spark, folder, only=[])[0])
+
+
+def trained_holdout_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each holdout month's actual price beside every trained model's prediction and error."""
+    return reports.holdout_comparison(trained_for(spark, folder, only=[])[0])
+
+
+def publish_insights(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one JSON record per series with its market figures and best model, and return the rows."""
+    trained, table = trained_for(spark, folder, only=[])
+    out = new_run_dir(spark, "publish_insights")
+    reports.insights_with_models(market_insights(spark, folder), trained, table).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    reports.insight_records(rows).write.json(f"{out}/records")
+    return rows
+
+
+def forecast_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the champions' bounds hold the actual price, 1 to 12 months ahead."""
+    trained, table = trained_for(spark, folder)
+    return fc.forecast_coverage(trained, table)
+
+
+def monitor_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Series with missed predictions, poor recent accuracy, a new market regime or missing months."""
+    trained, _ = trained_for(spark, folder, causal=True, only=[])
+    return monitoring.series_checks(Inputs(spark, folder).panel, reports.champion_predictions(trained))
+
+
+def plan_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """When to buy what is needed in each of the next twelve months."""
+    return reports.plan_purchases(Inputs(spark, folder).panel, forecast_recursive(spark, folder, fc.MAX_HORIZON))
+
+
+def scenario_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Scenarios that name inputs no feature has, with the unknown names."""
+    unknown = fc.unknown_scenario_inputs(Inputs(spark, folder).raw("scenarios"))
+    return unknown.select("scenario", F.sort_array(F.array_distinct("unknown")).alias("unknown_names"))
+
+
+# --- data checks --------------------------------------------------------------------------
+
+
+def load_feed_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the quotes of delivered text files, and all other lines with their faults; return the quotes."""
+    out = new_run_dir(spark, "feed_quotes")
+    feed.judged_feed_quotes(Inputs(spark, folder).raw("feed_lines")).write.parquet(f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
+    lines.filter("size(faults) > 0").select("line_id", "file_name", "line_no", "text", "faults").write.parquet(f"{out}/quarantine")
+    lines.filter("size(faults) = 0").select("line_id", "file_name", "series_id", "market", "date", "price").write.parquet(f"{out}/quotes")
+    return spark.read.parquet(f"{out}/quotes")
+
+
+def price_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each monthly price has moved since its month closed."""
+    return monitoring.price_revisions(Inputs(spark, folder).raw("market_quotes"))
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes priced far from the others of their series and month."""
+    return monitoring.price_outliers(Inputs(spark, folder).clean)
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature's holdout values lie from its training values."""
+    return monitoring.feature_drift(Inputs(spark, folder).panel)
+
+
+def price_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each series rose within one to twelve months in the past."""
+    return monitoring.price_risk(Inputs(spark, folder).panel)
+
+
 # --- incremental ingestion ----------------------------------------------------------------
 
 UPSERT_CUTOFF = "2020-01-01 00:00:00"

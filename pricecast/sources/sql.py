@@ -5,12 +5,14 @@ own names, what a job returns. Tests run them in DuckDB and compare. The
 ``*_CTE`` pieces are shared named steps that other statements build on.
 """
 
-# Latest delivery per quote id, with product, date and price read.
-JUDGED_QUOTES_CTE = r"""
+LATEST_DELIVERY_CTE = """
 latest AS (
   SELECT * FROM market_quotes
   QUALIFY row_number() OVER (PARTITION BY quote_id ORDER BY received_at DESC) = 1
-),
+)"""
+
+# Product, date and price of the rows of ``latest``.
+READ_QUOTES_CTE = r"""
 parts AS (
   SELECT *,
     regexp_replace(fecha, '^\s+|\s+$', '', 'g') AS f,
@@ -42,6 +44,9 @@ judged_ok AS (
   FROM judged
 )"""
 
+# Latest delivery per quote id, with product, date and price read.
+JUDGED_QUOTES_CTE = LATEST_DELIVERY_CTE + "," + READ_QUOTES_CTE
+
 CLEAN_QUOTES_CTE = JUDGED_QUOTES_CTE + r""",
 clean AS (
   SELECT quote_id, series_id, market, date, price, received_at FROM judged_ok WHERE ok
