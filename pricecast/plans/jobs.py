@@ -21,7 +21,7 @@ from pricecast.sources import feed, quotes
 from pricecast.sources.storage import new_run_dir
 from pricecast.sources.tables import RAW_TABLES
 from pricecast.streaming.quotes import run_quote_ingest
-from pricecast.streaming.store import QuoteStore, alerts_from_bars
+from pricecast.streaming.store import QuoteBatches, alerts_from_bars
 
 SIDE_TEXT_COLUMNS = {
     "crop_stats": ("campania", "provincia", "departamento", "cultivo"),
@@ -671,43 +671,50 @@ UPSERT_CUTOFF = "2020-01-01 00:00:00"
 
 
 def upsert_clean_quotes(spark: SparkSession, folder: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
-    """Build the store from deliveries before ``cutoff``, then merge later ones.
+    """Keep deliveries before ``cutoff`` as a first batch, then add later ones.
 
-    Later deliveries are merged one calendar year of ``received_at`` at a
+    Later deliveries are added one calendar year of ``received_at`` at a
     time, the way yearly re-deliveries would arrive.
     """
     raw = Inputs(spark, folder).raw("market_quotes")
-    store = QuoteStore(spark, new_run_dir(spark, "clean_quotes_store"))
+    batches = QuoteBatches(spark, new_run_dir(spark, "clean_quotes_batches"))
     cut = F.lit(cutoff).cast("timestamp_ntz")
     received = F.col("received_at").cast("timestamp_ntz")
-    store.merge(raw.filter(received < cut), keep_bars=False)
+    batches.add(raw.filter(received < cut), 0)
     later = raw.filter(received >= cut)
     # The distinct delivery years: a few small integers.
     years = sorted(r["y"] for r in later.select(F.year("received_at").alias("y")).distinct().collect())
     for y in years:
-        store.merge(later.filter(F.year("received_at") == y), keep_bars=False)
-    return store.clean()
+        batches.add(later.filter(F.year("received_at") == y), y)
+    return batches.clean()
 
 
-def _streamed_store(spark: SparkSession, folder: str, keep_bars: bool) -> QuoteStore:
-    # A pattern is read alike whether the table is one file or a folder of part files.
+YEARS_PER_DELIVERY = 4
+
+
+def _streamed_quotes(spark: SparkSession, folder: str) -> QuoteBatches:
+    """Land the quotes a few years of arrival at a time, and let the stream take up each delivery before the next."""
     root = new_run_dir(spark, "quote_stream")
-    store = QuoteStore(spark, f"{root}/store")
-    return run_quote_ingest(
-        spark, f"{folder}/market_quotes.parque[t]", store, f"{root}/checkpoint", keep_bars=keep_bars
-    )
+    batches = QuoteBatches(spark, f"{root}/quotes")
+    raw = Inputs(spark, folder).raw("market_quotes")
+    delivery = F.floor(F.year("received_at") / YEARS_PER_DELIVERY)
+    # The distinct deliveries: a few small integers.
+    for n in sorted(r[0] for r in raw.select(delivery).distinct().collect()):
+        raw.filter(delivery == n).write.parquet(f"{root}/landing/{n}")
+        run_quote_ingest(spark, f"{root}/landing/*", batches, f"{root}/checkpoint")
+    return batches
 
 
 def stream_quote_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean quotes kept current by a stream of deliveries."""
-    return _streamed_store(spark, folder, keep_bars=False).clean()
+    return _streamed_quotes(spark, folder).clean()
 
 
 def stream_monthly_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly price bars revised as deliveries stream in."""
-    return _streamed_store(spark, folder, keep_bars=True).bars()
+    return _streamed_quotes(spark, folder).bars()
 
 
 def stream_price_alerts(spark: SparkSession, folder: str, threshold_pct: float = 3.0) -> DataFrame:
     """Month-on-month price alerts over the streamed bars."""
-    return alerts_from_bars(_streamed_store(spark, folder, keep_bars=True).bars(), threshold_pct)
+    return alerts_from_bars(_streamed_quotes(spark, folder).bars(), threshold_pct)

@@ -1,10 +1,9 @@
 """Structured Streaming jobs that keep the clean quotes, bars and alerts current.
 
 Quotes are read as a stream of delivered Parquet files. Each micro-batch is
-merged into a :class:`QuoteStore` with ``foreachBatch``; the checkpoint
-records which files were consumed, and because a merge is idempotent a
-batch replayed after a stop is harmless. No row is dropped for lateness:
-a late row or a correction simply revises the months it touches.
+added to :class:`QuoteBatches` with ``foreachBatch``; the checkpoint
+records which files were consumed, and a batch replayed after a stop is harmless.
+No row is dropped for lateness: a late row or a correction revises its months.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from pricecast.streaming.store import QuoteStore
+from pricecast.streaming.store import QuoteBatches
 
 RAW_SCHEMA = StructType([
     StructField("quote_id", LongType()),
@@ -46,27 +45,22 @@ def quote_stream(
 def run_quote_ingest(
     spark: SparkSession,
     source: str,
-    store: QuoteStore,
+    batches: QuoteBatches,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    keep_bars: bool = True,
     file_glob: str | None = None,
-) -> QuoteStore:
-    """Consume everything available under ``source`` into ``store`` and stop.
+) -> QuoteBatches:
+    """Consume everything available under ``source`` into ``batches`` and stop.
 
     Restarting with the same ``checkpoint`` resumes after the last committed
     micro-batch.
     """
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        store.merge(batch, keep_bars=keep_bars)
-
     query = (
         quote_stream(spark, source, max_files_per_trigger, file_glob)
-        .writeStream.foreachBatch(merge)
+        .writeStream.foreachBatch(batches.add)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return store
+    return batches

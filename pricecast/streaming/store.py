@@ -1,194 +1,62 @@
-"""A clean-quotes table that later deliveries are merged into by ``quote_id``.
-
-The store keeps, for every quote id, its latest counted delivery, typed and
-judged: clean rows have no fault ``reason``, quarantined rows have one. The
-clean and quarantine tables are the two halves of that one table, so they
-always stay in step, and a correction that makes a quote unreadable moves it
-from one to the other.
-
-Rows are hash-bucketed by ``quote_id``. The store can also keep the clean
-quotes by month, with monthly price bars. A merge writes new versions of just
-the buckets its batch touches and of the months whose quotes changed (the
-months of the old and the new versions), and so revises emitted months on late
-rows and corrections.
-
-Nothing in use is ever overwritten. Every version has a folder of its own, and
-a merge takes effect when one small file is added to the log that says which
-version of each part holds. A merge stopped at any point before that leaves
-the tables as they were, and its batch can simply be applied again. Applying a
-batch twice, or batches in another order, gives the same tables. One job may
-merge into a store at a time.
+"""Clean quotes kept up to date from batches of deliveries.
+
+Every batch is typed, judged and written as plain Parquet files. What holds now is worked out when it is read: of each quote the
+latest delivery counts, whichever batch brought it. So late rows and corrections need no rewriting of earlier batches, batches
+may come in any order, and a batch that is written again after a stop changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from pricecast.functions.columns import month_end
 from pricecast.operators.insights import change_columns
 from pricecast.operators.resample import monthly_price_bars
-from pricecast.sources.quotes import CLEAN_COLUMNS, RAW_COLUMNS, judged_quotes
-from pricecast.sources.storage import checkpointed
+from pricecast.sources.quotes import CLEAN_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS, judged_quotes, latest_delivery
 
-STATE_COLUMNS = (
-    "quote_id", "series_id", "market", "date", "price", "received_at", "producto", "source_file",
-    "reason",
+STORED_SCHEMA = (
+    "quote_id bigint, series_id string, market string, date date, price double, received_at timestamp_ntz, "
+    "producto string, source_file string, reason string"
 )
-MIN_BUCKETS = 64
-ROWS_PER_BUCKET = 4_000_000
-#: One row per part that a merge changed; a part without a version has no rows any more.
-LOG_SCHEMA = "merge long, buckets int, section string, part string, version string"
-
-
-@dataclass
-class Contents:
-    """What a store holds: the number of merges and buckets, and the version of every part of each section."""
-
-    merges: int
-    buckets: int
-    versions: dict[str, dict[str, str]]
 
 
 @dataclass
-class QuoteStore:
-    """Path and settings of one stored clean-quotes table.
-
-    ``buckets`` is the least number of buckets; their number doubles as the table grows.
-    """
+class QuoteBatches:
+    """A folder of quote batches."""
 
     spark: SparkSession
     root: str
-    buckets: int = MIN_BUCKETS
 
-    def contents(self) -> Contents:
-        """The parts in use: as many small rows as there are buckets and months."""
+    def add(self, raw_batch: DataFrame, batch_id: int) -> None:
+        """Write a batch of raw delivered rows."""
+        judged = judged_quotes(raw_batch.select(*RAW_COLUMNS)).select(*QUARANTINE_COLUMNS)
+        judged.withColumn("received_at", F.col("received_at").cast("timestamp_ntz")).write.mode("append").parquet(f"{self.root}/batch={batch_id}")
+
+    def latest(self) -> DataFrame:
+        """The latest delivery of every quote; those that could not be read have a ``reason``."""
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log")
+            stored = self.spark.read.schema(STORED_SCHEMA).parquet(self.root)
         except AnalysisException as error:
-            # Only a store that was never written counts as empty; a damaged one must not be overwritten.
+            # A folder without any batch is empty; any other trouble must not pass for that.
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return Contents(0, 0, {})
-        latest = log.groupBy("section", "part").agg(F.max_by(F.struct("merge", "buckets", "version"), "merge").alias("last"))
-        rows = latest.select("section", "part", "last.*").collect()
-        last = max(rows, key=lambda r: r["merge"], default=None)
-        versions: dict[str, dict[str, str]] = {}
-        for r in rows:
-            if r["version"] is not None:
-                versions.setdefault(r["section"], {})[r["part"]] = r["version"]
-        return Contents(last["merge"], last["buckets"], versions) if last else Contents(0, 0, {})
-
-    def _section(self, held: Contents, section: str, key: str, only: Collection[str] | None = None) -> DataFrame | None:
-        """The parts of a section (all, or those in ``only``), or None if there are none."""
-        base = f"{self.root}/{section}"
-        parts = held.versions.get(section, {})
-        paths = [f"{base}/version={v}/{key}={p}" for p, v in sorted(parts.items()) if only is None or p in only]
-        return self.spark.read.option("basePath", base).parquet(*paths).drop("version") if paths else None
-
-    def _write(self, df: DataFrame, section: str, key: str, version: str, replaced: Collection[str]) -> list[tuple]:
-        """Write ``df`` as a new version of the ``replaced`` parts; return the log's entries for them."""
-        path = f"{self.root}/{section}/version={version}"
-        df.write.partitionBy(key).parquet(path)
-        there = self.spark.read.schema(df.schema).parquet(path).select(F.col(key).cast("string")).distinct().collect()
-        written = {r[0] for r in there}
-        return [(section, part, version if part in written else None) for part in sorted(replaced)]
-
-    def state(self, held: Contents | None = None, only: Collection[str] | None = None) -> DataFrame:
-        """The latest delivery of every quote, clean or not."""
-        df = self._section(held or self.contents(), "state", "bucket", only)
-        return self.spark.createDataFrame([], judged_quotes_schema()) if df is None else df.select(*STATE_COLUMNS)
+            stored = self.spark.createDataFrame([], STORED_SCHEMA)
+        return latest_delivery(stored.select(*QUARANTINE_COLUMNS))
 
     def clean(self) -> DataFrame:
         """The clean quotes table."""
-        return self.state().filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+        return self.latest().filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """Counted quotes with an empty product or unreadable date or price."""
-        return self.state().filter(F.col("reason").isNotNull())
+        return self.latest().filter(F.col("reason").isNotNull())
 
     def bars(self) -> DataFrame:
-        """Monthly price bars; computed from the clean quotes if the store does not keep them."""
-        computed = monthly_price_bars(self.clean())
-        kept = self._section(self.contents(), "bars", "period")
-        return computed if kept is None else kept.select(*computed.columns)
-
-    def _bucket_count(self, held: Contents, batch: DataFrame) -> int:
-        """Buckets for the table with ``batch`` added: never fewer than before, so that each stays of bounded size."""
-        rows = self.state(held).count() + batch.count()
-        n = held.buckets or self.buckets
-        while n * ROWS_PER_BUCKET < rows:
-            n *= 2
-        return n
-
-    def merge(self, raw_batch: DataFrame, keep_bars: bool = True) -> None:
-        """Merge a batch of raw delivered rows into the store.
-
-        With ``keep_bars`` the monthly bars are revised too; a store does so for all its merges or for none.
-        """
-        held, version = self.contents(), f"v{uuid.uuid4().hex}"
-        batch = checkpointed(judged_quotes(raw_batch.select(*RAW_COLUMNS)).select(*STATE_COLUMNS))
-        buckets = self._bucket_count(held, batch)
-        bucket = bucket_of("quote_id", buckets)
-        if buckets == held.buckets:
-            # The touched bucket numbers: at most ``buckets`` small integers.
-            touched = {str(r[0]) for r in batch.select(bucket).distinct().collect()}
-        else:
-            touched = {str(i) for i in range(buckets)}
-        if batch.isEmpty():
-            return
-        current = self.state(held, touched)
-        # One exchange on the bucket serves both the latest-delivery aggregate
-        # (its keys include the bucket) and the partitioned write, so each
-        # bucket is written by a single task.
-        combined = current.unionByName(batch).withColumn("bucket", bucket).repartition("bucket")
-        others = [c for c in STATE_COLUMNS if c != "quote_id"]
-        merged = combined.groupBy("bucket", "quote_id").agg(
-            F.max_by(F.struct(*others), F.col("received_at")).alias("_row")
-        ).select("quote_id", *[F.col(f"_row.{c}").alias(c) for c in others], "bucket")
-        changes = self._write(merged, "state", "bucket", version, touched)
-        if keep_bars:
-            written = self.spark.read.schema(merged.schema).parquet(f"{self.root}/state/version={version}")
-            changes += self._revise_months(held, version, batch.select("quote_id").distinct(), current, written)
-        entries = [(held.merges + 1, buckets, *change) for change in changes]
-        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
-
-    def _revise_months(self, held: Contents, version: str, ids: DataFrame, before: DataFrame, after: DataFrame) -> list[tuple]:
-        """Write anew the months that the quotes ``ids`` left or entered, and their bars."""
-
-        def dated(quotes: DataFrame) -> DataFrame:
-            own = quotes.join(ids, "quote_id", "left_semi").filter(F.col("reason").isNull())
-            return own.select(*CLEAN_COLUMNS, month_end("date").alias("period"))
-
-        fresh = checkpointed(dated(after))
-        # The touched month ends: bounded by the length of the calendar.
-        periods = fresh.select("period").union(dated(before).select("period")).distinct().collect()
-        months = {str(r["period"]) for r in periods}
-        if not months:
-            return []
-        others = self._section(held, "by_month", "period", months)
-        if others is not None:
-            fresh = fresh.unionByName(others.join(ids, "quote_id", "left_anti"))
-        changes = self._write(fresh.hint("rebalance", "period"), "by_month", "period", version, months)
-        quotes = self.spark.read.schema(fresh.schema).parquet(f"{self.root}/by_month/version={version}")
-        return changes + self._write(monthly_price_bars(quotes.drop("period")), "bars", "period", version, months)
-
-
-def bucket_of(quote_id: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(quote_id), F.lit(buckets)).cast("int")
-
-
-def judged_quotes_schema() -> StructType:
-    return StructType.fromDDL(
-        "quote_id bigint, series_id string, market string, date date, price double, "
-        "received_at timestamp_ntz, producto string, source_file string, reason string"
-    )
+        """Monthly price bars of the clean quotes."""
+        return monthly_price_bars(self.clean())
 
 
 def alerts_from_bars(bars: DataFrame, threshold_pct: float = 3.0) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricecast.sources import feed, quotes
 from pricecast.streaming.quotes import run_quote_ingest
-from pricecast.streaming.store import QuoteStore, alerts_from_bars
+from pricecast.streaming.store import QuoteBatches, alerts_from_bars
 from pricecast.operators.resample import monthly_price_bars
 from pricecast.sources.tables import read_table
 from tests.conftest import assert_same_rows
@@ -84,7 +84,7 @@ def test_feed_decoding(spark):
 
 
 def _store(spark):
-    return QuoteStore(spark, tempfile.mkdtemp(prefix="store-", dir=spark.conf.get("spark.checkpoint.dir")), buckets=8)
+    return QuoteBatches(spark, tempfile.mkdtemp(prefix="store-", dir=spark.conf.get("spark.checkpoint.dir")) + "/quotes")
 
 
 def test_upsert_any_batches_equals_batch_ingest(spark, odd_dir):
@@ -94,9 +94,9 @@ def test_upsert_any_batches_equals_batch_ingest(spark, odd_dir):
     cuts = [0.0, 0.3, 0.55, 0.9, 1.01]
     parts = [raw.filter((F.col("_k") >= a) & (F.col("_k") < b)).drop("_k") for a, b in zip(cuts, cuts[1:])]
     random.Random(3).shuffle(parts)
-    for p in parts:
-        store.merge(p)
-    store.merge(parts[0])  # applying a batch again changes nothing
+    for i, p in enumerate(parts):
+        store.add(p, i)
+    store.add(parts[0], 0)  # applying a batch again changes nothing
     assert_same_rows(store.clean(), expected, ["quote_id"], rel=0, abs_tol=0)
     bars = monthly_price_bars(quotes.clean_quotes(raw.drop("_k"))).toPandas()
     assert_same_rows(store.bars(), bars, ["series_id", "period"], rel=1e-9, abs_tol=1e-9)
@@ -115,7 +115,7 @@ def test_stream_restart_resumes_without_loss(spark, small_dir):
         part.coalesce(3).write.mode("overwrite").parquet(f"{landing}/{tag}")
 
     store = _store(spark)
-    ckpt = f"{store.root}/checkpoint"
+    ckpt = f"{store.root}-checkpoint"
     deliver(first, "d1")
     run_quote_ingest(spark, landing + "/*", store, ckpt, max_files_per_trigger=1)
     deliver(second, "d2")
@@ -134,41 +134,30 @@ def _levels(store):
     return [(r["price"], r["n_quotes"]) for r in store.bars().orderBy("period").collect()]
 
 
-@pytest.mark.parametrize("stop_at", ["state", "by_month", "bars", "log"])
-def test_store_survives_a_stop_after_any_write(spark, monkeypatch, stop_at):
+@pytest.mark.parametrize("written", [False, True])
+def test_quotes_survive_a_stop_in_a_batch(spark, monkeypatch, written):
     first = _delivery(spark, (1, "05-01-24", "100", 1), (2, "06-01-24", "200", 1), (3, "01-03-24", "50", 1))
     # Quote 1 moves from January to February, and quote 3 becomes unreadable.
     second = _delivery(spark, (1, "05-02-24", "100", 2), (3, "01-03-24", "none", 2))
     store = _store(spark)
-    store.merge(first)
-    before = _levels(store)
-    assert before == [(150.0, 2), (50.0, 1)]
+    assert store.clean().collect() == []
+    store.add(first, 0)
+    before, after = [(150.0, 2), (50.0, 1)], [(200.0, 1), (100.0, 1)]
+    assert _levels(store) == before
 
     writer, parquet = type(first.write), type(first.write).parquet
 
     def stopping(self, path, *args, **kwargs):
-        if f"{store.root}/{stop_at}" in path:
-            if stop_at != "log":
-                parquet(self, path, *args, **kwargs)
-            raise InterruptedError(path)
-        return parquet(self, path, *args, **kwargs)
+        if written:
+            parquet(self, path, *args, **kwargs)
+        raise InterruptedError(path)
 
     with monkeypatch.context() as patched:
         patched.setattr(writer, "parquet", stopping)
         with pytest.raises(InterruptedError):
-            store.merge(second)
-    assert _levels(store) == before
-    assert store.clean().count() == 3
+            store.add(second, 1)
+    assert _levels(store) == (after if written else before)
 
-    store.merge(second)
-    assert _levels(store) == [(200.0, 1), (100.0, 1)]
+    store.add(second, 1)
+    assert _levels(store) == after
     assert [r["quote_id"] for r in store.quarantine().collect()] == [3]
-
-
-def test_store_gets_more_buckets_as_it_grows(spark, monkeypatch):
-    store = _store(spark)
-    store.merge(_delivery(spark, (1, "05-01-24", "100", 1)))
-    monkeypatch.setattr("pricecast.streaming.store.ROWS_PER_BUCKET", 1)
-    store.merge(_delivery(spark, *((i, "05-01-24", "100", 2) for i in range(1, 21))))
-    assert store.contents().buckets == 32
-    assert sorted(r["quote_id"] for r in store.clean().collect()) == list(range(1, 21))

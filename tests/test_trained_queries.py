@@ -69,3 +69,44 @@ def test_scenarios_and_requests(spark, small_dir, metrics):
     for r in answers:
         if r["status"] != "ok":
             assert r["step"] is None and r["prediction"] is None
+
+
+def test_leaderboard_and_comparison_agree_with_the_metrics(spark, small_dir, metrics):
+    board = jobs.trained_leaderboard(spark, small_dir).collect()
+    assert len(board) == len(metrics)
+    for series in {r["series_id"] for r in board}:
+        own = sorted((r for r in board if r["series_id"] == series), key=lambda r: r["position"])
+        assert [r["position"] for r in own] == list(range(1, len(own) + 1))
+        assert own[0]["champion"] and own[0]["grade"] == "champion" and not any(r["champion"] for r in own[1:])
+        mapes = [r["mape"] for r in own[1:] if r["mape"] is not None]
+        assert mapes == sorted(mapes)
+    compared = jobs.trained_holdout_comparison(spark, small_dir).toPandas().groupby("series_id")
+    for r in metrics:
+        mean_error = compared[f"{r['model']}_error"].mean()[r["series_id"]]
+        assert math.isclose(mean_error, r["mae"], rel_tol=1e-9)
+
+
+def test_published_insights_name_each_champion(spark, small_dir, metrics):
+    champions = {r["series_id"]: (r["model"], r["mape"]) for r in metrics if r["champion"]}
+    rows = jobs.publish_insights(spark, small_dir).collect()
+    assert {r["series_id"]: (r["best_model"], r["mape"]) for r in rows if r["best_model"]} == champions
+    assert all(r["models_trained"] == len(MODELS) and r["features_used"] > 0 and r["dataset_size"] > 0 for r in rows)
+
+
+def test_coverage_counts_every_origin(spark, small_dir, metrics):
+    held = {r["series_id"]: r["n_holdout"] for r in metrics}
+    found = jobs.forecast_coverage(spark, small_dir).collect()
+    for r in found:
+        assert 0 <= r["n_covered"] <= r["n"] <= held[r["series_id"]]
+        assert math.isclose(r["coverage_pct"], 100 * r["n_covered"] / r["n"])
+    assert {r["series_id"] for r in found} <= set(held)
+
+
+def test_purchases_never_cost_more_than_waiting(spark, small_dir, metrics):
+    rows = jobs.plan_purchases(spark, small_dir).orderBy("series_id", "need_period").collect()
+    assert len(rows) == 12 * len({r["series_id"] for r in metrics})
+    for before, r in zip([None, *rows], rows):
+        assert r["buy_price"] <= r["need_price"] and r["buy_period"] <= r["need_period"]
+        assert r["saving_pct"] >= 0 if r["need_price"] > 0 else r["saving_pct"] is None
+        if before and before["series_id"] == r["series_id"]:
+            assert r["buy_price"] <= before["buy_price"]
