@@ -32,10 +32,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest doc_id stays."""
-    first = simhash_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    unnamed = docs.where("doc_id is null")
-    return docs.join(first, "doc_id").select(*docs.columns).dropDuplicates(["doc_id"]).union(unnamed)
+    """Of each group of near-duplicates one document stays, the same on every run.
+
+    Rows are told apart by doc_id and text together. So texts that share an id, or have none, are documents of their own,
+    and of repeated rows one stays.
+    """
+    keys = {"row_key": F.xxhash64("doc_id", "text"), "row_check": F.xxhash64(F.lit(1), "doc_id", "text")}
+    groups = simhash_groups(docs.select(keys["row_key"].alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.withColumns(keys).join(first, "row_key").dropDuplicates(list(keys)).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
