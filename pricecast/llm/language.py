@@ -8,7 +8,6 @@ the reference estimates the text's length under that language; the shortest wins
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Sequence
 from functools import lru_cache
@@ -22,7 +21,6 @@ from pricecast.llm.texts import map_text_batches
 from pricecast.operators.joins import bounded_broadcast
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: Texts are parsed in blocks of so many characters, many blocks side by side.
 BLOCK, SIDE_BY_SIDE = 512, 8192
 PAD, GAP, OTHER = 0, 1, 2
@@ -132,7 +130,7 @@ def count_phrases(texts: list[str], references: tuple[str, ...]) -> np.ndarray:
 def judge_languages(texts: list[str | None], references: dict[str, str]) -> list[tuple[str, float]]:
     """The language of each text and how sure that is, from 0 to 1."""
     found = [(UNDETERMINED, 0.0)] * len(texts)
-    legible = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+    legible = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
     if not legible or not references:
         return found
     names = list(references)
