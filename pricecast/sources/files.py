@@ -1,8 +1,7 @@
 """Readers for delivered files: CSV with a header, ';'-separated quotes, raw text lines.
 
 The raw-lines reader keeps every line's bytes, so the per-file encoding
-decision of :mod:`pricecast.sources.feed` can be made on the original bytes
-(Spark's text reader would already have replaced invalid UTF-8).
+decision of :mod:`pricecast.sources.feed` can be made on the original bytes.
 """
 
 from __future__ import annotations
@@ -31,23 +30,18 @@ def scan_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id, file_name, line_no, raw``: every line of every file, as bytes.
 
-    Bytes are carried through Latin-1, which maps each byte to one character
-    and back, so no byte is lost. Line ends (``\\n`` or ``\\r\\n``) are removed.
-    Each file is one input row, so a single file must fit in a task.
+    Spark's text reader hands on the bytes of a line as they are, so a file of any size is read in several tasks. Lines are
+    numbered within each task's part of a file, and then moved by the number of lines in the parts before it.
+    Line ends (``\\n`` or ``\\r\\n``) are removed.
     """
-    files = spark.read.format("binaryFile").load(path).select(
-        F.col("path").alias("file_name"), F.decode("content", "ISO-8859-1").alias("_text")
-    )
-    lines = files.select(
-        "file_name", F.posexplode(F.split(F.col("_text"), "\n", -1)).alias("_pos", "_line")
-    )
-    # A final line end leaves one empty piece after it, which is not a line.
-    last = F.max("_pos").over(Window.partitionBy("file_name"))
-    lines = lines.withColumn("_last", last).filter(~((F.col("_pos") == F.col("_last")) & (F.col("_line") == "")))
-    line = F.regexp_replace("_line", "\r$", "")
-    return lines.select(
-        F.xxhash64("file_name", "_pos").alias("line_id"),
-        "file_name",
-        (F.col("_pos") + 1).cast("int").alias("line_no"),
-        F.encode(line, "ISO-8859-1").alias("raw"),
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_part"),
+        F.monotonically_increasing_id().alias("_order"), F.col("value").cast("binary").alias("raw"),
     )
+    part = Window.partitionBy("file_name", "_part")
+    earlier = Window.partitionBy("file_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = lines.groupBy("file_name", "_part").count().select("file_name", "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    numbered = lines.withColumn("_n", F.row_number().over(part.orderBy("_order"))).join(offsets, ["file_name", "_part"])
+    line_no = (F.col("_before") + F.col("_n")).cast("int")
+    whole = F.when(F.substring("raw", -1, 1) == F.lit(b"\r"), F.substring(F.col("raw"), F.lit(1), F.length("raw") - 1)).otherwise(F.col("raw"))
+    return numbered.select(F.xxhash64("file_name", line_no).alias("line_id"), "file_name", line_no.alias("line_no"), whole.alias("raw"))

@@ -43,3 +43,20 @@ def test_raw_lines_keep_bytes_and_decode_per_file(spark):
     assert sorted((r["mercado"], r["producto"], r["precio"]) for r in out) == [
         ("Cañadas", "Maíz", "100"), ("Cañadas", "Maíz", "300"), ("Cañadas", "Soja", "200"),
     ]
+
+
+def test_large_files_are_read_in_parts(spark):
+    d = _folder()
+    # Made-up lines with bytes of either encoding, empty lines and a last line without an end.
+    wanted = [(f"{i};Ca\u00f1adas;Ma\u00edz;{i}" * (i % 5)).encode("latin-1" if i % 2 else "utf-8") for i in range(3000)]
+    with open(os.path.join(d, "a.txt"), "wb") as f:
+        f.write(b"\n".join(wanted))
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = files.read_raw_lines(spark, d)
+        found = {r["line_no"]: bytes(r["raw"]) for r in lines.collect()}
+        assert spark.read.text(d).rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+    assert found == dict(enumerate(wanted, 1)) and lines.select("line_id").distinct().count() == len(wanted)
