@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.operators import cleaning, evaluate, features, insights, monitoring, profile, resample
+from pricecast.operators import cleaning, evaluate, features, insights, monitoring, names, profile, resample
 from pricecast.plans import baseline
 from pricecast.plans import forecast as fc
 from pricecast.plans import reports, training
@@ -645,6 +645,16 @@ def load_feed_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quotes")
 
 
+def unify_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return one name for all spellings of each product and market; write the clean quotes under these names."""
+    judged = Inputs(spark, folder).judged
+    out = new_run_dir(spark, "unify_names")
+    names.common_names(judged).write.parquet(f"{out}/names")
+    found = spark.read.parquet(f"{out}/names")
+    names.with_common_names(judged, found).write.parquet(f"{out}/quotes")
+    return found
+
+
 def price_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """How far each monthly price has moved since its month closed."""
     return monitoring.price_revisions(Inputs(spark, folder).raw("market_quotes"))
