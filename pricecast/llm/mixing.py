@@ -10,6 +10,7 @@ between tasks.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from pricecast.operators.joins import bounded_broadcast
@@ -26,17 +27,27 @@ def tempered_weights(volumes: DataFrame, exponent: float = 0.5) -> DataFrame:
     return volumes.select("source", F.pow("volume", F.lit(exponent)).alias("weight"))
 
 
-def poisson_table(rate: Column) -> Column:
-    """P(count <= k) for k = 0, 1, ... up to where the rest is below the resolution of a double."""
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 30).cast("int")
+def poisson_tables(rates: DataFrame) -> DataFrame:
+    """For each source (``of``) and its mean ``rate``, P(count <= k) for k = 0, 1, ... as the array ``table``.
 
-    def step(state: Column, k: Column) -> Column:
-        log_p = state["log_p"] + F.log(rate / k)
-        total = state["total"] + F.exp(log_p)
-        return F.struct(log_p.alias("log_p"), total.alias("total"), F.concat(state["table"], F.array(total)).alias("table"))
+    A table ends where the rest is below the resolution of a double. Both sums run along k, so the work grows with the rate.
+    """
+    last = F.ceil(F.col("rate") + 12 * F.sqrt("rate") + 30).cast("int")
+    steps = rates.select("of", "rate", F.explode(F.sequence(F.lit(0), last)).alias("k"))
+    upto = W.partitionBy("of").orderBy("k").rowsBetween(W.unboundedPreceding, W.currentRow)
+    log_p = F.sum(F.when(F.col("k") == 0, -F.col("rate")).otherwise(F.log(F.col("rate") / F.col("k")))).over(upto)
+    below = steps.withColumn("log_p", log_p).withColumn("below", F.sum(F.exp("log_p")).over(upto))
+    return below.groupBy("of").agg(F.sort_array(F.collect_list("below")).alias("table"))
+
+
+def how_many_reach(table: Column, drawn: Column) -> Column:
+    """How many entries of the sorted ``table`` are at most ``drawn``, found by halving."""
+    strides = F.array(*[F.lit(1 << i) for i in reversed(range(25))])
+
+    def stride(found: Column, size: Column) -> Column:
+        return F.when(F.get(table, found + size - 1) <= drawn, found + size).otherwise(found)
 
-    start = F.struct((-rate).alias("log_p"), F.exp(-rate).alias("total"), F.array(F.exp(-rate)).alias("table"))
-    return F.aggregate(F.sequence(F.lit(1), last), start, step, lambda state: state["table"])
+    return F.aggregate(strides, F.lit(0), stride)
 
 
 def uniform(seed: int, *columns: Column) -> Column:
@@ -66,15 +77,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, total: float
     all_weight = known.agg(F.sum("weight")).first()[0]
     share = F.col("weight") / F.lit(float(all_weight or 1))
     rate = F.when(F.col("volume") > 0, F.lit(float(total or 0)) * share / F.col("volume")).otherwise(F.lit(1.0))
-    tables = bounded_broadcast(known.select(F.col("source").alias("of"), poisson_table(rate).alias("table")))
+    tables = bounded_broadcast(checkpointed(poisson_tables(known.select(F.col("source").alias("of"), rate.alias("rate")))))
 
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c not in ("copy", "shuffle_key")]).alias("doc"))
     doc = F.col("doc")
     drawn = uniform(seed, doc["doc_id"], doc["text"], doc["source"])
-    count = F.size(F.filter("table", lambda below: below <= drawn))
     copies = (
         rows.join(tables, doc["source"].eqNullSafe(F.col("of")))
-        .select("doc", count.alias("n"))
+        .select("doc", "table", drawn.alias("drawn"))
+        .select("doc", how_many_reach(F.col("table"), F.col("drawn")).alias("n"))
         .where("n > 0")
         .select("doc", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("copy"))
     )
