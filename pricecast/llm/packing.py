@@ -27,6 +27,8 @@ from pricecast.llm.texts import map_texts
 from pricecast.sources.storage import checkpointed
 
 END_OF_TEXT = 0
+#: A text that contains this mark has a single token for it, numbered after all others.
+TEXT_MARK = "<|endoftext|>"
 #: How the vocabulary splits texts into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space around a space, where token boundaries depend on more than the next word.
@@ -40,7 +42,7 @@ class WordIds(dict):
         with open(tokenizer_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("file", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.most = most
+        self.most, self.mark = most, len(ranks).to_bytes(4, "little")
 
     def encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
@@ -59,6 +61,8 @@ def _word_ids(tokenizer_file: str) -> WordIds:
 
 def token_ids(text: str, known: WordIds) -> bytes:
     """Ids of a whole text. A byte-level vocabulary never joins across a space before a word, so words are looked up."""
+    if TEXT_MARK in text:
+        return known.mark.join(token_ids(part, known) for part in text.split(TEXT_MARK))
     if LOOSE_SPACE.search(text):
         return known.encode(text)
     first, *rest = text.split(" ")

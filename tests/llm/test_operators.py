@@ -15,7 +15,7 @@ from pricecast.llm.fingerprints import likeness, minhash_fingerprint
 from pricecast.llm.language import identify_languages, reference_texts
 from pricecast.llm.lines import dedup_lines
 from pricecast.llm.mixing import mix_sources
-from pricecast.llm.packing import best_fit, pack_documents, plan_sequences
+from pricecast.llm.packing import WordIds, best_fit, pack_documents, plan_sequences, token_ids
 from pricecast.llm.quality import clean_documents, judge_text
 from pricecast.llm.repeats import remove_repeats
 from pricecast.llm.scoring import score_documents, vocabulary
@@ -180,6 +180,15 @@ def test_packing_round_trip(spark):
         assert [a for a, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= 512
 
 
+def test_marks_inside_texts_have_one_token():
+    from tokenizers import Tokenizer
+
+    plain, known = Tokenizer.from_file(tokenizer("json")), WordIds(tokenizer())
+    # Made-up texts around the mark that ends a text.
+    for text in ("a<|endoftext|>b", "<|endoftext|>", " x  <|endoftext|> \n y <|endoftext|><|endoftext|>", "no <|endoftext| > here", ""):
+        assert np.frombuffer(token_ids(text, known), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_fitted_patterns_pack_as_well_as_best_fit():
     counts = np.bincount(np.random.default_rng(2).integers(1, 257, 20_000), minlength=257)
     runs, n = plan_sequences(counts), sum(times for _, times in best_fit(counts))
