@@ -23,12 +23,15 @@ def first_places(units: DataFrame, keys: list[str], place: list[str]) -> DataFra
     return units.groupBy(*keys).agg(F.min(F.struct(*place)).alias("first"), F.count("*").alias("copies"))
 
 
-def later_copies(units: DataFrame, keys: list[str], place: list[str]) -> DataFrame:
+def later_copies(units: DataFrame, keys: list[str], place: list[str], firsts: DataFrame | None = None) -> DataFrame:
     """The rows of ``units`` with an equal row at an earlier place, and that place as ``first``.
 
     Copies are counted before they are shuffled, and the copies of a frequent unit are looked up in parts.
+    ``firsts`` is what ``first_places`` gives for the units, if known already.
     """
-    firsts = first_places(units, keys, place).where("copies > 1")
+    if firsts is None:
+        firsts = first_places(units, keys, place)
+    firsts = firsts.where("copies > 1")
     spread = firsts.select(*keys, "first", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     parts = units.withColumn("part", F.pmod(F.hash(*place), F.lit(SPREAD)))
     return parts.join(spread, [*keys, "part"]).where(F.struct(*place) != F.col("first")).drop("part")

@@ -27,46 +27,53 @@ from pricecast.llm.texts import WORD_BREAK, words
 from pricecast.operators.joins import bounded_broadcast
 from pricecast.sources.storage import checkpointed
 
-#: Words are counted by so many low bits of their hash; a count's order of magnitude leads a word's number.
-SLOT_BITS = 12
-CLASS_BITS = 6
-#: More copies than this share of all words make a line frequent, which at most 50,000 lines can be.
-FREQUENT_SHARE = 2e-5
 PLACE = [*ROW, "n"]
 #: What the filters need to know of a line with a word at place ``at``.
-DATA = [*PLACE, "size", "at", "parity"]
+DATA = [*PLACE, "size", "at"]
+#: Numbers of words: the order of magnitude of their count, then so many bits of their hash.
+HASH_BITS = 56
+#: Word counts are kept in one slot per 128 bytes of text, but in no fewer and no more than so many bits' worth.
+MIN_SLOT_BITS, MAX_SLOT_BITS = 12, 24
+BLOCK_BITS = 12
 
 
-def word_classes(docs: DataFrame) -> tuple[Column, int]:
-    """How frequent words are over all texts, and the number of words.
+def line_words(line: Column) -> Column:
+    return F.array_remove(F.split(line, WORD_BREAK), "")
 
-    The array holds the order of magnitude of the count of all words whose hash ends in the same bits. That
-    keeps the order the same for all lines, and the array small whatever the number of words.
-    """
-    slot = F.xxhash64("word").bitwiseAND(F.lit((1 << SLOT_BITS) - 1)).cast("int").alias("slot")
-    found = docs.select(F.explode_outer(F.split("text", WORD_BREAK)).alias("word")).where("word != ''")
-    counts = {r["slot"]: r["count"] for r in found.groupBy(slot).count().collect()}
-    classes = ",".join(str((2 * counts.get(i, 0) ** 2).bit_length() // 2) for i in range(1 << SLOT_BITS))
-    return F.split(F.lit(classes), ",").cast("array<int>"), sum(counts.values())
 
+def slot_of(word: Column, bits: int) -> Column:
+    return F.hash(word).bitwiseAND(F.lit((1 << bits) - 1))
 
-def line_tokens(line: Column, classes: Column) -> Column:
-    """The different words of a line as numbers, rarest first."""
 
-    def token(h: Column) -> Column:
-        leading = F.get(classes, h.bitwiseAND(F.lit((1 << SLOT_BITS) - 1)).cast("int")).cast("long")
-        return F.shiftleft(leading, 63 - CLASS_BITS).bitwiseOR(F.shiftrightunsigned(h, CLASS_BITS + 1))
+def word_classes(docs: DataFrame) -> tuple[bytes, int]:
+    """The order of magnitude of word counts by slot, one ASCII character each, and the bits of a slot's number.
 
-    return F.sort_array(F.array_distinct(F.transform(F.transform(words(line), lambda w: F.xxhash64(w)), token)))
+    Words of one slot are counted together, so a word of class 0 occurs once in all texts. The number of slots
+    grows with the texts up to 16 million (16 MB). With more words than that the order is less exact and more lines are
+    compared; which lines are found stays the same.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max((size >> 7).bit_length(), MIN_SLOT_BITS), MAX_SLOT_BITS)
+    found = docs.select(F.explode_outer(F.split("text", WORD_BREAK)).alias("word")).where("word != ''")
+    counts = found.groupBy(slot_of(F.col("word"), bits).alias("slot")).count()
+    every = docs.sparkSession.range(1 << bits).select(F.col("id").cast("int").alias("slot"), F.lit(1).cast("long").alias("count"))
+    top = counts.union(every).groupBy("slot").agg(F.max("count").alias("count"))
+    letter = F.char(F.ceil(2 * F.log2("count")))
+    block = F.shiftright("slot", BLOCK_BITS).alias("block")
+    blocks = top.groupBy(block).agg(F.sort_array(F.collect_list(F.struct("slot", letter.alias("letter")))).alias("found"))
+    rows = blocks.select("block", F.array_join("found.letter", "").alias("letters")).collect()
+    return "".join(r.letters for r in sorted(rows)).encode("ascii"), bits
 
 
-def parity(tokens: Column) -> Column:
-    """64 bits that tell odd from even numbers of tokens; two sets differ in at least as many tokens as bits."""
+def line_tokens(line: Column, classes: bytes, bits: int) -> Column:
+    """The different words of a line as numbers, rarest first."""
 
-    def flip(bits: Column, token: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(F.lit(63)).cast("int")))
+    def token(word: Column) -> Column:
+        letter = F.substring(F.lit(classes), slot_of(word, bits) + 1, 1)
+        leading = F.shiftleft(F.ascii(letter.cast("string")).cast("long"), HASH_BITS)
+        return leading.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS))
 
-    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+    return F.sort_array(F.array_distinct(F.transform(line_words(line), token)))
 
 
 def needed_overlap(a: Column, b: Column, threshold: float) -> Column:
@@ -75,32 +82,37 @@ def needed_overlap(a: Column, b: Column, threshold: float) -> Column:
 
 
 def passes(x: str, y: str, threshold: float) -> Column:
-    """Whether two lines with a common word may be similar, by their sizes, the word's places and the parities."""
-    size, at, bits = ([F.col(f"{side}.{c}") for side in (x, y)] for c in ("size", "at", "parity"))
-    needed = needed_overlap(*size, threshold)
-    room = F.least(size[0] - at[0], size[1] - at[1])
-    return (room >= needed) & (F.bit_count(bits[0].bitwiseXOR(bits[1])) <= size[0] + size[1] - 2 * needed)
+    """Whether two lines with a common word may be similar, by their sizes and the word's places."""
+    size, at = ([F.col(f"{side}.{c}") for side in (x, y)] for c in ("size", "at"))
+    return F.least(size[0] - at[0], size[1] - at[1]) >= needed_overlap(*size, threshold)
+
+
+def prefix_size(size: Column, threshold: float) -> Column:
+    """How many of its rarest words a line must be looked up by."""
+    return (size - F.ceil(F.lit(threshold) * size - F.lit(1e-9)) + 1).cast("int")
+
 
+def hashed_lines(docs: DataFrame, threshold: float, min_words: int) -> DataFrame:
+    """Every line of at least ``min_words`` words: id, version, n from 0, and its set of words.
 
-def numbered_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every line of at least ``min_words`` words: id, version, n from 0, line, and its hashes h1 and h2."""
+    The set has two hashes s1 and s2, its ``size``, and in ``start`` its rarest words, one more than are looked up.
+    Words that occur once in all texts are null there, since no other line has them.
+    """
+    classes, bits = word_classes(docs)
     lines = docs.select(*ROW, F.posexplode_outer(F.split("text", "\n")).alias("n", "line"))
     lines = lines.where(F.col("line").rlike(rf"(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){{{min_words}}}"))
-    return lines.select("*", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
+    lines = lines.select(*PLACE, line_tokens(F.col("line"), classes, bits).alias("tokens"))
+    size = F.size("tokens")
+    start = F.slice("tokens", F.lit(1), prefix_size(size, threshold) + 1)
+    shared = F.transform(start, lambda token: F.when(token >= 1 << HASH_BITS, token.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")))
+    return lines.select(*PLACE, F.xxhash64("tokens").alias("s1"), F.xxhash64(F.lit(1), "tokens").alias("s2"), size.alias("size"), shared.alias("start"))
 
 
-def postings(lines: DataFrame, classes: Column, threshold: float) -> DataFrame:
-    """One row per line and word of its beginning: token, a hash of the next one, and the line's place and data."""
-    tokens = lines.select(*PLACE, line_tokens(F.col("line"), classes).alias("tokens"))
-    size = F.size("tokens")
-    length = (size - F.ceil(F.lit(threshold) * size - F.lit(1e-9)) + 1).cast("int")
-    start = F.transform(
-        F.slice("tokens", F.lit(1), length),
-        lambda token, i: F.struct(token.alias("token"), F.hash(F.get("tokens", i + 1)).alias("next")),
-    )
-    marked = tokens.select(*PLACE, size.alias("size"), parity(F.col("tokens")).alias("parity"), start.alias("start"))
-    rows = marked.select(*PLACE, "size", "parity", F.posexplode_outer("start").alias("at", "t"))
-    return rows.select("t.token", "t.next", *DATA).where("token is not null")
+def postings(sets: DataFrame, threshold: float) -> DataFrame:
+    """One row per set and word it is looked up by: token, the next one, and the place and data of the set's first line."""
+    rows = sets.select("first.*", "size", "start", F.posexplode_outer("start").alias("at", "token"))
+    rows = rows.where(F.col("token").isNotNull() & (F.col("at") < prefix_size(F.col("size"), threshold)))
+    return rows.select("token", F.coalesce(F.get("start", F.col("at") + 1), F.lit(-1)).alias("next"), *DATA)
 
 
 def place_of(side: str) -> Column:
@@ -124,7 +136,7 @@ def candidate_pairs(posts: DataFrame, threshold: float) -> DataFrame:
     That is the first line of x's family, those with the same two words in a row, if it passes the filters
     (``led``), and else every earlier line that does.
     """
-    posts = posts.where("token is not null").repartition("token")
+    posts = posts.repartition("token")
     family = W.partitionBy("token", "next").orderBy(*PLACE)
     own = posts.select(F.struct(*DATA).alias("x"), F.first(F.struct(*DATA)).over(family).alias("lead"), "token", "next")
     led = (place_of("lead") != place_of("x")) & passes("x", "lead", threshold)
@@ -139,11 +151,11 @@ def all_candidates(some: DataFrame, posts: DataFrame, threshold: float) -> DataF
     return earlier_lines(bounded_broadcast(checkpointed(own)), posts, threshold, "inner")
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, classes: Column, threshold: float) -> DataFrame:
+def similar_pairs(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose sets of words reach the threshold, compared in full."""
     wanted = pairs.select("x.*").union(pairs.select("y.*")).groupBy(*ROW).agg(F.collect_set("n").alias("ns"))
     found = docs.join(bounded_broadcast(checkpointed(wanted)), ROW).select(*ROW, F.split("text", "\n").alias("lines"), F.explode("ns").alias("n"))
-    tokens = line_tokens(F.get("lines", F.col("n")), classes)
+    tokens = F.array_distinct(F.transform(line_words(F.get("lines", F.col("n"))), lambda word: F.xxhash64(word)))
     found = checkpointed(found.select(F.struct(*PLACE).alias("place"), tokens.alias("tokens")))
     xs, ys = (found.select(F.col("place").alias(side), F.col("tokens").alias(f"{side}_tokens")) for side in "xy")
     common = F.size(F.array_intersect("x_tokens", "y_tokens"))
@@ -151,22 +163,30 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, classes: Column, threshold:
     return pairs.join(xs, "x").join(ys, "y").where(enough).select("x", "y")
 
 
+def near_repeats(sets: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a set's first line x and the first line y of a similar set, at least one for every x that has any."""
+    posts = postings(sets, threshold)
+    pairs = checkpointed(candidate_pairs(posts, threshold))
+    similar = checkpointed(similar_pairs(pairs.select("x", "y").distinct(), docs, threshold))
+    missed = checkpointed(pairs.where("led").select("x").distinct().join(similar, "x", "left_anti"))
+    if missed.isEmpty():
+        return similar
+    more = checkpointed(all_candidates(missed, posts, threshold).select("x", "y"))
+    return similar.union(checkpointed(similar_pairs(more, docs, threshold)))
+
+
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 1) -> DataFrame:
-    """Places (id, version, n) of all lines to remove, each with an earlier line it repeats (``first``)."""
-    classes, n_words = word_classes(docs)
-    lines = numbered_lines(docs, min_words)
-    copies = checkpointed(later_copies(lines.select(*PLACE, "h1", "h2"), ["h1", "h2"], PLACE))
-    frequent = copies.groupBy("h1", "h2", "first").count().where(F.col("count") > FREQUENT_SHARE * n_words).drop("count")
-    once = lines.join(F.broadcast(frequent), ["h1", "h2"], "left").where(F.col("first").isNull() | (F.col("first") == F.struct(*PLACE)))
-    copied = copies.select(F.struct(*PLACE).alias("x"))
-
-    with written_table(postings(once, classes, threshold), "line-postings") as posts:
-        pairs = checkpointed(candidate_pairs(posts, threshold).join(copied, "x", "left_anti"))
-        similar = checkpointed(similar_pairs(pairs.select("x", "y").distinct(), docs, classes, threshold))
-        missed = checkpointed(pairs.where("led").select("x").distinct().join(similar, "x", "left_anti"))
-        if not missed.isEmpty():
-            more = checkpointed(all_candidates(missed, posts, threshold).select("x", "y"))
-            similar = similar.union(checkpointed(similar_pairs(more, docs, classes, threshold)))
+    """Places (id, version, n) of all lines to remove, each with an earlier line it repeats (``first``).
+
+    Lines with the same set of words are joined with the first of them; only these firsts are searched for similar ones.
+    """
+    keys = ["s1", "s2"]
+    with written_table(hashed_lines(docs, threshold, min_words), "lines") as lines:
+        data = [F.first(c).alias(c) for c in ("size", "start")]
+        firsts = lines.groupBy(*keys).agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"), *data)
+        with written_table(firsts, "line-sets") as sets:
+            copies = checkpointed(later_copies(lines.select(*PLACE, *keys), keys, PLACE, sets))
+            similar = near_repeats(sets, docs, threshold)
     nearly = similar.groupBy("x").agg(F.min("y").alias("first")).select("x.*", "first")
     return copies.select(*PLACE, "first").union(nearly)
 
