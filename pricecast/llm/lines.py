@@ -29,7 +29,7 @@ from pricecast.sources.storage import checkpointed
 
 PLACE = [*ROW, "n"]
 #: What the filters need to know of a line with a word at place ``at``.
-DATA = [*PLACE, "size", "at"]
+DATA = [*PLACE, "size", "parity", "at"]
 #: Numbers of words: the order of magnitude of their count, then so many bits of their hash.
 HASH_BITS = 56
 #: Word counts are kept in one slot per 128 bytes of text, but in no fewer and no more than so many bits' worth.
@@ -76,15 +76,22 @@ def line_tokens(line: Column, classes: bytes, bits: int) -> Column:
     return F.sort_array(F.array_distinct(F.transform(line_words(line), token)))
 
 
+def parity(tokens: Column) -> Column:
+    """32 bits that tell odd from even numbers of tokens; two sets differ in at least as many tokens as bits."""
+    return F.aggregate(tokens, F.lit(0), lambda bits, token: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1), token.bitwiseAND(F.lit(31)).cast("int"))))
+
+
 def needed_overlap(a: Column, b: Column, threshold: float) -> Column:
     """Fewest common tokens with which sets of sizes ``a`` and ``b`` reach the threshold."""
     return F.ceil(F.lit(threshold / (1 + threshold)) * (a + b) - F.lit(1e-9))
 
 
 def passes(x: str, y: str, threshold: float) -> Column:
-    """Whether two lines with a common word may be similar, by their sizes and the word's places."""
-    size, at = ([F.col(f"{side}.{c}") for side in (x, y)] for c in ("size", "at"))
-    return F.least(size[0] - at[0], size[1] - at[1]) >= needed_overlap(*size, threshold)
+    """Whether two lines with a common word may be similar, by their sizes, the word's places and the parities."""
+    size, at, bits = ([F.col(f"{side}.{c}") for side in (x, y)] for c in ("size", "at", "parity"))
+    needed = needed_overlap(*size, threshold)
+    differing = F.bit_count(bits[0].bitwiseXOR(bits[1]).bitwiseAND(F.lit((1 << 32) - 1)))
+    return (F.least(size[0] - at[0], size[1] - at[1]) >= needed) & (differing <= size[0] + size[1] - 2 * needed)
 
 
 def prefix_size(size: Column, threshold: float) -> Column:
@@ -95,7 +102,7 @@ def prefix_size(size: Column, threshold: float) -> Column:
 def hashed_lines(docs: DataFrame, threshold: float, min_words: int) -> DataFrame:
     """Every line of at least ``min_words`` words: id, version, n from 0, and its set of words.
 
-    The set has two hashes s1 and s2, its ``size``, and in ``start`` its rarest words, one more than are looked up.
+    The set has two hashes s1 and s2, its ``size``, its ``parity`` and in ``start`` its rarest words, one more than are looked up.
     Words that occur once in all texts are null there, since no other line has them.
     """
     classes, bits = word_classes(docs)
@@ -105,12 +112,13 @@ def hashed_lines(docs: DataFrame, threshold: float, min_words: int) -> DataFrame
     size = F.size("tokens")
     start = F.slice("tokens", F.lit(1), prefix_size(size, threshold) + 1)
     shared = F.transform(start, lambda token: F.when(token >= 1 << HASH_BITS, token.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")))
-    return lines.select(*PLACE, F.xxhash64("tokens").alias("s1"), F.xxhash64(F.lit(1), "tokens").alias("s2"), size.alias("size"), shared.alias("start"))
+    hashes = F.xxhash64("tokens").alias("s1"), F.xxhash64(F.lit(1), "tokens").alias("s2")
+    return lines.select(*PLACE, *hashes, size.alias("size"), parity(F.col("tokens")).alias("parity"), shared.alias("start"))
 
 
 def postings(sets: DataFrame, threshold: float) -> DataFrame:
     """One row per set and word it is looked up by: token, the next one, and the place and data of the set's first line."""
-    rows = sets.select("first.*", "size", "start", F.posexplode_outer("start").alias("at", "token"))
+    rows = sets.select("first.*", "size", "parity", "start", F.posexplode_outer("start").alias("at", "token"))
     rows = rows.where(F.col("token").isNotNull() & (F.col("at") < prefix_size(F.col("size"), threshold)))
     return rows.select("token", F.coalesce(F.get("start", F.col("at") + 1), F.lit(-1)).alias("next"), *DATA)
 
@@ -182,7 +190,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 1)
     """
     keys = ["s1", "s2"]
     with written_table(hashed_lines(docs, threshold, min_words), "lines") as lines:
-        data = [F.first(c).alias(c) for c in ("size", "start")]
+        data = [F.first(c).alias(c) for c in ("size", "parity", "start")]
         firsts = lines.groupBy(*keys).agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"), *data)
         with written_table(firsts, "line-sets") as sets:
             copies = checkpointed(later_copies(lines.select(*PLACE, *keys), keys, PLACE, sets))
@@ -205,6 +213,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 1, kee
     keep = [c for c in keep if c not in ("removed", "emptied")]
     others = [docs[c].alias(f"kept{i}") for i, c in enumerate(keep) if c != "text"]
     gone = repeated_lines(identified(docs), threshold, min_words).groupBy(*ROW).agg(F.sort_array(F.collect_set("n")).alias("gone"))
+    gone = bounded_broadcast(checkpointed(gone))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i))
     worded = F.exists(kept, lambda line: F.size(words(line)) > 0)
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
