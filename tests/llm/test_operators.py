@@ -123,6 +123,14 @@ def test_repeats_keep_first_and_give_places(spark):
     assert found[2].text == "Two. Three." and [(r.start, r.end, r.first_doc_id) for r in found[2].removed] == [(5, 6 + len(passage), 1)]
 
 
+def test_short_repeats_go_only_as_part_of_a_passage(spark):
+    one, two, three = prose(21, 8), prose(22, 9), prose(23, 8)
+    docs = [(1, f"{one} {two} {three}"), (2, f"{one} {prose(24, 9)} {three}"), (3, f"{prose(25, 9)} {one} {two}"), (4, three)]
+    found = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert [found[i].text for i in (1, 2, 4)] == [docs[i - 1][1] for i in (1, 2, 4)]
+    assert found[3].text == prose(25, 9) + " " and len(found[3].removed) == 2
+
+
 def test_simhash_groups_match_brute_force(spark):
     rng = random.Random(3)
     texts = [prose(i % 12, 60).split() for i in range(60)]
