@@ -563,3 +563,26 @@ pairs AS (
 SELECT series_id, currency, months, count(*) AS n, quantile_cont(pct, 0.5) AS median_pct, quantile_cont(pct, 0.95) AS p95_pct,
   max(pct) AS worst_pct, first(start ORDER BY pct DESC, start) AS worst_from, 100.0 * count(*) FILTER (WHERE pct > 0) / count(*) AS share_up_pct
 FROM pairs GROUP BY 1, 2, 3"""
+
+HARVEST_AND_PRICES_SQL = _with(CLEAN_QUOTES_CTE, DAILY_RATES_CTE, FX_BARS_CTE, r"""
+named AS (
+  SELECT strip_accents(lower(trim(cultivo))) AS crop, CAST(left(trim(campania), 4) AS INT) AS year, produccion_t AS t, sup_cosechada_ha AS ha
+  FROM crop_stats WHERE trim(cultivo) <> '' AND regexp_full_match(trim(campania), '\d{4}/(\d{2}|\d{4})')
+    AND right(CAST(CAST(left(trim(campania), 4) AS INT) + 1 AS VARCHAR), length(trim(campania)) - 5) = substr(trim(campania), 6)
+),
+harvests AS (
+  SELECT crop, year, sum(t) AS production_t, 1000 * sum(t) FILTER (WHERE ha IS NOT NULL) / nullif(sum(ha) FILTER (WHERE t IS NOT NULL), 0) AS yield_kg_ha
+  FROM named GROUP BY 1, 2
+),
+sold AS (
+  SELECT crop, year(date - INTERVAL 2 MONTH) - 1 AS year, median(price / fx) AS usd_price, count(*) AS n_quotes
+  FROM clean JOIN fx_bars ON period = last_day(date) AND fx <> 0
+  JOIN (SELECT DISTINCT crop FROM named) ON starts_with(strip_accents(lower(series_id)) || ' ', crop)
+    AND NOT regexp_matches(substr(strip_accents(lower(series_id)), length(crop) + 1), '^[\p{L}\p{N}]')
+  GROUP BY 1, 2
+),
+seasons AS (SELECT * FROM harvests LEFT JOIN sold USING (crop, year))""") + """
+SELECT a.crop, a.year || '/' || right(CAST(a.year + 1 AS VARCHAR), 2) AS season, a.production_t, a.yield_kg_ha, a.usd_price,
+  coalesce(a.n_quotes, 0) AS n_quotes, 100 * (a.production_t - b.production_t) / nullif(b.production_t, 0) AS production_change_pct,
+  100 * (a.usd_price - b.usd_price) / nullif(b.usd_price, 0) AS price_change_pct
+FROM seasons a LEFT JOIN seasons b ON b.crop = a.crop AND b.year = a.year - 1"""

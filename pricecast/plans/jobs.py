@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.operators import cleaning, evaluate, features, insights, monitoring, names, profile, resample
+from pricecast.operators import cleaning, evaluate, features, harvest, insights, monitoring, names, profile, resample
 from pricecast.plans import baseline
 from pricecast.plans import forecast as fc
 from pricecast.plans import reports, training
@@ -675,6 +675,12 @@ def price_risk(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.price_risk(Inputs(spark, folder).panel)
 
 
+def harvest_and_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each crop's harvests beside the dollar prices of the months after them."""
+    inputs = Inputs(spark, folder)
+    return harvest.harvest_and_prices(inputs.raw("crop_stats"), inputs.clean, inputs.fx_bars)
+
+
 # --- incremental ingestion ----------------------------------------------------------------
 
 UPSERT_CUTOFF = "2020-01-01 00:00:00"

@@ -15,6 +15,7 @@ CASES = {
     "price_revisions": (jobs.price_revisions, osql.PRICE_REVISIONS_SQL, ["series_id", "period"], 1e-9),
     "price_outliers": (jobs.price_outliers, osql.PRICE_OUTLIERS_SQL, ["quote_id"], 1e-9),
     "price_risk": (jobs.price_risk, osql.PRICE_RISK_SQL, ["series_id", "currency", "months"], 1e-9),
+    "harvest_and_prices": (jobs.harvest_and_prices, osql.HARVEST_AND_PRICES_SQL, ["crop", "season"], 1e-9),
     "ingest_quotes": (jobs.ingest_quotes, ssql.CLEAN_QUOTES_SQL, ["quote_id"], 1e-12),
     "filter_product": (jobs.filter_product, ssql.MAIZE_QUOTES_SQL, ["quote_id"], 1e-12),
     "clean_dates": (jobs.clean_dates, ssql.DATE_READINGS_SQL, ["fecha"], 0),
