@@ -115,6 +115,16 @@ def test_short_lines_are_compared_too(spark):
     assert found == {1: [], 2: [0, 2], 3: [1]}
 
 
+def test_lines_leave_no_shuffle_files_of_their_steps(spark):
+    rows = [(i, f"{prose(i % 50, 12)}\n{prose(1000 + i, 12)}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = blocks.getAllFiles().size()
+    found = dedup_lines(docs)
+    assert blocks.getAllFiles().size() <= before
+    assert found.where(F.size("removed") > 0).count() == 350
+
+
 def test_repeats_keep_first_and_give_places(spark):
     passage = prose(9, 20)
     docs = [(1, "One. " + passage), (2, "Two. " + passage + " Three."), (3, None)]
