@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from pricecast.plans import jobs
+from pricecast.plans import jobs, registry
 from pricecast.plans.training import LINEAR_MODELS, MODELS
 
 
@@ -38,6 +38,20 @@ def test_fit_outputs_cover_the_training_table(spark, small_dir, metrics):
         assert bad == 0
 
 
+def test_a_single_model_is_trained_without_the_others(spark, small_dir, monkeypatch):
+    train, asked = registry.train_models, []
+
+    def noted(table, models=MODELS, **more):
+        asked.append(list(models))
+        return train(table, models, **more)
+
+    monkeypatch.setattr(registry, "latest_run", lambda *_: None)
+    monkeypatch.setattr(registry, "train_models", noted)
+    found = jobs.fit_elastic_net(spark, small_dir)
+    assert asked == [["elastic_net"]]
+    assert found.count() == jobs.build_training_table(spark, small_dir).count()
+
+
 def test_importances(spark, small_dir, metrics):
     imp = jobs.feature_importance(spark, small_dir).collect()
     for model in ("random_forest", "boosted_trees", "stochastic_boosting"):
