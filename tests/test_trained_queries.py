@@ -38,7 +38,8 @@ def test_fit_outputs_cover_the_training_table(spark, small_dir, metrics):
         assert bad == 0
 
 
-def test_a_single_model_is_trained_without_the_others(spark, small_dir, monkeypatch):
+@pytest.mark.parametrize("name", ["elastic_net", "random_forest"])
+def test_a_single_model_is_trained_without_the_others(spark, small_dir, monkeypatch, name):
     train, asked = registry.train_models, []
 
     def noted(table, models=MODELS, **more):
@@ -47,8 +48,8 @@ def test_a_single_model_is_trained_without_the_others(spark, small_dir, monkeypa
 
     monkeypatch.setattr(registry, "latest_run", lambda *_: None)
     monkeypatch.setattr(registry, "train_models", noted)
-    found = jobs.fit_elastic_net(spark, small_dir)
-    assert asked == [["elastic_net"]]
+    found = getattr(jobs, f"fit_{name}")(spark, small_dir)
+    assert asked == [[name]]
     assert found.count() == jobs.build_training_table(spark, small_dir).count()
 
 
