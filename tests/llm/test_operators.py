@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricecast.llm.chat import format_chats
 from pricecast.llm.fingerprints import likeness, minhash_fingerprint
-from pricecast.llm.language import identify_languages, reference_texts
+from pricecast.llm.language import _learned, identify_languages, reference_texts
 from pricecast.llm.lines import dedup_lines
 from pricecast.llm.mixing import mix_sources
 from pricecast.llm.packing import WordIds, best_fit, pack_documents, plan_sequences, token_ids
@@ -20,6 +20,7 @@ from pricecast.llm.quality import clean_documents, judge_text
 from pricecast.llm.repeats import remove_repeats
 from pricecast.llm.scoring import score_documents, vocabulary
 from pricecast.llm.simhash import bucket_links, simhash, simhash_groups
+from pricecast.llm.texts import GROUP_BYTES, map_text_batches
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, n int, token string, copy int"
 #: Made-up words; real texts are not needed here.
@@ -280,3 +281,18 @@ def test_vocabulary_grows_with_the_corpus(spark):
     few, many = (spark.createDataFrame([(i, prose(i, 300)) for i in range(n)], "doc_id long, text string") for n in (2, 40))
     more = many.withColumn("text", F.expr("concat(text, ' ', regexp_replace(text, '([a-z]+)', concat('$1', doc_id % 20)))"))
     assert len(vocabulary(few)[0]) < len(vocabulary(more)[0]) > 160
+
+
+def test_a_language_takes_no_memory_for_the_letters_of_others():
+    latin, han = "el precio del maiz sube " * 20, "".join(map(chr, range(0x4E00, 0x4E00 + 200)))
+    (_, alone), (_, beside) = (_learned(texts)[1][0] for texts in ((latin,), (latin, han)))
+    assert alone.nbytes == beside.nbytes
+
+
+def test_long_texts_are_judged_in_small_groups(spark):
+    size = GROUP_BYTES // 4
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), size).alias("text"))
+    found = map_text_batches(docs, lambda texts: [(len(texts), len(t)) for t in texts], "together int, n int", ["doc_id"]).collect()
+    assert sorted(r.doc_id for r in found) == list(range(40))
+    assert {r.n for r in found} == {size}
+    assert max(r.together for r in found) <= 4
