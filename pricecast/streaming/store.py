@@ -1,12 +1,13 @@
 """Clean quotes kept up to date from batches of deliveries.
 
-Every batch is typed, judged and written as plain Parquet files. What holds now is worked out when it is read: of each quote the
+Every batch is typed, judged row by row and written as plain Parquet files, repeats included. What holds now is worked out when it is read: of each quote the
 latest delivery counts, whichever batch brought it. So late rows and corrections need no rewriting of earlier batches, batches
 may come in any order, and a batch that is written again after a stop changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,12 +16,14 @@ from pyspark.sql.utils import AnalysisException
 
 from pricecast.operators.insights import change_columns
 from pricecast.operators.resample import monthly_price_bars
-from pricecast.sources.quotes import CLEAN_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS, judged_quotes, latest_delivery
+from pricecast.sources.quotes import CLEAN_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS, delivered_quotes, latest_delivery
 
 STORED_SCHEMA = (
     "quote_id bigint, series_id string, market string, date date, price double, received_at timestamp_ntz, "
     "producto string, source_file string, reason string"
 )
+#: What the monthly bars need to know of a delivery.
+PRICED_COLUMNS = ("quote_id", "series_id", "date", "price", "received_at", "reason")
 
 
 @dataclass
@@ -32,10 +35,10 @@ class QuoteBatches:
 
     def add(self, raw_batch: DataFrame, batch_id: int) -> None:
         """Write a batch of raw delivered rows."""
-        judged = judged_quotes(raw_batch.select(*RAW_COLUMNS)).select(*QUARANTINE_COLUMNS)
-        judged.withColumn("received_at", F.col("received_at").cast("timestamp_ntz")).write.mode("append").parquet(f"{self.root}/batch={batch_id}")
+        typed = delivered_quotes(raw_batch.select(*RAW_COLUMNS)).select(*QUARANTINE_COLUMNS)
+        typed.withColumn("received_at", F.col("received_at").cast("timestamp_ntz")).write.mode("append").parquet(f"{self.root}/batch={batch_id}")
 
-    def latest(self) -> DataFrame:
+    def latest(self, columns: Sequence[str] = QUARANTINE_COLUMNS) -> DataFrame:
         """The latest delivery of every quote; those that could not be read have a ``reason``."""
         try:
             stored = self.spark.read.schema(STORED_SCHEMA).parquet(self.root)
@@ -44,7 +47,7 @@ class QuoteBatches:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             stored = self.spark.createDataFrame([], STORED_SCHEMA)
-        return latest_delivery(stored.select(*QUARANTINE_COLUMNS))
+        return latest_delivery(stored.select(*columns))
 
     def clean(self) -> DataFrame:
         """The clean quotes table."""
@@ -56,7 +59,7 @@ class QuoteBatches:
 
     def bars(self) -> DataFrame:
         """Monthly price bars of the clean quotes."""
-        return monthly_price_bars(self.clean())
+        return monthly_price_bars(self.latest(PRICED_COLUMNS).filter(F.col("reason").isNull()))
 
 
 def alerts_from_bars(bars: DataFrame, threshold_pct: float = 3.0) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricecast.sources import feed, quotes
-from pricecast.streaming.quotes import run_quote_ingest
+from pricecast.streaming.quotes import RAW_SCHEMA, run_quote_ingest
 from pricecast.streaming.store import QuoteBatches, alerts_from_bars
 from pricecast.operators.resample import monthly_price_bars
 from pricecast.sources.tables import read_table
@@ -102,6 +102,16 @@ def test_upsert_any_batches_equals_batch_ingest(spark, odd_dir):
     assert_same_rows(store.bars(), bars, ["series_id", "period"], rel=1e-9, abs_tol=1e-9)
 
 
+def test_bars_of_batches_shuffle_only_what_they_need(spark):
+    # Made-up deliveries: one quote, its correction and an exact repeat of that.
+    rows = [(1, "01-02-20", "A", "Maiz", "5", "f", dt.datetime(2020, 2, 1))] + 2 * [(1, "01-02-20", "A", "Maiz", "7", "f", dt.datetime(2020, 2, 2))]
+    store = _store(spark)
+    store.add(spark.createDataFrame(rows, RAW_SCHEMA), 0)
+    assert [(r.price, r.n_quotes) for r in store.bars().collect()] == [(7.0, 1)]
+    plan = store.bars()._jdf.queryExecution().executedPlan().toString()
+    assert "series_id" in plan and "source_file" not in plan and "market" not in plan
+
+
 def test_stream_restart_resumes_without_loss(spark, small_dir):
     raw = read_table(spark, small_dir, "market_quotes")
     expected = quotes.clean_quotes(raw).toPandas()
