@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricecast.plans import jobs, registry
 from pricecast.plans.training import LINEAR_MODELS, MODELS
+from tests.conftest import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +54,13 @@ def test_a_single_model_is_trained_without_the_others(spark, small_dir, monkeypa
     assert found.count() == jobs.build_training_table(spark, small_dir).count()
 
 
+def test_reports_take_the_panel_from_the_training_run(spark, small_dir, metrics):
+    panel = registry.trained_panel(spark, small_dir)
+    assert_same_rows(panel, jobs.build_monthly_panel(spark, small_dir).toPandas(), ["series_id", "period"])
+    files = jobs.model_report(spark, small_dir).inputFiles()
+    assert files and not any("market_quotes" in f for f in files)
+
+
 def test_importances(spark, small_dir, metrics):
     imp = jobs.feature_importance(spark, small_dir).collect()
     for model in ("random_forest", "boosted_trees", "stochastic_boosting"):
