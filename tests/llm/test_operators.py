@@ -18,7 +18,7 @@ from pricecast.llm.mixing import mix_sources
 from pricecast.llm.packing import WordIds, best_fit, pack_documents, plan_sequences, token_ids
 from pricecast.llm.quality import clean_documents, judge_text
 from pricecast.llm.repeats import remove_repeats
-from pricecast.llm.scoring import score_documents, vocabulary
+from pricecast.llm.scoring import Network, new_network, predict, score_documents, vocabulary
 from pricecast.llm.simhash import bucket_links, simhash, simhash_groups
 from pricecast.llm.texts import GROUP_BYTES, map_text_batches
 
@@ -277,6 +277,19 @@ def test_rare_words_are_told_apart(spark):
     assert found[100] > found[101] + 0.1 and found[102] > found[103] + 0.1
 
 
+@pytest.mark.parametrize("n", [1, 2, 5, 17, 300])
+def test_chances_of_all_words_add_up_to_one(n):
+    net, rng = new_network(list(range(n, 0, -1))), np.random.default_rng(n)
+    net.flat += rng.normal(0, 0.3, net.flat.shape).astype(np.float32)
+    chances = [predict(net, np.array([0, n, word, n - 1, n], np.int32))[0] for word in range(n)]
+    assert np.exp(chances).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_large_vocabularies_are_learned_in_large_steps():
+    # Each step visits every group of words, which pays only with many words.
+    assert Network(40_000).batch >= 100 * 200 and Network(40).batch <= 120
+
+
 def test_vocabulary_grows_with_the_corpus(spark):
     few, many = (spark.createDataFrame([(i, prose(i, 300)) for i in range(n)], "doc_id long, text string") for n in (2, 40))
     more = many.withColumn("text", F.expr("concat(text, ' ', regexp_replace(text, '([a-z]+)', concat('$1', doc_id % 20)))"))
