@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pricecast.llm import language
 from pricecast.llm.chat import format_chats
 from pricecast.llm.fingerprints import likeness, minhash_fingerprint
 from pricecast.llm.language import _learned, identify_languages, reference_texts
@@ -309,3 +310,19 @@ def test_long_texts_are_judged_in_small_groups(spark):
     assert sorted(r.doc_id for r in found) == list(range(40))
     assert {r.n for r in found} == {size}
     assert max(r.together for r in found) <= 4
+
+
+def test_a_kept_text_is_handed_over_once(spark):
+    docs = spark.createDataFrame([(1, "año"), (2, None)], "doc_id long, text string")
+    for kind, whole in (("string", "año"), ("binary", "año".encode())):
+        found = map_text_batches(docs, lambda texts: [(t == whole,) for t in texts], "same boolean", ["doc_id", "text"], kind)
+        assert sorted(map(tuple, found.collect())) == [(1, "año", True), (2, None, False)]
+        assert "whole_text" not in found._jdf.queryExecution().analyzed().toString()
+
+
+def test_tables_of_other_references_go_before_new_ones_are_made(monkeypatch):
+    _learned(("el precio del maiz",))
+    held = []
+    monkeypatch.setattr(language, "learn", lambda *args, learn=language.learn: held.append(len(language._last_learned)) or learn(*args))
+    _learned(("the price of maize",))
+    assert held == [0]
